@@ -1,0 +1,212 @@
+"""Many binary models at once: fitted in the same passes over the data and scored in one.
+
+The models' vocabularies lie end to end in one feature space, and a row fills only the part of its
+own model. The sum of their objectives is then one logistic regression whose optimum is the optimum
+of each. The rows of a model stay spread over the cluster, however many it has.
+"""
+
+from collections import Counter
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reviewtone.functions.terms import Analyzer
+from reviewtone.functions.vectors import tfidf_vector
+from reviewtone.models.classifier import LinearClassifier, LogisticTrainer, SingleClassError
+from reviewtone.models.sentiment import SentimentModel
+from reviewtone.models.tfidf import EmptyVocabularyError, TfidfModel, TfidfVectorizer
+from reviewtone.operators.ranking import top_per_group
+from reviewtone.operators.vocabulary import (
+    MAX_TERMS,
+    VocabularyRules,
+    by_frequency,
+    is_term,
+    smoothed_idf,
+)
+from reviewtone.runtime import cached, collect_bounded, small_table
+
+# Each model's intercept is the coefficient of a constant feature. The constant is so large that
+# the coefficient is tiny and its penalty vanishes.
+_INTERCEPT_FEATURE = 2.0**14
+
+
+@dataclass(frozen=True)
+class Candidate:
+    """One model to fit: its settings, and the values of ``part`` whose rows it learns from."""
+
+    stop_words: tuple[str, ...] = ()
+    rules: VocabularyRules = VocabularyRules()
+    c: float = 1.0
+    parts: tuple[int, ...] = ()
+
+
+@dataclass(frozen=True)
+class Outcome:
+    """How the fit of a candidate went: its model, or the reason why it has none."""
+
+    n_rows: int
+    model: SentimentModel | None = None
+    failure: ValueError | None = None
+
+    def required(self) -> SentimentModel:
+        """The model; raises the failure if there is none."""
+        if self.model is None:
+            raise self.failure
+        return self.model
+
+
+def fit_candidates(corpus: DataFrame, candidates: Sequence[Candidate]) -> list[Outcome]:
+    """Fit every candidate on single words, in two scans of ``text``, ``label`` and ``part``."""
+    caps = [candidate.rules.max_features for candidate in candidates]
+    if None in caps or sum(caps) > MAX_TERMS:
+        raise ValueError(f"The candidates' max_features must add up to at most {MAX_TERMS:,}")
+    if not candidates:
+        return []
+
+    parts = sorted({part for candidate in candidates for part in candidate.parts})
+    training = corpus.where(F.col("part").isin(parts)).select("text", "label", "part")
+    always_dropped = set.intersection(*(set(candidate.stop_words) for candidate in candidates))
+    counter = TfidfVectorizer(Analyzer(tuple(sorted(always_dropped))))
+    with cached(counter.count(training, by=("part", "label"))) as counts:
+        sizes = _class_sizes(counts, candidates, len(parts))
+        vocabularies = _vocabularies(counts, candidates, [size.total() for size in sizes])
+
+    outcomes = [
+        Outcome(size.total(), failure=_obstacle(size, vocabulary))
+        for size, vocabulary in zip(sizes, vocabularies)
+    ]
+    viable = [index for index, outcome in enumerate(outcomes) if outcome.failure is None]
+    if viable:
+        models = _fit_together(
+            training,
+            [candidates[index] for index in viable],
+            [vocabularies[index] for index in viable],
+            [outcomes[index].n_rows for index in viable],
+        )
+        for index, model in zip(viable, models):
+            outcomes[index] = Outcome(outcomes[index].n_rows, model)
+    return outcomes
+
+
+def with_members(rows: DataFrame, parts_of_members: Iterable[Sequence[int]]) -> DataFrame:
+    """Repeat each row for every member that takes its ``part``, numbered in ``member``."""
+    pairs = [(part, member) for member, parts in enumerate(parts_of_members) for part in parts]
+    membership = small_table(rows.sparkSession, pairs, "part int, member int")
+    return rows.join(F.broadcast(membership), "part")
+
+
+def stacked_p_positive(models: Sequence[SentimentModel], text: Column, member: Column) -> Column:
+    """The probability that a text without tags is positive, by the model at position ``member``."""
+    if not all(model.is_plain_binary for model in models):
+        raise ValueError("Only binary models of single, cleaned words can be scored together")
+    if sum(model.vectorizer.size for model in models) > MAX_TERMS:
+        raise ValueError(f"The models have over {MAX_TERMS:,} terms between them")
+    coefficients = np.concatenate(
+        [model.classifier.coefficients[0] for model in models]
+        + [model.classifier.intercepts / _INTERCEPT_FEATURE for model in models]
+    )
+    vector = _stacked_vector([model.vectorizer.vocabulary for model in models], text, member)
+    return LinearClassifier.binary(coefficients, 0.0).probabilities(vector)[1]
+
+
+def _stacked_vector(vocabularies: Sequence[pa.Table], text: Column, member: Column) -> Column:
+    return tfidf_vector(Analyzer().lookup_input(text), vocabularies, member, _INTERCEPT_FEATURE)
+
+
+def _class_sizes(counts: DataFrame, candidates: Sequence[Candidate], n_parts: int) -> list[Counter]:
+    documents = counts.where(~is_term()).select("part", "label", "df")
+    by_part = {}
+    for part, label, size in collect_bounded(documents, 2 * n_parts, "pairs of part and label"):
+        if label not in (0, 1):
+            raise ValueError(f"Labels must be 0 or 1, not {label}")
+        by_part.setdefault(part, Counter())[label] = size
+    return [
+        sum((by_part.get(part, Counter()) for part in candidate.parts), Counter())
+        for candidate in candidates
+    ]
+
+
+def _vocabularies(
+    counts: DataFrame, candidates: Sequence[Candidate], n_rows: Sequence[int]
+) -> list[pa.Table]:
+    spark = counts.sparkSession
+    settings = small_table(
+        spark,
+        [
+            (member, n, *candidate.rules.df_bounds(n), candidate.rules.max_features)
+            for member, (candidate, n) in enumerate(zip(candidates, n_rows))
+        ],
+        "member int, n bigint, min_df double, max_df double, max_features int",
+    )
+    stop_words = small_table(
+        spark,
+        [(member, word) for member, each in enumerate(candidates) for word in each.stop_words],
+        "member int, term string",
+    )
+    eligible = (
+        with_members(counts.where(is_term()), (candidate.parts for candidate in candidates))
+        .join(F.broadcast(stop_words), ["member", "term"], "left_anti")
+        .groupBy("member", "term")
+        .agg(F.sum("df").alias("df"), F.sum("cf").alias("cf"))
+        .join(F.broadcast(settings), "member")
+        .where(F.col("df").between(F.col("min_df"), F.col("max_df")))
+    )
+    widest = max(candidate.rules.max_features for candidate in candidates)
+    chosen = (
+        top_per_group(eligible, ["member"], by_frequency(), widest, "place")
+        .where(F.col("place") <= F.col("max_features"))
+        .select("member", "term", "df", "cf", smoothed_idf(F.col("n")).alias("idf"))
+        .toArrow()
+        .sort_by("term")
+    )
+    return [
+        chosen.filter(pc.field("member") == member).drop_columns("member")
+        for member in range(len(candidates))
+    ]
+
+
+def _obstacle(class_sizes: Counter, vocabulary: pa.Table) -> ValueError | None:
+    if len(vocabulary) == 0:
+        return EmptyVocabularyError()
+    if len(class_sizes) < 2:
+        return SingleClassError(sorted(class_sizes))
+    return None
+
+
+def _fit_together(
+    training: DataFrame,
+    candidates: Sequence[Candidate],
+    vocabularies: Sequence[pa.Table],
+    n_rows: Sequence[int],
+) -> list[SentimentModel]:
+    member = F.col("member")
+    examples = with_members(training, (candidate.parts for candidate in candidates)).select(
+        _stacked_vector(vocabularies, F.col("text"), member).alias("features"),
+        "label",
+        F.lit([float(candidate.c) for candidate in candidates])[member].alias("weight"),
+    )
+    ends = np.cumsum([len(vocabulary) for vocabulary in vocabularies])
+    total_weight = sum(candidate.c * n for candidate, n in zip(candidates, n_rows))
+    with cached(examples):
+        solution = LogisticTrainer().minimize(
+            examples,
+            n_features=int(ends[-1]) + len(candidates),
+            n_rows=sum(n_rows),
+            total_weight=total_weight,
+            fit_intercept=False,
+        )
+    *blocks, intercepts = np.split(solution.coefficients.toArray(), ends)
+    return [
+        SentimentModel(
+            TfidfModel(vocabulary, Analyzer(candidate.stop_words)),
+            LinearClassifier.binary(block, intercept * _INTERCEPT_FEATURE),
+        )
+        for candidate, vocabulary, block, intercept in zip(
+            candidates, vocabularies, blocks, intercepts
+        )
+    ]

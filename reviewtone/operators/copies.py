@@ -1,0 +1,29 @@
+"""Giving an identity to rows that have no id and may be exact copies of each other."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_COPIES_PER_CHUNK = 10_000
+
+
+def count_copies(rows: DataFrame) -> DataFrame:
+    """The distinct rows, each with ``content_key``, a hash of its values, and ``n_copies``."""
+    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("n_copies"))
+    return distinct.withColumn("content_key", F.xxhash64(*rows.columns))
+
+
+def number_copies(distinct: DataFrame, copies_per_chunk: int = _COPIES_PER_CHUNK) -> DataFrame:
+    """Repeat each row ``n_copies`` times, numbered from 1 in ``copy``.
+
+    A row with very many copies is cut into chunks that different tasks expand.
+    """
+    n_copies, first = F.col("n_copies"), F.col("first_copy")
+    few = distinct.where(n_copies <= copies_per_chunk).withColumn("first_copy", F.lit(1))
+    many = (
+        distinct.where(n_copies > copies_per_chunk)
+        .withColumn("first_copy", F.explode(F.sequence(F.lit(1), n_copies, F.lit(copies_per_chunk))))
+        .repartition(distinct.sparkSession.sparkContext.defaultParallelism, "content_key", first)
+    )
+    in_chunk = F.sequence(first, F.least(first + copies_per_chunk - 1, n_copies))
+    copies = few.unionByName(many).withColumn("copy", F.explode(in_chunk))
+    return copies.drop("n_copies", "first_copy")

@@ -1,0 +1,32 @@
+"""How delimited files say that a value is missing."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# What spreadsheets, databases and dataframe libraries write in place of a missing value.
+MISSING_MARKERS = (
+    "",
+    "NA",
+    "N/A",
+    "n/a",
+    "<NA>",
+    "#NA",
+    "#N/A",
+    "#N/A N/A",
+    "NULL",
+    "null",
+    "None",
+    "NaN",
+    "nan",
+    "-NaN",
+    "-nan",
+    "1.#IND",
+    "-1.#IND",
+    "1.#QNAN",
+    "-1.#QNAN",
+)
+
+
+def null_if_missing(field: Column) -> Column:
+    """Null for a field that is exactly a missing marker. Nothing is trimmed."""
+    return F.when(~field.isin(*MISSING_MARKERS), field)
