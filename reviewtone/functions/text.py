@@ -11,7 +11,7 @@ _WHITE_SPACE = r"\s\x1c-\x1f"
 
 # A tag is <[^>]+>. The second branch takes an unclosed "<" and the rest of the text in one match,
 # to be put back unchanged; without it, a text of many "<" would cost quadratic time.
-_TAG_OR_UNCLOSED_REST = r"<(?:[^>]++>|(?<=(<))([^>]*+)\z)"
+_TAG_OR_UNCLOSED_REST = r"<(?:[^>]++>|(?=[^>]*+\z)(?<=(<))([^>]*+))"
 
 _LETTER_BEFORE_ANY_TAG = r"\A[^<a-zA-Z]*+[a-zA-Z]"
 

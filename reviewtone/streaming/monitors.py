@@ -17,7 +17,7 @@ from reviewtone.functions.times import utc_date
 from reviewtone.models.sentiment import SentimentModel
 from reviewtone.operators.metrics import confusion_cells, summary_metrics
 from reviewtone.operators.ranking import top_per_group
-from reviewtone.runtime import cached, small_table
+from reviewtone.runtime import small_table
 from reviewtone.sources.keyed_table import KeyedTable
 from reviewtone.streaming.runner import StreamOptions, apply_each_batch, first_deliveries
 from reviewtone.streaming.scoring import scored_once
@@ -138,17 +138,16 @@ class UnknownTerms:
 
     def _rerank(self, updated: DataFrame, version: int) -> None:
         # Counts only grow, so a term can lead only if it led before or has just been counted.
-        with cached(updated):
-            leaders = self.table.lookup(updated.select("sent_date"), as_of=version - 1)
-            contenders = (
-                leaders.drop("term_rank")
-                .unionByName(updated)
-                .groupBy("sent_date", "term")
-                .agg(F.max("n_requests").alias("n_requests"))
-            )
-            order = [F.desc("n_requests"), "term"]
-            ranking = top_per_group(contenders, ["sent_date"], order, self.limit, "term_rank")
-            self.table.upsert(ranking, version)
+        leaders = self.table.read(as_of=version - 1)
+        contenders = (
+            leaders.drop("term_rank")
+            .unionByName(updated)
+            .groupBy("sent_date", "term")
+            .agg(F.max("n_requests").alias("n_requests"))
+        )
+        order = [F.desc("n_requests"), "term"]
+        ranking = top_per_group(contenders, ["sent_date"], order, self.limit, "term_rank")
+        self.table.upsert(ranking.join(leaders, leaders.columns, "left_anti"), version)
 
 
 class RunningMetrics:
@@ -185,7 +184,6 @@ class RunningMetrics:
         return self.metrics.read()
 
     def _revise_days(self, updated: DataFrame, version: int) -> None:
-        with cached(updated):
-            self.cells.upsert(updated, version)
-            whole_days = self.cells.lookup(updated.select(*self._DAY), as_of=version)
-            self.metrics.upsert(summary_metrics(whole_days, self._DAY), version)
+        written = self.cells.upsert(updated, version)
+        whole_days = self.cells.lookup(written.select(*self._DAY), as_of=version)
+        self.metrics.upsert(summary_metrics(whole_days, self._DAY), version)

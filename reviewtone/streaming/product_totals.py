@@ -1,7 +1,5 @@
 """Keeping each product's sentiment totals current from a stream of review changes."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reviewtone.functions.scores import predicted_label
 from reviewtone.models.sentiment import SentimentModel
 from reviewtone.plans.scored_reviews import ScoredReviews
-from reviewtone.runtime import checkpoint, run_together
+from reviewtone.runtime import cached
 from reviewtone.sources.keyed_table import KeyedTable
 from reviewtone.streaming.runner import StreamOptions, apply_each_batch
 
@@ -43,13 +41,10 @@ class ProductTotals:
         return self.totals.read()
 
     def _apply(self, changes: DataFrame, version: int) -> None:
-        revisions = checkpoint(self.reviews.revisions(changes, as_of=version - 1))
-        steps = _totals(revisions, sign=1).union(_totals(revisions.select("before.*"), sign=-1))
-        run_together(
-            self.spark,
-            partial(self.reviews.table.upsert, revisions, version),
-            partial(self.totals.add, steps, version, remove_when=F.col("n_reviews") == 0),
-        )
+        with cached(self.reviews.revisions(changes, as_of=version - 1)) as revisions:
+            self.reviews.table.upsert(revisions, version)
+            steps = _totals(revisions, sign=1).union(_totals(revisions.select("before.*"), sign=-1))
+            self.totals.add(steps, version, remove_when=F.col("n_reviews") == 0)
 
 
 def _totals(scored: DataFrame, sign: int) -> DataFrame:
