@@ -7,6 +7,7 @@ package and is pickled by value, so executors need only NumPy and PyArrow.
 
 import sys
 import unicodedata
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -32,30 +33,53 @@ def fold_accents(texts: pa.Array) -> pa.Array:
     return pa.array([fold(text) for text in texts.to_pylist()], texts.type)
 
 
-def count_known_terms(
-    documents: pa.Array, terms: pa.Array
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, position in ``terms`` and count of every known term, sorted by row and position.
+class Vocabularies:
+    """One or more vocabularies, each a table of ``term`` and ``idf`` sorted by term.
 
-    A document is a list of terms, or a lower-case text whose runs of a-z are its terms.
+    They lie end to end: vocabulary ``v`` has the slots from ``starts[v]`` up to ``starts[v + 1]``.
     """
-    if not pa.types.is_list(documents.type):
-        documents = _split_into_letter_runs(documents)
-    positions = pc.index_in(documents.flatten(), value_set=terms).fill_null(-1).to_numpy()
-    known = positions >= 0
-    rows = pc.list_parent_indices(documents).to_numpy()[known]
-    pairs, counts = np.unique(rows * len(terms) + positions[known], return_counts=True)
-    return *np.divmod(pairs, len(terms)), counts
 
-
-def unit_length(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Scale the weights of each row to Euclidean length 1."""
-    lengths = np.sqrt(np.bincount(rows, weights * weights))
-    return weights / np.where(lengths > 0, lengths, 1.0)[rows]
+    def __init__(self, tables: Sequence[pa.Table]) -> None:
+        listed = pa.concat_arrays([table["term"].combine_chunks() for table in tables])
+        self.sizes = np.array([len(table) for table in tables])
+        self.starts = np.cumsum([0, *self.sizes])
+        self.idf = np.concatenate([table["idf"].to_numpy() for table in tables])
+        self.terms = listed.unique().sort()
+        owners = np.repeat(np.arange(len(tables)), self.sizes)
+        self.slot_keys = self._key(owners, pc.index_in(listed, value_set=self.terms).to_numpy())
+
+    def weigh(
+        self, documents: pa.Array, chosen: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row, slot and TF-IDF weight of every term that a row's chosen vocabulary knows.
+
+        A document is a list of terms, or a lower-case text whose runs of a-z are its terms. The
+        result is sorted by row and slot, so the order of the words cannot affect a later sum.
+        """
+        if not pa.types.is_list(documents.type):
+            documents = _split_into_letter_runs(documents)
+        positions = pc.index_in(documents.flatten(), value_set=self.terms).fill_null(-1).to_numpy()
+        listed = positions >= 0
+        rows = pc.list_parent_indices(documents).to_numpy()[listed]
+        pairs, counts = np.unique(self._key(rows, positions[listed]), return_counts=True)
+        rows, positions = np.divmod(pairs, len(self.terms))
+
+        wanted = self._key(chosen[rows], positions)
+        slots = np.minimum(np.searchsorted(self.slot_keys, wanted), len(self.slot_keys) - 1)
+        known = self.slot_keys[slots] == wanted
+        rows, slots = rows[known], slots[known]
+
+        weights = (1 + np.log(counts[known])) * self.idf[slots]
+        lengths = np.sqrt(np.bincount(rows, weights * weights))
+        return rows, slots, weights / np.where(lengths > 0, lengths, 1.0)[rows]
+
+    def _key(self, owners: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """One number per pair, which sorts by owner and then by the term's position."""
+        return owners.astype(np.int64) * len(self.terms) + positions
 
 
 def sparse_vectors(
-    offsets: np.ndarray, indices: np.ndarray, values: np.ndarray, size: int
+    offsets: np.ndarray, indices: np.ndarray, values: np.ndarray, size: int | np.ndarray
 ) -> pa.Array:
     """Compressed sparse rows in the Arrow layout of ``pyspark.ml.linalg.VectorUDT``."""
     n_rows = len(offsets) - 1

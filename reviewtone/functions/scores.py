@@ -52,7 +52,7 @@ def log_loss(label: Column, p_positive: Column) -> Column:
     return -F.log(F.when(p_true < _SMALLEST_PROBABILITY, _SMALLEST_PROBABILITY).otherwise(p_true))
 
 
-def at_decimals(value: Column, decimals: int) -> Column:
+def at_decimals(value: Column, decimals: int = 9) -> Column:
     """A value rounded for comparison, so that floating-point noise does not break a tie.
 
     This stays in doubles, where ``F.round`` goes through a decimal string for every value.

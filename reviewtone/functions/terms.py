@@ -20,12 +20,15 @@ def fold_accents(text: Column) -> Column:
 def phrases(words: Column, shortest: int, longest: int) -> Column:
     """Every run of ``shortest`` to ``longest`` consecutive words, joined by spaces."""
 
+    def extend(beginning: Column, word: Column) -> Column:
+        return F.concat(beginning, F.lit(" "), word)
+
     def of_all_lengths(bound: Column) -> Column:
         by_length = [bound]
         for length in range(2, longest + 1):
             last_words = F.slice(bound, length, F.size(bound))
             beginnings = F.slice(by_length[-1], 1, F.size(last_words))
-            by_length.append(F.zip_with(beginnings, last_words, lambda a, b: F.concat_ws(" ", a, b)))
+            by_length.append(F.zip_with(beginnings, last_words, extend))
         return F.concat(*by_length[shortest - 1 :])
 
     if longest == 1:

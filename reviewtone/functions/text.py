@@ -72,6 +72,10 @@ class Cleaner:
         words = letter_runs(F.lower(visible) if self.lowercase else visible)
         return _join_without(words, self.stop_words)
 
+    def for_letter_runs(self, text: Column) -> Column:
+        """The cheapest text that, once lowered, has the same runs of a-z as the cleaned text."""
+        return strip_tags(text) if self.is_default else self.clean(text)
+
     def leaves_words(self, text: Column) -> Column:
         """Whether ``clean`` leaves anything of a text."""
         return has_words(text) if self.is_default else self.clean(text) != ""

@@ -9,7 +9,6 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,44 +17,40 @@ from pyspark.sql.types import ArrayType, DoubleType
 from reviewtone.functions import kernels
 
 
-def tfidf_vector(
-    document: Column,
-    vocabularies: Sequence[pa.Table],
-    choice: Column,
-    marker: float | None = None,
-) -> Column:
+def tfidf_vector(document: Column, vocabularies: Sequence[pa.Table], choice: Column) -> Column:
     """The weights ``(1 + ln tf) * idf`` of a document's known terms, scaled to length 1.
 
-    ``vocabularies`` hold ``term`` and ``idf``, sorted by term, and lie end to end in the vector.
-    Each row is weighed by the vocabulary at position ``choice`` and is zero elsewhere. With
-    ``marker``, one more entry per vocabulary follows, and that of the chosen one has this value.
+    Each row is weighed by the one of ``vocabularies`` that is at position ``choice``.
     """
-    listed = pa.concat_arrays([table["term"].combine_chunks() for table in vocabularies])
-    idf = np.concatenate([table["idf"].to_numpy() for table in vocabularies])
-    owners = np.repeat(np.arange(len(vocabularies)), [len(table) for table in vocabularies])
-    terms = listed.unique().sort()
-    # One ascending number per entry of the vector, made of its vocabulary and its term.
-    slots = owners * len(terms) + pc.index_in(listed, value_set=terms).to_numpy()
-    size = len(slots) + (0 if marker is None else len(vocabularies))
+    lookup = kernels.Vocabularies(vocabularies)
 
     def tfidf(documents: pa.Array, choices: pa.Array) -> pa.Array:
-        chosen = choices.to_numpy().astype(np.int64)
-        rows, positions, counts = kernels.count_known_terms(documents, terms)
-        wanted = chosen[rows] * len(terms) + positions
-        indices = np.searchsorted(slots, wanted)
-        found = slots[np.minimum(indices, len(slots) - 1)] == wanted
-        rows, indices = rows[found], indices[found]
-        values = kernels.unit_length(rows, (1 + np.log(counts[found])) * idf[indices])
+        chosen = choices.to_numpy()
+        rows, slots, weights = lookup.weigh(documents, chosen)
         offsets = np.searchsorted(rows, np.arange(len(documents) + 1))
-        if marker is not None:
-            indices = np.insert(indices, offsets[1:], len(slots) + chosen)
-            values = np.insert(values, offsets[1:], marker)
-            offsets += np.arange(len(offsets))
-        return kernels.sparse_vectors(offsets, indices, values, size)
+        indices = slots - lookup.starts[chosen[rows]]
+        return kernels.sparse_vectors(offsets, indices, weights, lookup.sizes[chosen])
 
     return F.arrow_udf(tfidf, VectorUDT())(document, choice)
 
 
+def tfidf_dot(
+    document: Column,
+    vocabularies: Sequence[pa.Table],
+    coefficients: Sequence[np.ndarray],
+    choice: Column,
+) -> Column:
+    """The product of ``tfidf_vector`` with the ``coefficients`` at position ``choice``."""
+    lookup = kernels.Vocabularies(vocabularies)
+    by_slot = np.concatenate(coefficients)
+
+    def dot(documents: pa.Array, choices: pa.Array) -> pa.Array:
+        rows, slots, weights = lookup.weigh(documents, choices.to_numpy())
+        return pa.array(np.bincount(rows, weights * by_slot[slots], len(documents)), pa.float64())
+
+    return F.arrow_udf(dot, DoubleType())(document, choice)
+
+
 def linear_margins(vector: Column, coefficients: np.ndarray, intercepts: np.ndarray) -> Column:
     """An array with the linear score of a sparse vector under each row of ``coefficients``."""
 

@@ -1,23 +1,23 @@
-"""Many binary models at once: fitted in the same passes over the data and scored in one.
+"""Fitting many binary models on parts of one corpus, with the work on the text shared.
 
-The models' vocabularies lie end to end in one feature space, and a row fills only the part of its
-own model. The sum of their objectives is then one logistic regression whose optimum is the optimum
-of each. The rows of a model stay spread over the cluster, however many it has.
+One scan counts the terms of every part, and each model's vocabulary follows from the counts of its
+parts. A second scan writes the feature vectors of all models. The solvers then run side by side,
+each as a distributed job on its own rows, so no model's rows have to fit in one task.
 """
 
 from collections import Counter
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewtone.functions.terms import Analyzer
 from reviewtone.functions.vectors import tfidf_vector
-from reviewtone.models.classifier import LinearClassifier, LogisticTrainer, SingleClassError
+from reviewtone.models.classifier import LogisticTrainer, SingleClassError
 from reviewtone.models.sentiment import SentimentModel
 from reviewtone.models.tfidf import EmptyVocabularyError, TfidfModel, TfidfVectorizer
 from reviewtone.operators.ranking import top_per_group
@@ -28,11 +28,7 @@ from reviewtone.operators.vocabulary import (
     is_term,
     smoothed_idf,
 )
-from reviewtone.runtime import cached, collect_bounded, small_table
-
-# Each model's intercept is the coefficient of a constant feature. The constant is so large that
-# the coefficient is tiny and its penalty vanishes.
-_INTERCEPT_FEATURE = 2.0**14
+from reviewtone.runtime import cached, collect_bounded, run_together, small_table, store
 
 
 @dataclass(frozen=True)
@@ -80,16 +76,19 @@ def fit_candidates(corpus: DataFrame, candidates: Sequence[Candidate]) -> list[O
         Outcome(size.total(), failure=_obstacle(size, vocabulary))
         for size, vocabulary in zip(sizes, vocabularies)
     ]
-    viable = [index for index, outcome in enumerate(outcomes) if outcome.failure is None]
-    if viable:
-        models = _fit_together(
-            training,
-            [candidates[index] for index in viable],
-            [vocabularies[index] for index in viable],
-            [outcomes[index].n_rows for index in viable],
-        )
-        for index, model in zip(viable, models):
-            outcomes[index] = Outcome(outcomes[index].n_rows, model)
+    viable = [member for member, outcome in enumerate(outcomes) if outcome.failure is None]
+    if not viable:
+        return outcomes
+    examples = _write_examples(training, candidates, vocabularies)
+
+    def fit(member: int) -> None:
+        candidate = candidates[member]
+        vectorizer = TfidfModel(vocabularies[member], Analyzer(candidate.stop_words))
+        own = examples.where(F.col("member") == member)
+        classifier = LogisticTrainer(candidate.c).fit_stored(own, vectorizer.size, sizes[member])
+        outcomes[member] = replace(outcomes[member], model=SentimentModel(vectorizer, classifier))
+
+    run_together(corpus.sparkSession, *(partial(fit, member) for member in viable))
     return outcomes
 
 
@@ -100,24 +99,6 @@ def with_members(rows: DataFrame, parts_of_members: Iterable[Sequence[int]]) ->
     return rows.join(F.broadcast(membership), "part")
 
 
-def stacked_p_positive(models: Sequence[SentimentModel], text: Column, member: Column) -> Column:
-    """The probability that a text without tags is positive, by the model at position ``member``."""
-    if not all(model.is_plain_binary for model in models):
-        raise ValueError("Only binary models of single, cleaned words can be scored together")
-    if sum(model.vectorizer.size for model in models) > MAX_TERMS:
-        raise ValueError(f"The models have over {MAX_TERMS:,} terms between them")
-    coefficients = np.concatenate(
-        [model.classifier.coefficients[0] for model in models]
-        + [model.classifier.intercepts / _INTERCEPT_FEATURE for model in models]
-    )
-    vector = _stacked_vector([model.vectorizer.vocabulary for model in models], text, member)
-    return LinearClassifier.binary(coefficients, 0.0).probabilities(vector)[1]
-
-
-def _stacked_vector(vocabularies: Sequence[pa.Table], text: Column, member: Column) -> Column:
-    return tfidf_vector(Analyzer().lookup_input(text), vocabularies, member, _INTERCEPT_FEATURE)
-
-
 def _class_sizes(counts: DataFrame, candidates: Sequence[Candidate], n_parts: int) -> list[Counter]:
     documents = counts.where(~is_term()).select("part", "label", "df")
     by_part = {}
@@ -178,35 +159,11 @@ def _obstacle(class_sizes: Counter, vocabulary: pa.Table) -> ValueError | None:
     return None
 
 
-def _fit_together(
-    training: DataFrame,
-    candidates: Sequence[Candidate],
-    vocabularies: Sequence[pa.Table],
-    n_rows: Sequence[int],
-) -> list[SentimentModel]:
-    member = F.col("member")
-    examples = with_members(training, (candidate.parts for candidate in candidates)).select(
-        _stacked_vector(vocabularies, F.col("text"), member).alias("features"),
-        "label",
-        F.lit([float(candidate.c) for candidate in candidates])[member].alias("weight"),
-    )
-    ends = np.cumsum([len(vocabulary) for vocabulary in vocabularies])
-    total_weight = sum(candidate.c * n for candidate, n in zip(candidates, n_rows))
-    with cached(examples):
-        solution = LogisticTrainer().minimize(
-            examples,
-            n_features=int(ends[-1]) + len(candidates),
-            n_rows=sum(n_rows),
-            total_weight=total_weight,
-            fit_intercept=False,
-        )
-    *blocks, intercepts = np.split(solution.coefficients.toArray(), ends)
-    return [
-        SentimentModel(
-            TfidfModel(vocabulary, Analyzer(candidate.stop_words)),
-            LinearClassifier.binary(block, intercept * _INTERCEPT_FEATURE),
-        )
-        for candidate, vocabulary, block, intercept in zip(
-            candidates, vocabularies, blocks, intercepts
-        )
-    ]
+def _write_examples(
+    training: DataFrame, candidates: Sequence[Candidate], vocabularies: Sequence[pa.Table]
+) -> DataFrame:
+    """The features of every member, stored so that each member reads only its own files."""
+    vector = tfidf_vector(Analyzer().lookup_input(F.col("text")), vocabularies, F.col("member"))
+    members = with_members(training, (candidate.parts for candidate in candidates))
+    examples = members.select(vector.alias("features"), "label", "member")
+    return store(examples, "examples", partition_by=["member"])

@@ -5,27 +5,23 @@ an unpenalized intercept. More than two classes are fitted jointly, as a multino
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewtone.functions.vectors import class_probabilities
-from reviewtone.runtime import cached, collect_bounded
+from reviewtone.models.conditioning import with_ballast, with_mirrored_ballast
+from reviewtone.runtime import checkpoint, collect_bounded
 
 MAX_CLASSES = 100
 
 # Every iteration runs one task per partition and sums a dense gradient from each, so partitions
 # that hold few rows cost more than they compute.
-_ROWS_PER_TASK = 25_000
-_FEWEST_TASKS = 4
-
-_BALLAST_VALUE = 1e7
-_BALLAST_SQUARES = 8.0
+_ROWS_PER_TASK = 50_000
 
 
 class SingleClassError(ValueError):
@@ -54,18 +50,6 @@ class LinearClassifier:
         """A classifier of the labels 0 and 1."""
         return cls(np.array([coefficients], dtype=float), np.array([intercept], dtype=float))
 
-    @classmethod
-    def from_mllib(
-        cls,
-        model: LogisticRegressionModel,
-        classes: Sequence[int] = (0, 1),
-        objective_history: Sequence[float] = (),
-    ) -> "LinearClassifier":
-        """The weights of an MLlib model whose label ``i`` stands for ``classes[i]``."""
-        coefficients = np.array(model.coefficientMatrix.toArray(), order="C")
-        intercepts = model.interceptVector.toArray()
-        return cls(coefficients, intercepts, tuple(classes), tuple(objective_history))
-
     def probabilities(self, features: Column) -> Column:
         """An array with the probability of each class, in the order of ``classes``."""
         return class_probabilities(features, self.coefficients, self.intercepts)
@@ -95,35 +79,48 @@ class LogisticTrainer:
             raise ValueError("c and max_iterations must be positive")
 
     def fit(self, rows: DataFrame, n_features: int) -> LinearClassifier:
-        """Fit on the columns ``features`` and ``label``; labels may be any integers."""
-        with cached(rows.select("features", "label")) as examples:
-            sizes = class_sizes(examples)
-            classes = sorted(sizes)
-            n_rows = sum(sizes.values())
-            class_index = F.array_position(F.lit(classes), F.col("label")) - 1
-            weighted = examples.withColumns({"label": class_index, "weight": F.lit(self.c)})
-            model = self.minimize(weighted, n_features, n_rows, self.c * n_rows)
-        history = [self.c * n_rows * mean for mean in model.summary.objectiveHistory]
-        return LinearClassifier.from_mllib(model, classes, history)
-
-    def minimize(
+        """Fit on the columns ``features`` and ``label``; labels may be any integers.
+
+        The examples are checkpointed, so a lost executor costs a read and no text is redone.
+        """
+        examples = checkpoint(rows.select("features", "label"))
+        return self.fit_stored(examples, n_features, class_sizes(examples))
+
+    def fit_stored(
+        self, examples: DataFrame, n_features: int, sizes: Mapping[int, int]
+    ) -> LinearClassifier:
+        """Fit on examples that are stored already, given the number of rows of each class."""
+        classes, n_rows = sorted(sizes), sum(sizes.values())
+        indexed = examples.withColumn("label", F.array_position(F.lit(classes), F.col("label")) - 1)
+        if len(classes) == 2:
+            solution = self.solve_binary(indexed, n_features, n_rows)
+            coefficients = solution.coefficientMatrix.toArray()
+        else:
+            # Two halves of a coefficient are penalized half as much as the whole, hence c / 2.
+            doubled = with_mirrored_ballast(indexed, n_features, self.c / 2)
+            solution = replace(self, c=self.c / 2)._solve(doubled, n_rows)
+            coefficients = np.add(*np.hsplit(solution.coefficientMatrix.toArray(), 2))
+        history = tuple(self.c * n_rows * mean for mean in solution.summary.objectiveHistory)
+        intercepts = solution.interceptVector.toArray()
+        return LinearClassifier(coefficients, intercepts, tuple(classes), history)
+
+    def solve_binary(
         self,
         examples: DataFrame,
         n_features: int,
         n_rows: int,
-        total_weight: float,
-        fit_intercept: bool = True,
         start: LogisticRegressionModel | None = None,
     ) -> LogisticRegressionModel:
-        """Minimize the sum of ``weight * log loss`` plus half the squared coefficients.
+        """MLlib's solution for stored examples with labels 0 and 1, from zero or from ``start``."""
+        return self._solve(with_ballast(examples, n_features, self.c), n_rows, start)
 
-        ``examples`` has ``features``, ``label`` (counted from 0) and ``weight``, and is cached.
-        MLlib averages the loss where we sum it, hence the penalty of one over the total weight.
-        """
+    def _solve(
+        self, weighted: DataFrame, n_rows: int, start: LogisticRegressionModel | None = None
+    ) -> LogisticRegressionModel:
         solver = LogisticRegression(
-            regParam=1 / total_weight,
+            # MLlib averages the loss where the objective sums it.
+            regParam=1 / (self.c * n_rows),
             standardization=False,
-            fitIntercept=fit_intercept,
             maxIter=self.max_iterations,
             tol=self.tolerance,
             weightCol="weight",
@@ -131,9 +128,7 @@ class LogisticTrainer:
         if start is not None:
             # Warm starts are public in Scala but have no Python wrapper.
             solver._java_obj.setInitialModel(start._java_obj)
-        tasks = max(_FEWEST_TASKS, math.ceil(n_rows / _ROWS_PER_TASK))
-        rows = examples.select("features", "label", "weight").coalesce(tasks)
-        return solver.fit(rows.unionByName(_ballast(examples.sparkSession, n_features)))
+        return solver.fit(weighted.coalesce(math.ceil(n_rows / _ROWS_PER_TASK)))
 
 
 def class_sizes(examples: DataFrame) -> dict[int, int]:
@@ -144,19 +139,3 @@ def class_sizes(examples: DataFrame) -> dict[int, int]:
     if len(sizes) < 2:
         raise SingleClassError(sorted(sizes))
     return sizes
-
-
-def _ballast(spark: SparkSession, n_features: int) -> DataFrame:
-    """One all but weightless row that makes MLlib's solver converge quickly on sparse text.
-
-    MLlib always iterates on features divided by their deviation. For a rare term the deviation is
-    tiny and the curvature comes from the penalty, so that scaling makes the problem badly
-    conditioned: it takes hundreds of passes and still stops short of the optimum. This row adds a
-    constant to every feature's sum of squares, about what the penalty adds to its curvature, and
-    the same solver then needs a few dozen passes. Its own pull on a coefficient is below 1e-6.
-    """
-    return spark.range(1, numPartitions=1).select(
-        array_to_vector(F.array_repeat(F.lit(_BALLAST_VALUE), n_features)).alias("features"),
-        F.lit(0).alias("label"),
-        F.lit(_BALLAST_SQUARES / _BALLAST_VALUE**2).alias("weight"),
-    )

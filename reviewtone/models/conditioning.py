@@ -1,0 +1,56 @@
+"""Ballast rows, which make MLlib's solver converge quickly on sparse text features.
+
+MLlib always iterates on features divided by their deviation, also when it is told not to
+standardize the penalty. A rare term has a tiny deviation while its curvature comes almost wholly
+from the penalty, so that scaling makes the problem badly conditioned: a fit takes hundreds of
+passes over the data and still stops short of the optimum.
+
+Ballast rows have huge values and almost no weight. They add a constant to every feature's sum of
+squares, about what the penalty adds to its curvature, and the same solver then needs a few dozen
+passes. They move no coefficient of the optimum by more than 1e-6.
+"""
+
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+_ADDED_SQUARES = 8.0
+
+
+def with_ballast(examples: DataFrame, n_features: int, c: float) -> DataFrame:
+    """For two classes: the examples at ``weight`` 1, and one row that holds every feature."""
+    value = 1e7
+    every_feature = array_to_vector(F.array_repeat(F.lit(value), n_features))
+    return _add_rows(examples, 1, every_feature, _ADDED_SQUARES / c / value**2)
+
+
+def with_mirrored_ballast(examples: DataFrame, n_features: int, c: float) -> DataFrame:
+    """For more classes: every feature twice, and ballast rows that oppose its two copies.
+
+    MLlib's multinomial loss overflows on a huge margin. Both copies of a feature get the same
+    coefficient, half of the true one, so here the huge values cancel out.
+    """
+    value = 1e5
+    assembled = VectorAssembler(inputCols=["features"] * 2, outputCol="twice").transform(examples)
+    doubled = assembled.select(F.col("twice").alias("features", metadata={}), "label")
+    both_copies = F.array(F.col("id"), F.col("id") + n_features)
+    opposed = _sparse_vector(2 * n_features, both_copies, F.lit([value, -value]))
+    return _add_rows(doubled, n_features, opposed, _ADDED_SQUARES / c / value**2)
+
+
+def _add_rows(examples: DataFrame, n_rows: int, features: Column, weight: float) -> DataFrame:
+    ballast = examples.sparkSession.range(n_rows, numPartitions=1).select(
+        features.alias("features"), F.lit(0).alias("label"), F.lit(weight).alias("weight")
+    )
+    return examples.select("features", "label", F.lit(1.0).alias("weight")).unionByName(ballast)
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Spark SQL cannot cast a struct to a vector, but it can parse one from JSON."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
+    schema = StructType([StructField("vector", VectorUDT())])
+    return F.from_json(F.to_json(F.struct(vector)), schema)["vector"]

@@ -1,15 +1,19 @@
 """A whole sentiment model: cleaning settings, a fitted vectorizer and its classifier."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewtone.functions.scores import score_columns
+from reviewtone.functions.scores import logistic, score_columns
+from reviewtone.functions.terms import Analyzer
 from reviewtone.functions.text import Cleaner, strip_tags
+from reviewtone.functions.vectors import constant_array, tfidf_dot
 from reviewtone.models.classifier import LinearClassifier, LogisticTrainer
 from reviewtone.models.tfidf import TfidfModel, TfidfVectorizer
 from reviewtone.operators.preparation import require_columns
+from reviewtone.operators.vocabulary import MAX_TERMS
 from reviewtone.runtime import small_table
 
 INTERCEPT_TERM = "(intercept)"
@@ -36,10 +40,10 @@ class SentimentModel:
 
     def features(self, raw_text: Column) -> Column:
         """The TF-IDF vector of a text that has not been cleaned."""
-        if self.cleaner.is_default and not self.vectorizer.analyzer.multilingual:
-            # The analyzer lowers and splits by itself, which leaves only the tags to remove.
+        if self.vectorizer.analyzer.multilingual:
+            # Cleaning would blank out the very letters that such a vectorizer was fitted to keep.
             return self.vectorizer.vector(strip_tags(raw_text))
-        return self.vectorizer.vector(self.cleaner.clean(raw_text))
+        return self.vectorizer.vector(self.cleaner.for_letter_runs(raw_text))
 
     def p_positive(self, raw_text: Column) -> Column:
         """The probability that a raw text is positive; null if it cleans to nothing."""
@@ -75,6 +79,24 @@ class SentimentModel:
         return small_table(spark, pairs, "term string, coefficient double")
 
 
+def p_positive_by_choice(models: Sequence[SentimentModel], text: Column, choice: Column) -> Column:
+    """The probability that a text without tags is positive, by the model at position ``choice``."""
+    if not all(model.is_plain_binary for model in models):
+        raise ValueError("Only binary models of single, cleaned words can be scored together")
+    if sum(model.vectorizer.size for model in models) > MAX_TERMS:
+        raise ValueError(f"The models have over {MAX_TERMS:,} terms between them")
+    if not models:
+        return F.lit(None).cast("double")
+    dot = tfidf_dot(
+        Analyzer().lookup_input(text),
+        [model.vectorizer.vocabulary for model in models],
+        [model.classifier.coefficients[0] for model in models],
+        choice,
+    )
+    intercepts = constant_array([model.classifier.intercepts[0] for model in models], "double")
+    return logistic(dot + intercepts[choice])
+
+
 @dataclass(frozen=True)
 class SentimentTrainer:
     """The settings of a sentiment model that is yet to be fitted."""

@@ -10,7 +10,7 @@ from reviewtone.operators.metrics import precision_recall_f1
 
 
 def with_confidence(predictions: DataFrame) -> DataFrame:
-    """The rows with a ``prediction`` and finite ``probabilities``; the largest is ``confidence``."""
+    """Rows with a ``prediction`` and finite ``probabilities``; the largest is ``confidence``."""
     probabilities = F.col("probabilities")
     usable = F.col("prediction").isNotNull() & (F.size(probabilities) > 0)
     rows = predictions.where(usable & all_finite(probabilities))

@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_COPIES_PER_CHUNK = 10_000
+from reviewtone.runtime import shuffle_width
+
+_FEW_COPIES = 8
+_COPIES_PER_CHUNK = 1000
 
 
 def count_copies(rows: DataFrame) -> DataFrame:
@@ -12,18 +15,20 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return distinct.withColumn("content_key", F.xxhash64(*rows.columns))
 
 
-def number_copies(distinct: DataFrame, copies_per_chunk: int = _COPIES_PER_CHUNK) -> DataFrame:
+def number_copies(distinct: DataFrame) -> DataFrame:
     """Repeat each row ``n_copies`` times, numbered from 1 in ``copy``.
 
-    A row with very many copies is cut into chunks that different tasks expand.
+    A row with few copies is expanded where it is. One with many is cut into chunks, which are
+    shuffled so that different tasks expand them.
     """
     n_copies, first = F.col("n_copies"), F.col("first_copy")
-    few = distinct.where(n_copies <= copies_per_chunk).withColumn("first_copy", F.lit(1))
+    chunk_starts = F.sequence(F.lit(1), n_copies, F.lit(_COPIES_PER_CHUNK))
+    few = distinct.where(n_copies <= _FEW_COPIES).withColumn("first_copy", F.lit(1))
     many = (
-        distinct.where(n_copies > copies_per_chunk)
-        .withColumn("first_copy", F.explode(F.sequence(F.lit(1), n_copies, F.lit(copies_per_chunk))))
-        .repartition(distinct.sparkSession.sparkContext.defaultParallelism, "content_key", first)
+        distinct.where(n_copies > _FEW_COPIES)
+        .withColumn("first_copy", F.explode(chunk_starts))
+        .repartition(shuffle_width(distinct.sparkSession), "content_key", first)
     )
-    in_chunk = F.sequence(first, F.least(first + copies_per_chunk - 1, n_copies))
+    in_chunk = F.sequence(first, F.least(first + _COPIES_PER_CHUNK - 1, n_copies))
     copies = few.unionByName(many).withColumn("copy", F.explode(in_chunk))
     return copies.drop("n_copies", "first_copy")

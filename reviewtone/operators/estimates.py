@@ -71,7 +71,8 @@ def estimate_quantiles(
         F.percentile_approx(column, shares, _SKETCH_ACCURACY).alias("estimates"),
     )
     by_percent = F.map_from_arrays(F.lit(list(percents)), "estimates")
-    return sketched.select(*by, "n", F.explode(by_percent).alias("quantile_pct", "estimate"))
+    exploded = sketched.select(*by, "n", F.explode(by_percent).alias("quantile_pct", "estimate"))
+    return exploded.select(*by, "quantile_pct", "n", "estimate")
 
 
 def accuracy_interval(cells: DataFrame, by: Sequence[str] = (), level: float = 0.95) -> DataFrame:
@@ -147,7 +148,8 @@ def frequent_pairs(rows: DataFrame, words: Column, one_in: int = 2000) -> DataFr
         F.expr(f"approx_top_k_accumulate(ngram, {tracked})").alias("sketch"),
         F.count("*").alias("n"),
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for no pairs, where combining no sketches would fail.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("n").alias("total_occurrences"),
     )

@@ -45,6 +45,6 @@ def heaviest_terms(
     weights = means.select(
         *by, F.posexplode(vector_to_array("means")).alias("term_index", "mean_weight")
     ).where(F.col("mean_weight") > 0)
-    order = [at_decimals(F.col("mean_weight"), 9).desc(), "term_index"]
+    order = [at_decimals(F.col("mean_weight")).desc(), "term_index"]
     top = top_per_group(weights, by, order, limit, "term_rank")
     return with_terms(top, vectorizer).select(*by, "term_rank", "term", "mean_weight")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewtone.functions.scores import at_decimals
@@ -18,7 +18,8 @@ def strongest_terms(weights: DataFrame, limit: int = 20, by: Sequence[str] = ())
     both_ways = weights.withColumn("direction", F.explode(F.lit(["positive", "negative"])))
     coefficient = F.col("coefficient")
     strength = F.when(F.col("direction") == "positive", coefficient).otherwise(-coefficient)
-    top = top_per_group(both_ways, [*by, "direction"], [strength.desc(), "term"], limit, "term_rank")
+    order = [strength.desc(), "term"]
+    top = top_per_group(both_ways, [*by, "direction"], order, limit, "term_rank")
     return top.select(*by, "direction", "term_rank", "term", "coefficient")
 
 
@@ -48,10 +49,10 @@ def top_contributions(
     """
     coefficient_of = constant_array(coefficients, "double")
 
-    def ranked(entry):
+    def ranked(entry: Column) -> Column:
         contribution = entry["weight"] * coefficient_of[entry["term_index"]]
         return F.struct(
-            (-at_decimals(F.abs(contribution), 9)).alias("weakness"),
+            (-at_decimals(F.abs(contribution))).alias("weakness"),
             entry["term_index"].alias("term_index"),
             contribution.alias("contribution"),
         )

@@ -5,7 +5,7 @@ pair of ``label`` and ``prediction``. Everything else here works on those few ro
 a group are the values in either column, and a ratio with a zero denominator is 0.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -93,7 +93,7 @@ def class_report(
     A class is shown by its number unless ``class_names`` has a name for it.
     """
 
-    def report_row(name: Column, measure, support: Column) -> Column:
+    def report_row(name: Column, measure: Callable[[str], Column], support: Column) -> Column:
         values = (measure(column).alias(column) for column in _MEASURES)
         return F.struct(name.alias("row_name"), *values, support.alias("support"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewtone.functions.labels import binary_label, is_neutral
-from reviewtone.functions.text import Cleaner, has_words, strip_tags
+from reviewtone.functions.text import Cleaner
 
 
 def require_columns(rows: DataFrame, *names: str) -> None:
@@ -34,16 +34,12 @@ def with_cleaned_text(rows: DataFrame, text: Column, cleaner: Cleaner = Cleaner(
     return rows.where(cleaner.leaves_words(text)).withColumn("cleaned_text", cleaner.clean(text))
 
 
-def review_corpus(reviews: DataFrame) -> DataFrame:
-    """The reviews a model can learn from, with ``label`` and the ``text`` to vectorize.
-
-    An analyzer finds the same words in text that has only lost its tags as in cleaned text, so
-    the rest of the cleaning is spared.
-    """
+def review_corpus(reviews: DataFrame, cleaner: Cleaner = Cleaner()) -> DataFrame:
+    """The reviews a model can learn from, with ``label`` and the ``text`` to vectorize."""
     require_columns(reviews, "review_text", "sentiment")
     raw_text = F.col("review_text")
-    labelled = with_binary_label(reviews, F.col("sentiment"))
-    return labelled.where(has_words(raw_text)).withColumn("text", strip_tags(raw_text))
+    usable = with_binary_label(reviews, F.col("sentiment")).where(cleaner.leaves_words(raw_text))
+    return usable.withColumn("text", cleaner.for_letter_runs(raw_text))
 
 
 def processed_corpus(

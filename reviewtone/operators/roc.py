@@ -18,9 +18,12 @@ from reviewtone.runtime import shuffle_width
 
 _RANGES_PER_TASK = 4
 
+# What is summed along a ROC curve: the rows of each label, and the points at which it bends.
+_RUNNING = ("negatives", "positives", "bends")
+
 
 def binary_scores(predictions: DataFrame) -> DataFrame:
-    """The rows with a ``label`` of 0 or 1 and two finite ``probabilities``, with their ``score``."""
+    """Rows with ``label`` 0 or 1 and two finite ``probabilities``; the second is ``score``."""
     probabilities = F.col("probabilities")
     other, score = F.get(probabilities, 0), F.get(probabilities, 1)
     is_binary = F.col("label").isin(0, 1) & (F.size(probabilities) == 2)
@@ -110,29 +113,26 @@ def roc_curve(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         .select(F.struct(*by, "range").alias("place"), "score", "negatives", "positives")
         .withColumn("next_step", F.lead(step).over(in_range))
     )
-    is_last_in_range = F.col("next_step").isNull()
-    bends = ~step.eqNullSafe(F.when(is_last_in_range, F.col("step_after")).otherwise(F.col("next_step")))
+    bends = ~step.eqNullSafe(F.coalesce("next_step", "step_after"))
     is_first = F.col("score") == F.col("top_score")
+
+    def up_to_here(name: str) -> Column:
+        return F.col(f"{name}_before") + _sum_before(name, in_range) + F.col(name)
+
     corners = (
         points.join(_range_offsets(points, by), "place")
         .withColumn("bends", bends.cast("bigint"))
-        .withColumns(
-            {
-                name: F.col(f"{name}_before") + _sum_before(name, in_range) + F.col(name)
-                for name in ("negatives", "positives")
-            }
-            | {"bends_before": F.col("bends_before") + _sum_before("bends", in_range)}
-        )
-        .where((F.col("bends") == 1) | is_first)
+        .withColumns({f"{name}_so_far": up_to_here(name) for name in _RUNNING})
+        .where(bends | is_first)
     )
 
     # The origin and the first point always stand at 0 and 1, whether or not the curve bends there.
-    later_index = F.col("bends_before") - F.col("first_bends") + 2
+    later_index = F.col("bends_so_far") - F.col("first_bends") + 1
     point = F.struct(
         F.when(is_first, 1).otherwise(later_index).alias("point_index"),
         F.col("score").alias("threshold"),
-        (F.col("negatives") / F.col("all_negatives")).alias("fpr"),
-        (F.col("positives") / F.col("all_positives")).alias("tpr"),
+        (F.col("negatives_so_far") / F.col("all_negatives")).alias("fpr"),
+        (F.col("positives_so_far") / F.col("all_positives")).alias("tpr"),
     )
     origin = F.struct(
         F.lit(0).cast("bigint").alias("point_index"),
@@ -165,7 +165,7 @@ def _range_offsets(points: DataFrame, by: Sequence[str]) -> DataFrame:
     offsets = ranges.select(
         "place",
         "step_after",
-        *(_sum_before(name, along).alias(f"{name}_before") for name in ("negatives", "positives", "bends")),
+        *(_sum_before(name, along).alias(f"{name}_before") for name in _RUNNING),
         F.first("first_score").over(along).alias("top_score"),
         F.first(first_bends.cast("bigint")).over(along).alias("first_bends"),
         F.sum("negatives").over(curve).alias("all_negatives"),

@@ -16,15 +16,12 @@ from reviewtone.operators.metrics import (
     confusion_matrix,
     summary_metrics,
 )
-from reviewtone.operators.monitoring import SCORE_DECIMALS
 from reviewtone.operators.preparation import processed_corpus
 from reviewtone.operators.roc import binary_scores, overall_auc, roc_curve
 from reviewtone.operators.splitting import TEST, require_both_sides, side
 from reviewtone.runtime import checkpoint, collect_bounded, run_together, small_table
 from reviewtone.sources.tables import write_table
 
-_ROC_SCHEMA = "point_index bigint, threshold double, fpr double, tpr double"
-
 
 def evaluate_on_split(
     model: SentimentModel,
@@ -59,7 +56,7 @@ def write_reports(
     cells = small_table(spark, counted, "label int, prediction int, n bigint").coalesce(1)
     ranked = predictions.select(
         (F.array_position(F.lit(list(classes)), F.col("label")) - 1).alias("label"),
-        F.transform("probabilities", lambda p: at_decimals(p, SCORE_DECIMALS)).alias("probabilities"),
+        F.transform("probabilities", lambda p: at_decimals(p)).alias("probabilities"),
     )
 
     def write_metrics() -> DataFrame:
@@ -67,9 +64,7 @@ def write_reports(
         return write_table(metrics, folder, "metrics")
 
     def write_curve() -> None:
-        is_binary = len(classes) == 2
-        curve = roc_curve(binary_scores(ranked)) if is_binary else small_table(spark, [], _ROC_SCHEMA)
-        write_table(curve, folder, "roc_points")
+        write_table(roc_curve(binary_scores(ranked)), folder, "roc_points")
 
     metrics, *_ = run_together(
         spark,

@@ -12,13 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewtone.functions.scores import predicted_label
-from reviewtone.models.stack import (
-    Candidate,
-    Outcome,
-    fit_candidates,
-    stacked_p_positive,
-    with_members,
-)
+from reviewtone.models.candidates import Candidate, Outcome, fit_candidates, with_members
+from reviewtone.models.sentiment import p_positive_by_choice
 from reviewtone.operators.joins import side_by_side
 from reviewtone.operators.metrics import confusion_cells, summary_metrics
 from reviewtone.operators.monitoring import binary_quality
@@ -31,7 +26,7 @@ from reviewtone.operators.splitting import (
     side,
     stratified_folds,
 )
-from reviewtone.runtime import collect_bounded, new_folder, small_table
+from reviewtone.runtime import collect_bounded, small_table, store
 from reviewtone.sources.tables import write_table
 
 QUALITY = ("accuracy", "roc_auc", "log_loss")
@@ -41,7 +36,9 @@ _TEST_PART = -1
 _MAX_PERIODS = 400
 
 
-def sweep_regularization(corpus: DataFrame, base: Candidate, c_values: Sequence[float]) -> DataFrame:
+def sweep_regularization(
+    corpus: DataFrame, base: Candidate, c_values: Sequence[float]
+) -> DataFrame:
     """Hold-out quality and the length of the coefficient vector for each ``c_value``."""
     candidates = {float(c): replace(base, c=c) for c in c_values}
     table = _compare_on_split(corpus, candidates, "c_value double")
@@ -56,10 +53,10 @@ def sweep_vocabulary_size(corpus: DataFrame, base: Candidate, caps: Sequence[int
 
 
 def compare_stop_lists(
-    corpus: DataFrame, base: Candidate, stop_lists: Mapping[str, Sequence[str]]
+    corpus: DataFrame, base: Candidate, stop_lists: Mapping[str, tuple[str, ...]]
 ) -> DataFrame:
     """Hold-out quality and vocabulary size for each named ``stop_setting``."""
-    candidates = {name: replace(base, stop_words=tuple(words)) for name, words in stop_lists.items()}
+    candidates = {name: replace(base, stop_words=words) for name, words in stop_lists.items()}
     table = _compare_on_split(corpus, candidates, "stop_setting string")
     return table.select("stop_setting", "n_terms", *QUALITY)
 
@@ -102,14 +99,15 @@ def cross_validate(
 
     Writes the tables ``scores``, which is returned, and ``fold_metrics``.
     """
-    stored = _store(corpus.select(id_column, "text", "label"))
+    stored = store(corpus.select(id_column, "text", "label"), "corpus")
     folded = stratified_folds(stored, [id_column], n_folds, seed).withColumn("part", F.col("fold"))
     folds = range(n_folds)
     candidates = [replace(base, parts=tuple(set(folds) - {fold})) for fold in folds]
     models = [outcome.required() for outcome in fit_candidates(folded, candidates)]
 
-    p_positive = stacked_p_positive(models, F.col("text"), F.col("fold")).alias("p_positive")
-    scores = write_table(folded.select(id_column, "label", "fold", p_positive), output_folder, "scores")
+    p_positive = p_positive_by_choice(models, F.col("text"), F.col("fold")).alias("p_positive")
+    scored = folded.select(id_column, "label", "fold", p_positive)
+    scores = write_table(scored, output_folder, "scores")
 
     predicted = scores.withColumn("prediction", predicted_label(F.col("p_positive")))
     summary = summary_metrics(confusion_cells(predicted, ["fold"]), ["fold"])
@@ -124,7 +122,7 @@ def backtest(corpus: DataFrame, base: Candidate, period: str) -> DataFrame:
 
     Periods with too little before them to train on are left out.
     """
-    stored = _store(corpus.where(F.col(period).isNotNull()).select(period, "text", "label"))
+    stored = store(corpus.select(period, "text", "label").dropna(subset=[period]), "corpus")
     distinct = collect_bounded(stored.select(period).distinct(), _MAX_PERIODS, "periods")
     starts = sorted(row[0] for row in distinct)
     position = F.array_position(F.lit(starts).cast("array<date>"), F.col(period))
@@ -136,11 +134,6 @@ def backtest(corpus: DataFrame, base: Candidate, period: str) -> DataFrame:
     return table.where(F.col("n_terms").isNotNull()).select(period, "n_train", "n_test", *QUALITY)
 
 
-def _store(corpus: DataFrame) -> DataFrame:
-    """Write a corpus that is about to be scanned many times, mostly for its narrow columns."""
-    return write_table(corpus, new_folder(corpus.sparkSession, "corpus"), "examples")
-
-
 def _compare_on_split(corpus: DataFrame, candidates: Mapping, key_field: str) -> DataFrame:
     """Fit each candidate on the train side and test it on the other. All must be trainable."""
     train = side(corpus, TRAIN).withColumn("part", F.lit(_TRAIN_PART))
@@ -172,10 +165,7 @@ def _report(
     schema = f"{key_field}, n_train bigint, member int, n_terms bigint, coefficient_norm double"
     table = small_table(corpus.sparkSession, facts, schema)
 
-    if models:
-        p_positive = stacked_p_positive(models, F.col("text"), F.col("member"))
-    else:
-        p_positive = F.lit(None).cast("double")
+    p_positive = p_positive_by_choice(models, F.col("text"), F.col("member"))
     scored = with_members(corpus, tested_parts).withColumn("p_positive", p_positive)
     quality = binary_quality(scored, ["member"]).withColumnRenamed("n", "n_test")
     return table.join(F.broadcast(quality), "member", "left")

@@ -15,10 +15,9 @@ from reviewtone.operators.splitting import (
     TRAIN,
     stratified_split,
 )
-from reviewtone.runtime import new_folder
+from reviewtone.runtime import store
 from reviewtone.sources.review_files import ExportFormat, scan_records
 from reviewtone.sources.split_files import read_split, write_split
-from reviewtone.sources.tables import write_table
 
 
 @dataclass(frozen=True)
@@ -90,7 +89,7 @@ def load_raw_corpus(
         .withColumn("reason", F.coalesce("reason", F.when(F.col("cleaned_text") == "", "no_words")))
         .drop("raw_text")
     )
-    stored = write_table(number_copies(cleaned), new_folder(spark, "corpus"), "records")
+    stored = store(number_copies(cleaned), "records")
 
     examples = stratified_split(
         stored.where(is_labelled), ["content_key", "copy"], split.test_size, split.seed

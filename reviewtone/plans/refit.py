@@ -6,11 +6,10 @@ from dataclasses import replace
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reviewtone.models.classifier import LinearClassifier, LogisticTrainer, class_sizes
 from reviewtone.models.sentiment import SentimentModel
-from reviewtone.runtime import cached
+from reviewtone.runtime import checkpoint
 from reviewtone.sources import storage
 from reviewtone.sources.model_files import save_model
 
@@ -35,21 +34,18 @@ def refit_model(
     done, solution = _saved_progress(spark, progress_folder)
     limit = done + trainer.max_iterations
 
-    featured = model.vectorizer.transform(corpus)
-    with cached(featured.select("features", "label", F.lit(trainer.c).alias("weight"))) as examples:
-        n_rows = sum(class_sizes(examples).values())
-        while done < limit:
-            leg = replace(trainer, max_iterations=min(save_every, limit - done))
-            solution = leg.minimize(
-                examples, model.vectorizer.size, n_rows, trainer.c * n_rows, start=solution
-            )
-            iterations = solution.summary.totalIterations
-            if iterations < leg.max_iterations:
-                break
-            done += iterations
-            solution.write().overwrite().save(f"{progress_folder}/{done:08d}")
-
-    refitted = replace(model, classifier=LinearClassifier.from_mllib(solution))
+    examples = checkpoint(model.vectorizer.transform(corpus).select("features", "label"))
+    n_rows = sum(class_sizes(examples).values())
+    while done < limit:
+        leg = replace(trainer, max_iterations=min(save_every, limit - done))
+        solution = leg.solve_binary(examples, model.vectorizer.size, n_rows, start=solution)
+        if solution.summary.totalIterations < leg.max_iterations:
+            break
+        done += leg.max_iterations
+        solution.write().overwrite().save(f"{progress_folder}/{done:08d}")
+
+    classifier = LinearClassifier.binary(solution.coefficients.toArray(), solution.intercept)
+    refitted = replace(model, classifier=classifier)
     save_model(spark, refitted, f"{output_folder}/model")
     return refitted
 

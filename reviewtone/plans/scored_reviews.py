@@ -28,8 +28,10 @@ class ScoredReviews:
     def initialize(self, reviews: DataFrame) -> None:
         """Score all reviews as version 0, unless the table exists already."""
         if self.table.latest_version() is None:
-            unchanged = {"change_id": F.lit(None), "changed_at": F.lit(None), "is_deleted": F.lit(False)}
-            self.table.replace(self._scored(reviews.withColumns(unchanged)), version=0)
+            unchanged = reviews.withColumns(
+                {"change_id": F.lit(None), "changed_at": F.lit(None), "is_deleted": F.lit(False)}
+            )
+            self.table.replace(self._scored(unchanged), version=0)
 
     def merge(self, changes: DataFrame) -> None:
         """Apply changes as one new version. Those that were applied before have no effect."""

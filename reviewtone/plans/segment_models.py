@@ -5,9 +5,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewtone.models.stack import Candidate, fit_candidates
-from reviewtone.runtime import collect_bounded, new_folder, small_table
-from reviewtone.sources.tables import table_path, write_table
+from reviewtone.models.candidates import Candidate, fit_candidates
+from reviewtone.runtime import collect_bounded, new_folder, small_table, store
 
 MAX_SEGMENTS = 100_000
 
@@ -15,31 +14,34 @@ _SCHEMA = "segment string, term string, coefficient double"
 
 
 def fit_per_segment(
-    corpus: DataFrame, segment_column: str, base: Candidate, segments_per_fit: int = 64
+    corpus: DataFrame, segment_column: str, base: Candidate, segments_per_wave: int = 64
 ) -> DataFrame:
     """Fit a vectorizer and classifier on each segment's ``text`` and ``label``; list the weights.
 
-    No segment is gathered in one task. Segments are fitted together in waves, which bounds the
-    size of the gradient that tasks exchange. One that lacks a class or a vocabulary gives no rows.
+    No segment is gathered in one task. Segments are fitted in waves, which bounds the vocabularies
+    that are held at one time. A segment that lacks a class or a vocabulary gives no rows.
     """
     spark = corpus.sparkSession
-    folder = new_folder(spark, "segment-models")
     segment = F.col(segment_column).cast("string").alias("segment")
     named = corpus.select(segment, "text", "label").dropna(subset=["segment"])
-    stored = write_table(named, folder, "examples")
+    stored = store(named, "corpus")
     found = collect_bounded(stored.select("segment").distinct(), MAX_SEGMENTS, "segments")
     names = sorted(row.segment for row in found)
     if not names:
         return small_table(spark, [], _SCHEMA).withColumnRenamed("segment", segment_column)
 
-    weights_path = table_path(folder, "weights")
-    for first in range(0, len(names), segments_per_fit):
-        wave = names[first : first + segments_per_fit]
-        parts = small_table(spark, enumerate(wave), "part int, segment string")
-        outcomes = fit_candidates(
-            stored.join(F.broadcast(parts), "segment"),
-            [replace(base, parts=(part,)) for part in range(len(wave))],
-        )
+    waves = [names[at : at + segments_per_wave] for at in range(0, len(names), segments_per_wave)]
+    places = [(name, *divmod(at, segments_per_wave)) for at, name in enumerate(names)]
+    placed = stored.join(
+        F.broadcast(small_table(spark, places, "segment string, wave int, part int")), "segment"
+    )
+    if len(waves) > 1:
+        placed = store(placed, "waves", partition_by=["wave"])
+
+    weights_path = new_folder(spark, "segment-weights")
+    for number, wave in enumerate(waves):
+        candidates = [replace(base, parts=(part,)) for part in range(len(wave))]
+        outcomes = fit_candidates(placed.where(F.col("wave") == number), candidates)
         weights = [
             (name, *weight)
             for name, outcome in zip(wave, outcomes)

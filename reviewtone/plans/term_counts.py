@@ -31,7 +31,7 @@ class TermCounts:
         self.spark = spark
         self.vectorizer = vectorizer
         self.counts = KeyedTable(spark, f"{folder}/term_counts", _COUNTS_SCHEMA, ["term"])
-        self.applied = KeyedTable(spark, f"{folder}/applied_changes", _APPLIED_SCHEMA, ["review_id"])
+        self.applied = KeyedTable(spark, f"{folder}/applied", _APPLIED_SCHEMA, ["review_id"])
 
     @property
     def version(self) -> int:

@@ -32,7 +32,7 @@ def approx_confidence_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
     confident = with_confidence(inputs.logged_predictions(spark, data_dir))
     by = [*BY_RUN, "prediction"]
     quantiles = estimates.estimate_quantiles(confident, "confidence", CONFIDENCE_PERCENTS, by)
-    return quantiles.select(*by, "quantile_pct", "n", F.col("estimate").alias("confidence_estimate"))
+    return quantiles.withColumnRenamed("estimate", "confidence_estimate")
 
 
 def bootstrap_accuracy_interval(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,20 +8,19 @@ from reviewtone.queries import inputs
 
 def product_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted sentiment of every reviewed product, with its category if it is listed."""
-    summary = products.sentiment_summary(
-        inputs.reviews(spark, data_dir), inputs.live_model(spark, data_dir)
-    )
+    model = inputs.live_model(spark, data_dir)
+    summary = products.sentiment_summary(inputs.reviews(spark, data_dir), model)
     listed = summary.join(inputs.categories(spark, data_dir), "product_id", "left")
     return listed.select("product_id", "category", *summary.columns[1:])
 
 
 def product_issue_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's months, flagged where its share of negative reviews doubles."""
-    return products.issue_spikes(inputs.reviews(spark, data_dir), inputs.live_model(spark, data_dir))
+    model = inputs.live_model(spark, data_dir)
+    return products.issue_spikes(inputs.reviews(spark, data_dir), model)
 
 
 def product_complaint_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five terms that each product's negative reviews complain about most."""
-    return products.complaint_terms(
-        inputs.reviews(spark, data_dir), inputs.live_model(spark, data_dir)
-    )
+    model = inputs.live_model(spark, data_dir)
+    return products.complaint_terms(inputs.reviews(spark, data_dir), model)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from reviewtone.functions.scores import predicted_label
 from reviewtone.functions.terms import Analyzer
 from reviewtone.functions.text import has_words, strip_tags
+from reviewtone.models.candidates import Candidate
 from reviewtone.models.sentiment import SentimentTrainer
-from reviewtone.models.stack import Candidate
 from reviewtone.models.tfidf import TfidfVectorizer
 from reviewtone.operators.interpretation import with_odds_ratio
 from reviewtone.operators.joins import attach_lookup

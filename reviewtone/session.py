@@ -7,6 +7,10 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Checkpoints are removed once the DataFrames that stand on them are gone.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Arrow batches flow both ways at once, which can stall a loopback TCP connection for good.
+    "spark.python.unix.domain.socket.enabled": "true",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -24,6 +24,10 @@ _SCHEMAS = {
 _EPOCH = datetime.fromtimestamp(0, UTC)
 
 
+class MissingModelError(FileNotFoundError):
+    """The registry lacks a model, or its terms."""
+
+
 @dataclass(frozen=True)
 class Release:
     """One row of ``saved_models``."""
@@ -54,7 +58,7 @@ class ModelRegistry:
         for release in self.releases():
             if release.name == name:
                 return _as_model(release, self._required_terms(name))
-        raise LookupError(f"There is no saved model named {name!r} in {self.data_dir}")
+        raise MissingModelError(f"There is no saved model named {name!r} in {self.data_dir}")
 
     def model_of(self, release: Release) -> SentimentModel:
         """The model of a release. One without terms scores every text by its intercept."""
@@ -102,7 +106,7 @@ class ModelRegistry:
     def _required_terms(self, name: str) -> list[Row]:
         terms = self._terms(name)
         if not terms:
-            raise LookupError(f"The model {name!r} in {self.data_dir} has no terms")
+            raise MissingModelError(f"The model {name!r} in {self.data_dir} has no terms")
         return terms
 
 

@@ -29,7 +29,9 @@ class CorpusIngest:
         self.cleaner = cleaner
         self.path = f"{folder}/corpus"
 
-    def start(self, landing_folder: str, options: StreamOptions = StreamOptions()) -> StreamingQuery:
+    def start(
+        self, landing_folder: str, options: StreamOptions = StreamOptions()
+    ) -> StreamingQuery:
         """Start watching a folder, or resume where the last run stopped."""
         records = stream_records(self.spark, landing_folder, self.layout)
         labelled = with_binary_label(records, parse_number(self.layout.sentiment))

@@ -36,7 +36,9 @@ class HourlySentiment:
         self.model = model
         self.table = KeyedTable(spark, f"{folder}/hours", self._SCHEMA, ["hour_start"])
 
-    def start(self, requests: DataFrame, options: StreamOptions = StreamOptions()) -> StreamingQuery:
+    def start(
+        self, requests: DataFrame, options: StreamOptions = StreamOptions()
+    ) -> StreamingQuery:
         """Start, or resume where the last run with this folder stopped."""
         p_positive = F.col("p_positive")
         hours = (
@@ -82,7 +84,9 @@ class ProductAlerts:
         keys = ["product_id", "window_start"]
         self.table = KeyedTable(spark, f"{folder}/windows", self._SCHEMA, keys)
 
-    def start(self, requests: DataFrame, options: StreamOptions = StreamOptions()) -> StreamingQuery:
+    def start(
+        self, requests: DataFrame, options: StreamOptions = StreamOptions()
+    ) -> StreamingQuery:
         """Start, or resume where the last run with this folder stopped."""
         placed = requests.dropna(subset=["sent_at", "product_id"])
         n_negative = F.col("n_negative")
@@ -118,7 +122,9 @@ class UnknownTerms:
         keys = ["sent_date", "term_rank"]
         self.table = KeyedTable(spark, f"{folder}/top_terms", self._SCHEMA, keys)
 
-    def start(self, requests: DataFrame, options: StreamOptions = StreamOptions()) -> StreamingQuery:
+    def start(
+        self, requests: DataFrame, options: StreamOptions = StreamOptions()
+    ) -> StreamingQuery:
         """Start, or resume where the last run with this folder stopped."""
         dated = requests.dropna(subset=["sent_at"]).select("request_id", "sent_at", "review_text")
         words = F.array_distinct(Analyzer().words(strip_tags(F.col("review_text"))))
@@ -151,7 +157,7 @@ class UnknownTerms:
 
 
 class RunningMetrics:
-    """Keeps the daily confusion counts, accuracy and weighted F1 of each run in a prediction log."""
+    """Keeps the daily confusion counts, accuracy and weighted F1 of each logged run."""
 
     _DAY = ["run_name", "log_date"]
 

@@ -3,8 +3,8 @@
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -50,8 +50,8 @@ def first_deliveries(
 
     def drop_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, firsts = np.unique(batch[id_column].to_numpy(zero_copy_only=False), return_index=True)
-            yield batch.take(firsts)
+            ids = batch[id_column]
+            yield batch.take(pc.index_in(ids.unique(), value_set=ids))
 
     thinned = rows.mapInArrow(drop_local_copies, rows.schema)
     return options.watermarked(thinned, time_column).dropDuplicates([id_column, time_column])

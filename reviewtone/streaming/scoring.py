@@ -8,8 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reviewtone.functions.scores import predicted_label, score_columns
 from reviewtone.functions.text import has_words, strip_tags
-from reviewtone.models.sentiment import SentimentModel
-from reviewtone.models.stack import stacked_p_positive
+from reviewtone.models.sentiment import SentimentModel, p_positive_by_choice
 from reviewtone.runtime import cached
 from reviewtone.sources.registry import ModelRegistry, Release
 from reviewtone.streaming.runner import (
@@ -35,7 +34,9 @@ class RequestScoring:
         self.model = model
         self.path = f"{folder}/scores"
 
-    def start(self, requests: DataFrame, options: StreamOptions = StreamOptions()) -> StreamingQuery:
+    def start(
+        self, requests: DataFrame, options: StreamOptions = StreamOptions()
+    ) -> StreamingQuery:
         """Start, or resume where the last run with this folder stopped."""
         scored = scored_once(requests, self.model, "received_at", options)
         columns = score_columns(F.col("p_positive"))
@@ -63,7 +64,9 @@ class RolloverScoring:
         self.path = f"{folder}/scores"
         self._loaded: dict[Release, SentimentModel] = {}
 
-    def start(self, requests: DataFrame, options: StreamOptions = StreamOptions()) -> StreamingQuery:
+    def start(
+        self, requests: DataFrame, options: StreamOptions = StreamOptions()
+    ) -> StreamingQuery:
         """Start, or resume where the last run with this folder stopped."""
         needed = requests.select("request_id", "review_text", "received_at")
         fresh = first_deliveries(needed, "request_id", "received_at", options)
@@ -83,17 +86,16 @@ class RolloverScoring:
                 for release in releases
                 if release.name in names
             }
-            scored = requests.select("request_id", "model_name", self._p_positive().alias("p_positive"))
+            p_positive = self._p_positive().alias("p_positive")
+            scored = requests.select("request_id", "model_name", p_positive)
             rows = scored.withColumn("prediction", predicted_label(F.col("p_positive")))
             rows.write.mode("overwrite").parquet(f"{self.path}/batch={version}")
 
     def _p_positive(self) -> Column:
-        if not self._loaded:
-            return F.lit(None).cast("double")
         text, name = F.col("review_text"), F.col("model_name")
         position = F.array_position(F.lit([release.name for release in self._loaded]), name)
         member = F.coalesce(position - 1, F.lit(0))
-        p_positive = stacked_p_positive(list(self._loaded.values()), strip_tags(text), member)
+        p_positive = p_positive_by_choice(list(self._loaded.values()), strip_tags(text), member)
         return F.when(name.isNotNull() & has_words(text), p_positive)
 
 

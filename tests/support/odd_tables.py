@@ -77,10 +77,13 @@ def write_table(folder, name: str, rows, file_name: str | None = None) -> None:
     schema = pa.schema([(column, _TYPES[kind]) for column, kind in fields])
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
     path = folder / f"{name}.parquet"
-    if file_name:
-        path.mkdir(parents=True, exist_ok=True)
-        path = path / f"{file_name}.parquet"
-    pq.write_table(table, path)
+    if file_name is None:
+        pq.write_table(table, path)
+        return
+    # A running stream must not see the file before it is whole.
+    path.mkdir(parents=True, exist_ok=True)
+    pq.write_table(table, path / ".draft")
+    (path / ".draft").rename(path / f"{file_name}.parquet")
 
 
 def write_odd_tables(folder, **replacements) -> None:
@@ -173,7 +176,8 @@ def _review_files(chance: random.Random) -> list[tuple]:
         text = _any_text(chance, 1 if label in ("1", "1.0") else -1)
         values = [label, "P1", chance.choice(["U7", "#N/A", "  "]), chance.choice(ODD_TEXTS[:-1])]
         values = [*values, text, "surplus", "NA"][: chance.choice([5] * 12 + [2, 4, 6, 7])]
-        return "\t".join(map(field, values)) + chance.choice(["\n", "\n", "\r\n", "\n\n", "\r\n\r\n"])
+        ending = chance.choice(["\n", "\n", "\r\n", "\n\n", "\r\n\r\n"])
+        return "\t".join(map(field, values)) + ending
 
     contents = ["".join(record() for _ in range(size)).encode() for size in (150, 60, 1)]
     contents += [
