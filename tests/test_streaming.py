@@ -192,7 +192,8 @@ def test_online_training_does_not_learn_a_repeated_verdict_again(spark, model, t
     assert [row.version for row in job.read().collect()] == [1]
 
 
-def test_online_training_lowers_the_loss_on_later_verdicts(spark, sample_dir):
-    history = sorted(streams.stream_online_training(spark, sample_dir).collect())
-    assert [row.version for row in history] == [1, 2, 3]
-    assert sum(row.log_loss_before - row.log_loss_original for row in history) < 0
+def test_online_training_lowers_the_loss_on_later_verdicts(spark, large_dir):
+    # It takes a thousand verdicts per batch for the gain to stand out from the sampling error.
+    first, *later = sorted(streams.stream_online_training(spark, large_dir).collect())
+    assert [row.version for row in (first, *later)] == [1, 2, 3]
+    assert all(row.log_loss_before < row.log_loss_original - 0.005 for row in later)
