@@ -12,6 +12,7 @@ from reviewtone.functions.text import Cleaner
 from reviewtone.models.classifier import LogisticTrainer
 from reviewtone.models.sentiment import SentimentModel, SentimentTrainer
 from reviewtone.models.tfidf import TfidfVectorizer
+from reviewtone.operators.splitting import require_both_sides
 from reviewtone.operators.vocabulary import VocabularyRules
 from reviewtone.plans.raw_corpus import SplitSettings
 from reviewtone.plans.scoring import open_model
@@ -90,9 +91,12 @@ def add_processed_split(parser: ArgumentParser) -> None:
 
 def processed_split(spark: SparkSession, arguments: Namespace) -> DataFrame:
     if arguments.table:
-        return spread(read_parquet(spark, arguments.table))
-    schema = f"`{arguments.text_column}` string, `{arguments.label_column}` int"
-    return spread(read_split(spark, *arguments.csv, schema))
+        split = read_parquet(spark, arguments.table)
+        require_both_sides(split)
+    else:
+        schema = f"`{arguments.text_column}` string, `{arguments.label_column}` int"
+        split = read_split(spark, *arguments.csv, schema)
+    return spread(split)
 
 
 def add_stop_words(parser: ArgumentParser) -> None:

@@ -1,6 +1,6 @@
 """A whole sentiment model: cleaning settings, a fitted vectorizer and its classifier."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,6 +38,12 @@ class SentimentModel:
         single_words = analyzer.ngram_range == (1, 1) and not analyzer.multilingual
         return single_words and self.cleaner.is_default and self.classifier.classes == (0, 1)
 
+    def can_score(self, raw_text: Column) -> Column:
+        """Whether a raw text has any word, known or not."""
+        if self.vectorizer.analyzer.multilingual:
+            return raw_text.isNotNull() & strip_tags(raw_text).rlike(r"\p{L}")
+        return self.cleaner.leaves_words(raw_text)
+
     def features(self, raw_text: Column) -> Column:
         """The TF-IDF vector of a text that has not been cleaned."""
         if self.vectorizer.analyzer.multilingual:
@@ -50,7 +56,7 @@ class SentimentModel:
         if len(self.classifier.classes) != 2:
             raise ValueError("Only a binary model has a single positive probability; use predict")
         probabilities = self.classifier.probabilities(self.features(raw_text))
-        return F.when(self.cleaner.leaves_words(raw_text), probabilities[1])
+        return F.when(self.can_score(raw_text), probabilities[1])
 
     def score(self, rows: DataFrame, id_column: str, text_column: str) -> DataFrame:
         """For each raw text its class, probabilities, confidence and band, or else an error."""
@@ -79,12 +85,17 @@ class SentimentModel:
         return small_table(spark, pairs, "term string, coefficient double")
 
 
+def require_shippable(models: Iterable[SentimentModel]) -> None:
+    """Raise ``ValueError`` unless the models together are small enough to travel with a task."""
+    if sum(model.vectorizer.size for model in models) > MAX_TERMS:
+        raise ValueError(f"The models have over {MAX_TERMS:,} terms between them")
+
+
 def p_positive_by_choice(models: Sequence[SentimentModel], text: Column, choice: Column) -> Column:
     """The probability that a text without tags is positive, by the model at position ``choice``."""
     if not all(model.is_plain_binary for model in models):
         raise ValueError("Only binary models of single, cleaned words can be scored together")
-    if sum(model.vectorizer.size for model in models) > MAX_TERMS:
-        raise ValueError(f"The models have over {MAX_TERMS:,} terms between them")
+    require_shippable(models)
     if not models:
         return F.lit(None).cast("double")
     dot = tfidf_dot(

@@ -104,13 +104,17 @@ def vocabulary_growth(rows: DataFrame, words: Column, period: str, longest: int
     merged with those of the periods before it.
     """
     lengths = range(1, longest + 1)
-    starts = _word_positions(rows, words, period)
-    aggregates = []
-    for length in lengths:
+
+    def phrase_hash(length: int) -> Column:
         parts = [F.get("words", F.col("position") + offset) for offset in range(length)]
-        phrase = F.when(parts[-1].isNotNull(), F.xxhash64(*parts))
-        aggregates.append(F.count(parts[-1]).alias(f"count_{length}"))
-        aggregates.append(F.hll_sketch_agg(phrase, _LOG2_REGISTERS).alias(f"sketch_{length}"))
+        return F.when(parts[-1].isNotNull(), F.xxhash64(*parts)).alias(f"phrase_{length}")
+
+    # Projecting first keeps a text's whole word list from being copied along with each word.
+    starts = _word_positions(rows, words, period).select(period, *map(phrase_hash, lengths))
+    periods = starts.groupBy(period).agg(
+        *(F.count(f"phrase_{n}").alias(f"count_{n}") for n in lengths),
+        *(F.hll_sketch_agg(f"phrase_{n}", _LOG2_REGISTERS).alias(f"sketch_{n}") for n in lengths),
+    )
 
     def of_length(length: int) -> Column:
         return F.struct(
@@ -119,7 +123,6 @@ def vocabulary_growth(rows: DataFrame, words: Column, period: str, longest: int
             F.col(f"sketch_{length}").alias("sketch"),
         )
 
-    periods = starts.groupBy(period).agg(*aggregates)
     so_far = Window.partitionBy("n_words").orderBy(period)
     return periods.select(period, F.inline(F.array(*map(of_length, lengths)))).select(
         period,

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewtone.runtime import shuffle_width
+
 MAX_BROADCAST_BYTES = 256 * 1024**2
 
 _ROW_OVERHEAD_BYTES = 64
@@ -16,17 +18,21 @@ def attach_lookup(
 ) -> DataFrame:
     """Left-join a table that has one row per key.
 
-    The table is measured, and broadcast if it is small. Otherwise only its rows for the most
-    frequent keys, at most 2,000, are broadcast, and the other keys are joined by a shuffle.
+    The table is measured, and broadcast if it is small. Otherwise the join shuffles, with the rows
+    of the most frequent keys and those without a key salted over all tasks. Finding these keys is
+    an extra scan of the key column, so ``rows`` should be stored or cheap.
     """
     row_bytes = F.octet_length(F.concat_ws("", *lookup.columns)) + _ROW_OVERHEAD_BYTES
     if (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= max_broadcast_bytes:
         return rows.join(F.broadcast(lookup), key, "left")
 
+    # The sketch returns at most 1 / _HOT_KEY_SHARE keys, among them all that have that share.
     hot_keys = rows.select(key).dropna().freqItems([key], _HOT_KEY_SHARE).first()[0]
     is_hot = F.col(key).isNull() | F.col(key).isin(hot_keys)
-    hot = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key, "left")
-    return hot.unionByName(rows.where(~is_hot).join(lookup, key, "left"))
+    n_salts = F.when(is_hot, shuffle_width(rows.sparkSession)).otherwise(1).cast("bigint")
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*rows.columns), n_salts))
+    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(copies, [key, "salt"], "left").drop("salt")
 
 
 def side_by_side(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -36,15 +36,23 @@ def confusion_cells(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame
 
 def confusion_matrix(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The cells of each group, with a zero for every pair of its classes that does not occur."""
-    cell = F.struct("label", "prediction")
+
+    def zero_cell(label: Column, prediction: Column) -> Column:
+        zero = F.lit(0).cast("bigint")
+        return F.struct(label.alias("label"), prediction.alias("prediction"), zero.alias("n"))
+
+    def zero_row(label: Column) -> Column:
+        return F.transform("classes", lambda prediction: zero_cell(label, prediction))
+
     matrices = cells.groupBy(*by).agg(
-        F.map_from_entries(F.collect_list(F.struct(cell, "n"))).alias("counts"),
+        F.collect_list(F.struct("label", "prediction", "n")).alias("cells"),
         F.array_union(F.collect_set("label"), F.collect_set("prediction")).alias("classes"),
     )
+    padded = F.concat("cells", F.flatten(F.transform("classes", zero_row)))
     return (
-        matrices.withColumn("label", F.explode("classes"))
-        .withColumn("prediction", F.explode("classes"))
-        .select(*by, "label", "prediction", F.coalesce(F.col("counts")[cell], F.lit(0)).alias("n"))
+        matrices.select(*by, F.inline(padded))
+        .groupBy(*by, "label", "prediction")
+        .agg(F.sum("n").alias("n"))
     )
 
 

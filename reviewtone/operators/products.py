@@ -38,9 +38,7 @@ def issue_spikes(
     A spike has ``factor`` times the share of all earlier months, and rests on at least
     ``min_reviews`` negative reviews in the month and as many scored ones before it.
     """
-    dated = reviews.where(
-        F.col("posted_at").isNotNull() & model.cleaner.leaves_words(F.col("review_text"))
-    )
+    dated = reviews.where(F.col("posted_at").isNotNull() & model.can_score(F.col("review_text")))
     months = (
         _scored(dated, model)
         .groupBy("product_id", month_start(F.col("posted_at")).alias("month_start"))

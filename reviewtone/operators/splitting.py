@@ -18,6 +18,7 @@ from operator import add, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewtone.operators.preparation import require_columns
 from reviewtone.runtime import collect_bounded
 
 TRAIN = "train"
@@ -40,6 +41,7 @@ def side(rows: DataFrame, name: str) -> DataFrame:
 
 def require_both_sides(split: DataFrame) -> None:
     """Raise ``ValueError`` unless a split has both train and test rows."""
+    require_columns(split, "split_name")
     sizes = split.agg(*(F.count_if(F.col("split_name") == name) for name in (TRAIN, TEST))).first()
     for name, size in zip((TRAIN, TEST), sizes):
         if size == 0:

@@ -18,7 +18,7 @@ from reviewtone.operators.metrics import (
 )
 from reviewtone.operators.preparation import processed_corpus
 from reviewtone.operators.roc import binary_scores, overall_auc, roc_curve
-from reviewtone.operators.splitting import TEST, require_both_sides, side
+from reviewtone.operators.splitting import TEST, side
 from reviewtone.runtime import checkpoint, collect_bounded, run_together, small_table
 from reviewtone.sources.tables import write_table
 
@@ -30,9 +30,11 @@ def evaluate_on_split(
     text_column: str = "cleaned_text",
     label_column: str = "sentiment",
 ) -> DataFrame:
-    """Score the test side of a processed split, write the reports and return the metrics."""
+    """Score the test side of a processed split, write the reports and return the metrics.
+
+    Without any usable test row, ``n`` is 0 and the metrics are null.
+    """
     corpus = processed_corpus(split, text_column, label_column)
-    require_both_sides(split)
     predictions = model.predict(side(corpus, TEST)).select("label", "prediction", "probabilities")
     return write_reports(checkpoint(predictions), report_folder)
 

@@ -11,7 +11,7 @@ from reviewtone.operators.joins import attach_lookup
 from reviewtone.plans.evaluation import evaluate_on_split
 from reviewtone.plans.scoring import score_table
 from reviewtone.queries import inputs
-from reviewtone.runtime import new_folder
+from reviewtone.runtime import checkpoint, new_folder
 from reviewtone.sources.registry import ModelRegistry
 from reviewtone.sources.tables import read_table, table_path
 
@@ -61,11 +61,12 @@ def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live model's accuracy, recall of negatives and AUC in each product category."""
-    corpus = attach_lookup(
-        inputs.labelled_reviews(spark, data_dir), inputs.categories(spark, data_dir), "product_id"
-    ).fillna(UNKNOWN_CATEGORY, ["category"])
+    corpus = inputs.labelled_reviews(spark, data_dir)
     scored = monitoring.with_p_positive(corpus, inputs.live_model(spark, data_dir))
-    quality = monitoring.binary_quality(scored, ["category"])
+    # Scoring comes first, so that no text has to go through the join.
+    scores = checkpoint(scored.select("review_id", "product_id", "label", "p_positive"))
+    placed = attach_lookup(scores, inputs.categories(spark, data_dir), "product_id")
+    quality = monitoring.binary_quality(placed.fillna(UNKNOWN_CATEGORY, ["category"]), ["category"])
     return quality.select("category", "n", "accuracy", "negative_recall", "roc_auc")
 
 

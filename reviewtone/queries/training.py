@@ -14,6 +14,7 @@ from reviewtone.models.sentiment import SentimentTrainer
 from reviewtone.models.tfidf import TfidfVectorizer
 from reviewtone.operators.interpretation import with_odds_ratio
 from reviewtone.operators.joins import attach_lookup
+from reviewtone.operators.preparation import review_corpus
 from reviewtone.operators.splitting import TEST, TRAIN, side
 from reviewtone.plans.refit import refit_model
 from reviewtone.plans.segment_models import fit_per_segment
@@ -110,9 +111,8 @@ def three_class_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def per_category_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of one vectorizer and classifier for each product category."""
-    corpus = attach_lookup(
-        inputs.labelled_reviews(spark, data_dir), inputs.categories(spark, data_dir), "product_id"
-    )
+    categories = inputs.categories(spark, data_dir)
+    corpus = review_corpus(attach_lookup(inputs.reviews(spark, data_dir), categories, "product_id"))
     settings = Candidate(inputs.stop_words(spark, data_dir, "vectorizer"))
     return with_odds_ratio(fit_per_segment(corpus, "category", settings))
 

@@ -35,6 +35,21 @@ def test_ingest_stream_keeps_every_usable_record(spark, data_dir):
     assert_same_rows(corpus.collect(), brute_force.export_examples(data_dir))
 
 
+def test_the_corpus_report_accounts_for_every_record(spark, data_dir):
+    parsed = parsed_files(data_dir).values()
+    usable = len(brute_force.export_examples(data_dir))
+
+    report = loading.training_corpus_report(spark, data_dir).first()
+
+    assert report.rows_loaded == sum(len(records) for records, _ in parsed)
+    assert report.rows_malformed == sum(malformed for _, malformed in parsed)
+    labelled = report.rows_loaded - report.rows_neutral
+    assert report.rows_negative + report.rows_positive == labelled
+    assert labelled - report.rows_lost_in_cleaning == usable
+    assert report.test_rows == math.ceil(usable / 5)
+    assert report.train_negative + report.train_positive == usable - report.test_rows
+
+
 def test_split_files_hold_each_label_in_proportion(spark, data_dir):
     sizes = Counter(label for _, label, _ in brute_force.export_examples(data_dir))
     n_train = sizes.total() - math.ceil(sizes.total() / 5)

@@ -143,6 +143,14 @@ def test_unknown_words_score_by_the_intercept_and_no_words_give_an_error(spark,
         assert row[1:7] == (None,) * 6 and row.error.startswith("Text is empty")
 
 
+def test_a_multilingual_model_scores_text_in_any_script(spark):
+    examples = [("très bon café", 1), ("хороший чай", 1), ("плохой чай", 0), ("café raté", 0)] * 2
+    trainer = SentimentTrainer(TfidfVectorizer(Analyzer(ngram_range=(1, 2), multilingual=True)))
+    model = trainer.fit(small_table(spark, examples, "text string, label int"))
+    rows = scores(spark, model, "TRES <b>bon</b>", "Плохой", "123")
+    assert [row.prediction for row in rows] == [1, 0, None]
+
+
 def test_word_order_and_case_change_no_digit_of_a_score(spark, model):
     first, second = scores(spark, model, "good bad coffee good", "GOOD, Coffee good <i>bad</i>")
     assert first[1:] == second[1:]
@@ -159,7 +167,8 @@ def test_a_saved_model_keeps_its_settings_and_scores(spark, corpus, model, tmp_p
     model_files.save_model(spark, newer, folder)
     loaded = model_files.load_model(spark, folder)
 
-    assert (loaded.cleaner, loaded.vectorizer.analyzer) == (newer.cleaner, newer.vectorizer.analyzer)
+    assert loaded.cleaner == newer.cleaner
+    assert loaded.vectorizer.analyzer == newer.vectorizer.analyzer
     texts = ("Coffee TEA item", "coffee item", "tea")
     bridged, plain, nothing_left = scores(spark, loaded, *texts)
     assert [bridged, plain, nothing_left] == scores(spark, newer, *texts)

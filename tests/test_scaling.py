@@ -75,7 +75,8 @@ def test_text_is_tokenized_once(plan_of, query):
 
 
 def test_scans_read_only_what_they_need(plan_of):
-    assert "ReadSchema: struct<review_id:bigint,review_text:string>" in plan_of(score_without_writing)
+    plan = plan_of(score_without_writing)
+    assert "ReadSchema: struct<review_id:bigint,review_text:string>" in plan
     plan = plan_of(labelling.class_distribution)
     assert "ReadSchema: struct<sentiment:int>" in plan
     assert "PushedFilters: [Not(EqualNullSafe(sentiment,0))]" in plan

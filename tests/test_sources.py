@@ -116,7 +116,7 @@ class TestKeyedTable:
 
     def test_an_unfinished_version_is_not_seen(self, table, tmp_path):
         table.upsert(self.rows(table, a=1), 1)
-        unfinished = self.rows(table, a=2).write.options(**dict.fromkeys(storage.MARK_SUCCESS, False))
-        unfinished.parquet(str(tmp_path / "table" / f"{2:012d}-changes"))
+        unmarked = self.rows(table, a=2).write.options(**dict.fromkeys(storage.MARK_SUCCESS, False))
+        unmarked.parquet(str(tmp_path / "table" / f"{2:012d}-changes"))
         assert table.latest_version() == 1
         assert table.read().collect() == [("a", 1)]
