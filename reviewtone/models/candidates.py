@@ -58,38 +58,32 @@ class Outcome:
 
 def fit_candidates(corpus: DataFrame, candidates: Sequence[Candidate]) -> list[Outcome]:
     """Fit every candidate on single words, in two scans of ``text``, ``label`` and ``part``."""
-    caps = [candidate.rules.max_features for candidate in candidates]
+    # Candidates that differ only in ``c`` share one vocabulary and one set of features.
+    members = list(dict.fromkeys(replace(candidate, c=1.0) for candidate in candidates))
+    caps = [member.rules.max_features for member in members]
     if None in caps or sum(caps) > MAX_TERMS:
         raise ValueError(f"The candidates' max_features must add up to at most {MAX_TERMS:,}")
-    if not candidates:
+    if not members:
         return []
 
-    parts = sorted({part for candidate in candidates for part in candidate.parts})
+    parts = sorted({part for member in members for part in member.parts})
     training = corpus.where(F.col("part").isin(parts)).select("text", "label", "part")
-    always_dropped = set.intersection(*(set(candidate.stop_words) for candidate in candidates))
-    counter = TfidfVectorizer(Analyzer(tuple(sorted(always_dropped))))
-    with cached(counter.count(training, by=("part", "label"))) as counts:
-        sizes = _class_sizes(counts, candidates, len(parts))
-        vocabularies = _vocabularies(counts, candidates, [size.total() for size in sizes])
-
-    outcomes = [
-        Outcome(size.total(), failure=_obstacle(size, vocabulary))
-        for size, vocabulary in zip(sizes, vocabularies)
-    ]
-    viable = [member for member, outcome in enumerate(outcomes) if outcome.failure is None]
-    if not viable:
-        return outcomes
-    examples = _write_examples(training, candidates, vocabularies)
-
-    def fit(member: int) -> None:
-        candidate = candidates[member]
+    with cached(TfidfVectorizer().count(training, by=("part", "label"))) as counts:
+        sizes = _class_sizes(counts, members, len(parts))
+        vocabularies = _vocabularies(counts, members, [size.total() for size in sizes])
+    obstacles = list(map(_obstacle, sizes, vocabularies))
+    examples = None if all(obstacles) else _write_examples(training, members, vocabularies)
+
+    def fit(candidate: Candidate) -> Outcome:
+        member = members.index(replace(candidate, c=1.0))
+        if obstacles[member]:
+            return Outcome(sizes[member].total(), failure=obstacles[member])
         vectorizer = TfidfModel(vocabularies[member], Analyzer(candidate.stop_words))
         own = examples.where(F.col("member") == member)
         classifier = LogisticTrainer(candidate.c).fit_stored(own, vectorizer.size, sizes[member])
-        outcomes[member] = replace(outcomes[member], model=SentimentModel(vectorizer, classifier))
+        return Outcome(sizes[member].total(), SentimentModel(vectorizer, classifier))
 
-    run_together(corpus.sparkSession, *(partial(fit, member) for member in viable))
-    return outcomes
+    return run_together(corpus.sparkSession, *(partial(fit, each) for each in candidates))
 
 
 def with_members(rows: DataFrame, parts_of_members: Iterable[Sequence[int]]) -> DataFrame:

@@ -4,6 +4,7 @@ The objective is ``c * (summed log loss) + |coefficients|^2 / 2`` on the feature
 an unpenalized intercept. More than two classes are fitted jointly, as a multinomial model.
 """
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -17,11 +18,13 @@ from reviewtone.functions.vectors import class_probabilities
 from reviewtone.models.conditioning import with_ballast, with_mirrored_ballast
 from reviewtone.runtime import checkpoint, collect_bounded
 
+logger = logging.getLogger(__name__)
+
 MAX_CLASSES = 100
 
 # Every iteration runs one task per partition and sums a dense gradient from each, so partitions
 # that hold few rows cost more than they compute.
-_ROWS_PER_TASK = 50_000
+_ROWS_PER_TASK = 10_000
 
 
 class SingleClassError(ValueError):
@@ -101,6 +104,8 @@ class LogisticTrainer:
             solution = replace(self, c=self.c / 2)._solve(doubled, n_rows)
             coefficients = np.add(*np.hsplit(solution.coefficientMatrix.toArray(), 2))
         history = tuple(self.c * n_rows * mean for mean in solution.summary.objectiveHistory)
+        if len(history) > self.max_iterations:
+            logger.warning("The fit did not converge in %d iterations", self.max_iterations)
         intercepts = solution.interceptVector.toArray()
         return LinearClassifier(coefficients, intercepts, tuple(classes), history)
 

@@ -10,9 +10,9 @@ from reviewtone.functions.vectors import constant_array
 from reviewtone.runtime import shuffle_width
 
 # The scores of one label are summarized by this many evenly spaced quantiles, each accurate to a
-# rank of one in _SKETCH_ACCURACY. The share of rows beyond any score is then off by under 0.001.
+# rank of two in _SKETCH_ACCURACY. The share of rows beyond any score is then off by under 0.001.
 _STAND_INS = 1000
-_SKETCH_ACCURACY = 2500
+_SKETCH_ACCURACY = 5000
 
 # 2^14 registers give a distinct count a standard error of 0.8%.
 _LOG2_REGISTERS = 14

@@ -4,13 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from reviewtone.runtime import is_local
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Checkpoints are removed once the DataFrames that stand on them are gone.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Arrow batches flow both ways at once, which can stall a loopback TCP connection for good.
-    "spark.python.unix.domain.socket.enabled": "true",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -23,4 +23,7 @@ def build_session(
     builder = SparkSession.builder.appName("reviewtone")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark

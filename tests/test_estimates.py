@@ -67,6 +67,7 @@ def test_auc_estimate_when_the_sketches_have_to_compress(spark):
     assert estimate_auc(scored).first().auc_estimate == pytest.approx(exact, abs=0.002)
 
 
+@pytest.mark.parametrize("data_dir", ["sample", "odd", "large"], indirect=True)
 def test_roc_grid(spark, data_dir):
     runs = {name: run for name, run in binary_runs(data_dir).items() if len(set(run[0])) == 2}
     rows = sorted(estimates.approx_roc_grid(spark, data_dir).collect())

@@ -117,9 +117,10 @@ def test_a_limit_below_one_is_an_error(spark, model):
         strongest_terms(model.coefficient_table(spark), limit=0)
 
 
-def test_the_iteration_limit_is_kept(corpus):
+def test_the_iteration_limit_is_kept_and_reported(corpus, caplog):
     fitted = SentimentTrainer(classifier=LogisticTrainer(max_iterations=2)).fit(corpus)
     assert len(fitted.classifier.objective_history) == 3
+    assert "did not converge" in caplog.text
 
 
 @pytest.mark.parametrize(("c", "labels"), [(0.01, [7, 2, 7, 2, 7]), (20.0, [4, -1, 0, -1, 9])])

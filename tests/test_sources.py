@@ -108,6 +108,12 @@ class TestKeyedTable:
         assert table.lookup(self.rows(table, c=0, z=0), as_of=1).collect() == [("c", 2)]
         assert len(list(tmp_path.glob("table/*-snapshot"))) == 2
 
+    def test_a_lookup_pushes_its_key_range_into_the_scan(self, table, capsys):
+        table.replace(self.rows(table, a=1, m=2, z=3), version=0)
+        table.lookup(self.rows(table, k=0, p=0)).explain("formatted")
+        assert "GreaterThanOrEqual(name,k), LessThanOrEqual(name,p)" in capsys.readouterr().out
+        assert table.lookup(self.rows(table)).isEmpty()
+
     def test_repeating_a_version_adds_nothing_twice(self, table):
         table.add(self.rows(table, a=1), 1)
         for _ in range(2):

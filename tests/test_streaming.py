@@ -162,7 +162,9 @@ def test_a_lateness_bounds_the_state(spark, model, tmp_path, output):
         query.awaitTermination()
 
     assert job.read().count() == 3
-    assert [operator.numRowsTotal for operator in query.lastProgress.stateOperators] == [2, 2]
+    for operator in query.lastProgress.stateOperators:
+        assert operator.numRowsTotal == 2
+        assert any("rocksdb" in name for name in operator.customMetrics)
 
 
 def test_online_training_mends_a_blank_model(spark, model, output, replay):
