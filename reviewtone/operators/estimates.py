@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewtone.functions.vectors import constant_array
-from reviewtone.runtime import shuffle_width
+from reviewtone.runtime import merge_lane
 
 # The scores of one label are summarized by this many evenly spaced quantiles, each accurate to a
 # rank of two in _SKETCH_ACCURACY. The share of rows beyond any score is then off by under 0.001.
@@ -111,7 +111,7 @@ def vocabulary_growth(rows: DataFrame, words: Column, period: str, longest: int
 
     # Projecting first keeps a text's whole word list from being copied along with each word.
     starts = _word_positions(rows, words, period).select(period, *map(phrase_hash, lengths))
-    periods = starts.groupBy(period).agg(
+    lanes = starts.groupBy(period, merge_lane(rows.sparkSession)).agg(
         *(F.count(f"phrase_{n}").alias(f"count_{n}") for n in lengths),
         *(F.hll_sketch_agg(f"phrase_{n}", _LOG2_REGISTERS).alias(f"sketch_{n}") for n in lengths),
     )
@@ -123,8 +123,13 @@ def vocabulary_growth(rows: DataFrame, words: Column, period: str, longest: int
             F.col(f"sketch_{length}").alias("sketch"),
         )
 
+    periods = (
+        lanes.select(period, F.inline(F.array(*map(of_length, lengths))))
+        .groupBy(period, "n_words")
+        .agg(F.sum("count").alias("count"), F.hll_union_agg("sketch").alias("sketch"))
+    )
     so_far = Window.partitionBy("n_words").orderBy(period)
-    return periods.select(period, F.inline(F.array(*map(of_length, lengths)))).select(
+    return periods.select(
         period,
         "n_words",
         F.sum("count").over(so_far).alias("occurrences"),
@@ -145,9 +150,7 @@ def frequent_pairs(rows: DataFrame, words: Column, one_in: int = 2000) -> DataFr
         .where(following.isNotNull())
         .select(F.concat_ws(" ", "word", following).alias("ngram"))
     )
-    # Merging in two levels keeps the sketches of a large scan from all meeting in one task.
-    merger = F.spark_partition_id() % shuffle_width(rows.sparkSession)
-    partial = pairs.groupBy(merger).agg(
+    partial = pairs.groupBy(merge_lane(rows.sparkSession)).agg(
         F.expr(f"approx_top_k_accumulate(ngram, {tracked})").alias("sketch"),
         F.count("*").alias("n"),
     )

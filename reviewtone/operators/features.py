@@ -11,6 +11,7 @@ from reviewtone.functions.scores import at_decimals
 from reviewtone.functions.vectors import entries
 from reviewtone.models.tfidf import TfidfModel
 from reviewtone.operators.ranking import top_per_group
+from reviewtone.runtime import merge_lane
 
 
 def long_view(featured: DataFrame, *keep: str) -> DataFrame:
@@ -41,10 +42,15 @@ def heaviest_terms(
     featured: DataFrame, vectorizer: TfidfModel, limit: int = 20, by: Sequence[str] = ()
 ) -> DataFrame:
     """The terms with the highest mean weight over all rows of each group, zeros included."""
-    means = featured.groupBy(*by).agg(Summarizer.mean(F.col("features")).alias("means"))
-    weights = means.select(
-        *by, F.posexplode(vector_to_array("means")).alias("term_index", "mean_weight")
-    ).where(F.col("mean_weight") > 0)
+    lanes = featured.groupBy(*by, merge_lane(featured.sparkSession)).agg(
+        Summarizer.sum(F.col("features")).alias("sums"), F.count("*").alias("n")
+    )
+    weights = (
+        lanes.select(*by, "n", F.posexplode(vector_to_array("sums")).alias("term_index", "weight"))
+        .groupBy(*by, "term_index")
+        .agg((F.sum("weight") / F.sum("n")).alias("mean_weight"))
+        .where(F.col("mean_weight") > 0)
+    )
     order = [at_decimals(F.col("mean_weight")).desc(), "term_index"]
     top = top_per_group(weights, by, order, limit, "term_rank")
     return with_terms(top, vectorizer).select(*by, "term_rank", "term", "mean_weight")

@@ -1,6 +1,6 @@
 """What the loading queries return, in SQL. SQL cannot parse the raw exports."""
 
-from reviewtone.sources.missing_values import MISSING_MARKERS
+from reviewtone.sources.delimited import MISSING_MARKERS
 
 PROCESSED_SPLIT_AS_LOADED = f"""
 SELECT doc_id, split_name,

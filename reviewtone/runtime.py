@@ -9,13 +9,15 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _CONCURRENT_ACTIONS = 8
+_MERGE_LANES = 512
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -75,6 +77,14 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def merge_lane(spark: SparkSession) -> Column:
+    """An extra grouping key for aggregates whose partial results are large, such as sketches.
+
+    Without it, one task would merge the partial results of every task of a large scan.
+    """
+    return (F.spark_partition_id() % min(shuffle_width(spark), _MERGE_LANES)).alias("lane")
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Share a scan of very few splits among all cores, ahead of heavy work on its text.
 

@@ -1,8 +1,12 @@
-"""How delimited files say that a value is missing."""
+"""What tab- and comma-separated files have in common: quoting and missing values."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A quote within a quoted field is doubled. Left at its default, the second option would make the
+# reader swallow NUL characters.
+DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 # What spreadsheets, databases and dataframe libraries write in place of a missing value.
 MISSING_MARKERS = (
     "",

@@ -36,6 +36,11 @@ class Release:
     intercept: float
     saved_at: datetime
 
+    @property
+    def saved_micros(self) -> int:
+        """``saved_at`` in microseconds since 1970."""
+        return (self.saved_at - _EPOCH) // timedelta(microseconds=1)
+
 
 @dataclass(frozen=True)
 class ModelRegistry:

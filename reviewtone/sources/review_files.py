@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewtone.sources import storage
-from reviewtone.sources.missing_values import null_if_missing
+from reviewtone.sources.delimited import DOUBLED_QUOTES, null_if_missing
 from reviewtone.sources.tables import DEFAULT_BYTES_PER_BATCH
 
 FIELDS = ("sentiment_field", "product_code", "reviewer_code", "headline", "review_text")
@@ -60,7 +60,7 @@ class ExportFormat:
     def options(self) -> dict[str, str | bool]:
         return {
             "sep": "\t",
-            "escape": '"',
+            **DOUBLED_QUOTES,
             # Left to guess, the reader assumes one line ending per file and rewrites quoted ones.
             "lineSep": "\n",
             "mode": "PERMISSIVE",

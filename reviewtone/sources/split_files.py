@@ -11,12 +11,12 @@ from reviewtone.operators.preparation import require_columns
 from reviewtone.operators.splitting import TEST, TRAIN, side
 from reviewtone.runtime import run_together
 from reviewtone.sources import storage
-from reviewtone.sources.missing_values import null_if_missing
+from reviewtone.sources.delimited import DOUBLED_QUOTES, null_if_missing
 
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
-    "escape": '"',
+    **DOUBLED_QUOTES,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -1,13 +1,16 @@
 """Scoring requests as they arrive."""
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reviewtone.functions.scores import predicted_label, score_columns
 from reviewtone.functions.text import has_words, strip_tags
+from reviewtone.functions.vectors import constant_array
 from reviewtone.models.sentiment import SentimentModel, p_positive_by_choice
 from reviewtone.runtime import cached
 from reviewtone.sources.registry import ModelRegistry, Release
@@ -78,9 +81,8 @@ class RolloverScoring:
 
     def _score_batch(self, batch: DataFrame, version: int) -> None:
         releases = self.registry.releases()
-        in_force = model_in_force(releases, F.col("received_at"))
-        with cached(batch.withColumn("model_name", in_force)) as requests:
-            names = requests.agg(F.collect_set("model_name")).first()[0]
+        with cached(with_model_in_force(batch, releases)) as requests:
+            names = set(requests.agg(F.collect_set("model_name")).first()[0])
             self._loaded = {
                 release: self._loaded.get(release) or self.registry.model_of(release)
                 for release in releases
@@ -108,9 +110,17 @@ def scored_once(
     return first_deliveries(scored, "request_id", time_column, options)
 
 
-def model_in_force(releases: Sequence[Release], instant: Column) -> Column:
-    """The name of the latest release not after ``instant``, the first name in a tie; or null."""
-    by_name = sorted(releases, key=lambda release: release.name)
-    newest_first = sorted(by_name, key=lambda release: release.saved_at, reverse=True)
-    choices = (F.when(instant >= release.saved_at, release.name) for release in newest_first)
-    return F.coalesce(*choices, F.lit(None).cast("string"))
+def with_model_in_force(requests: DataFrame, releases: Sequence[Release]) -> DataFrame:
+    """Add ``model_name``: the latest release not after ``received_at``, the first name in a tie.
+
+    Each row finds its release by binary search, so frequent releases cost next to nothing.
+    """
+    names = {}
+    for release in sorted(releases, key=lambda each: (each.saved_at, each.name)):
+        names.setdefault(release.saved_micros, release.name)
+    if not names:
+        return requests.withColumn("model_name", F.lit(None).cast("string"))
+    eras = Bucketizer(splits=[-math.inf, *names, math.inf], inputCol="micros", outputCol="era")
+    placed = eras.transform(requests.withColumn("micros", F.unix_micros("received_at")))
+    name = constant_array([None, *names.values()], "string")[F.col("era").cast("int")]
+    return placed.select(*requests.columns, name.alias("model_name"))

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from reviewtone.sources.missing_values import MISSING_MARKERS
+from reviewtone.sources.delimited import MISSING_MARKERS
 from tests.support.compare import stored_rows
 
 csv.field_size_limit(2**30)

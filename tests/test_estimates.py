@@ -14,6 +14,7 @@ from reviewtone.queries import estimates
 from reviewtone.runtime import small_table
 from tests.support import brute_force
 from tests.support.compare import stored_rows
+from tests.support.odd_tables import write_odd_tables
 
 
 def is_finite_list(values):
@@ -164,5 +165,20 @@ def test_frequent_pairs_among_far_more_pairs_than_the_sketch_holds(spark):
     assert found == pytest.approx({"hot x": 66_000, "warm x": 4000}, abs=1000)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        estimates.approx_auc,
+        estimates.approx_roc_grid,
+        estimates.approx_confidence_quantiles,
+        estimates.bootstrap_accuracy_interval,
+        estimates.approx_distinct_terms,
+    ],
+)
+def test_empty_tables_give_no_estimates(spark, tmp_path, query):
+    write_odd_tables(tmp_path, reviews=[], prediction_log=[])
+    assert query(spark, str(tmp_path)).collect() == []
+
+
 def test_no_frequent_pairs_without_any_pair(spark):
     assert frequent_pairs(spark.range(10), F.array(F.lit("alone"))).collect() == []

@@ -109,6 +109,15 @@ def test_a_sweep_fails_if_a_model_cannot_be_trained(spark, tmp_path, texts, labe
         experiments.regularization_sweep(spark, str(tmp_path))
 
 
+def test_experiments_that_may_skip_models_cope_with_having_none(spark, tmp_path):
+    write_odd_tables(tmp_path, reviews=[], processed_reviews=[])
+    data_dir = str(tmp_path)
+    assert experiments.quarterly_backtest(spark, data_dir).collect() == []
+    assert training.per_category_classifiers(spark, data_dir).collect() == []
+    curve = experiments.learning_curve(spark, data_dir).collect()
+    assert sorted(curve) == [(percent, 0, None, None, None) for percent in (10, 25, 50, 100)]
+
+
 def test_three_way_training_fails_without_neutral_reviews(spark, tmp_path):
     write_odd_tables(tmp_path, reviews=[row for row in odd_rows()["reviews"] if row[1] != 0])
     with pytest.raises(ValueError, match="class 0"):

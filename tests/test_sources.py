@@ -1,5 +1,7 @@
 """Raw exports, split files and the keyed table."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,9 +9,11 @@ from reviewtone.operators.preparation import complete_pairs
 from reviewtone.queries import loading
 from reviewtone.runtime import small_table
 from reviewtone.sources import storage
+from reviewtone.sources.delimited import MISSING_MARKERS
 from reviewtone.sources.keyed_table import KeyedTable
 from reviewtone.sources.review_files import ExportFormat, read_records
-from reviewtone.sources.split_files import read_split
+from reviewtone.sources.split_files import read_split, write_split
+from tests.support import brute_force
 from tests.support.compare import assert_same_rows
 
 # Made up for the test: one line for each kind of dirt, with a deliberately invalid byte.
@@ -44,6 +48,42 @@ def test_an_export_with_another_layout(spark, tmp_path):
     assert sentiments_and_texts(spark, tmp_path, content, layout) == [("1", "café\r\nau lait")]
 
 
+def awkward_strings(chance, count):
+    pieces = [*'""",\t\n #\\\'aé\x00\u2028\x85', "\r\n", "NA", "\ufeff"]
+    return ["".join(chance.choices(pieces, k=chance.randrange(6))) for _ in range(count)]
+
+
+def test_random_exports_read_as_in_pythons_csv_module(spark, tmp_path):
+    def field(value):
+        is_plain = not value.startswith('"') and not set(value) & set("\t\n")
+        return value if is_plain and chance.random() < 0.7 else '"' + value.replace('"', '""') + '"'
+
+    chance = random.Random(3)
+    lines = [
+        "\t".join(map(field, awkward_strings(chance, chance.randint(1, 5))))
+        + chance.choice(["\n", "\r\n"])
+        for _ in range(20_000)
+    ]
+    content = "".join(["first\n", *lines]).encode()
+    (tmp_path / "export.tsv").write_bytes(content)
+
+    records = read_records(spark, str(tmp_path)).drop("source_file").collect()
+
+    for record, expected in zip(records, brute_force.parse_export(content)[0], strict=True):
+        assert tuple(record) == expected
+
+
+def test_random_texts_survive_the_trip_through_split_files(spark, tmp_path):
+    texts = [*awkward_strings(random.Random(4), 20_000), "\r", "a\r", "\rb", "a\rb"]
+    rows = [(text, n, "train" if n % 2 else "test") for n, text in enumerate(texts)]
+    table = small_table(spark, rows, f"{SPLIT_SCHEMA}, split_name string")
+
+    loaded = read_split(spark, *write_split(table, str(tmp_path), ["text", "label"]), SPLIT_SCHEMA)
+
+    for row, (text, *rest) in zip(loaded.orderBy("label").collect(), rows, strict=True):
+        assert tuple(row) == (None if text in MISSING_MARKERS else text, *rest)
+
+
 def test_a_position_outside_the_fields_is_refused():
     with pytest.raises(ValueError, match="no field 5"):
         ExportFormat(text_position=5)
