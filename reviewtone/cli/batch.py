@@ -11,9 +11,12 @@ from reviewtone.operators.preparation import review_corpus
 from reviewtone.plans.evaluation import evaluate_on_split
 from reviewtone.plans.raw_corpus import export_split
 from reviewtone.plans.refit import refit_model
+from reviewtone.plans.scored_reviews import ScoredReviews
 from reviewtone.plans.scoring import score_table
+from reviewtone.plans.term_counts import TermCounts
 from reviewtone.plans.training import train_from_exports, train_on_split
 from reviewtone.runtime import small_table, spread
+from reviewtone.sources.model_files import save_vectorizer
 from reviewtone.sources.tables import read_parquet, write_table
 
 
@@ -93,6 +96,23 @@ def refit(spark: SparkSession, arguments: Namespace) -> None:
     refit_model(model, corpus, arguments.output, options.solver(arguments))
 
 
+def merge_changes(spark: SparkSession, arguments: Namespace) -> None:
+    """Merge review changes into a table of scored reviews, which the first run creates."""
+    table = ScoredReviews(spark, arguments.output, options.model(spark, arguments))
+    table.initialize(spread(read_parquet(spark, arguments.reviews)))
+    table.merge(read_parquet(spark, arguments.changes))
+    table.current().show()
+
+
+def refresh_vocabulary(spark: SparkSession, arguments: Namespace) -> None:
+    """Update stored term counts from review changes, and save the vectorizer that they give."""
+    counts = TermCounts(spark, arguments.output, options.vectorizer(spark, arguments))
+    reviews = read_parquet(spark, arguments.reviews)
+    counts.initialize(spread(reviews))
+    counts.refresh(reviews, read_parquet(spark, arguments.changes))
+    save_vectorizer(spark, counts.fit(), arguments.output)
+
+
 def query(spark: SparkSession, arguments: Namespace) -> None:
     """Run a ready-made query on a data folder, and show or write its result."""
     module, _, name = arguments.name.rpartition(".")
@@ -126,6 +146,13 @@ def add_commands(commands: Any) -> None:
     parser = add(commands, refit, model, output, options.add_solver)
     parser.add_argument("--input", required=True, help="a Parquet table of review_text, sentiment")
 
+    for parser in (
+        add(commands, merge_changes, model, output),
+        add(commands, refresh_vocabulary, output, options.add_stop_words, options.add_vocabulary),
+    ):
+        parser.add_argument("--reviews", required=True, help="the reviews before any change")
+        parser.add_argument("--changes", required=True, help="edits, additions and deletions")
+
     parser = add(commands, query)
     parser.add_argument("name", help="module and function, such as features.top_tfidf_terms")
     parser.add_argument("--data", required=True, help="a folder of Parquet tables")

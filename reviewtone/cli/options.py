@@ -135,8 +135,7 @@ def solver(arguments: Namespace) -> LogisticTrainer:
     return LogisticTrainer(arguments.c, arguments.max_iterations)
 
 
-def add_trainer(parser: ArgumentParser) -> None:
-    add_cleaning(parser)
+def add_vocabulary(parser: ArgumentParser) -> None:
     group = parser.add_argument_group("vocabulary")
     group.add_argument("--max-features", type=int, default=VocabularyRules.max_features)
     group.add_argument("--min-df", type=_count_or_share, default=VocabularyRules.min_df)
@@ -145,16 +144,26 @@ def add_trainer(parser: ArgumentParser) -> None:
         "--ngram-range", type=int, nargs=2, metavar=("FEWEST", "MOST"), default=Analyzer.ngram_range
     )
     group.add_argument("--learn-stop-words", action="store_true", help="let them be terms")
-    add_solver(parser)
 
 
-def trainer(spark: SparkSession, arguments: Namespace) -> SentimentTrainer:
+def vectorizer(spark: SparkSession, arguments: Namespace) -> TfidfVectorizer:
     dropped = () if arguments.learn_stop_words else stop_words(spark, arguments, "vectorizer")
-    vectorizer = TfidfVectorizer(
+    return TfidfVectorizer(
         Analyzer(dropped, tuple(arguments.ngram_range)),
         VocabularyRules(arguments.max_features, arguments.min_df, arguments.max_df),
     )
-    return SentimentTrainer(vectorizer, solver(arguments), cleaner(spark, arguments))
+
+
+def add_trainer(parser: ArgumentParser) -> None:
+    add_cleaning(parser)
+    add_vocabulary(parser)
+    add_solver(parser)
+
+
+def trainer(spark: SparkSession, arguments: Namespace) -> SentimentTrainer:
+    return SentimentTrainer(
+        vectorizer(spark, arguments), solver(arguments), cleaner(spark, arguments)
+    )
 
 
 def _count_or_share(text: str) -> int | float:

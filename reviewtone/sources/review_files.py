@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reviewtone.sources import storage
 from reviewtone.sources.delimited import DOUBLED_QUOTES, null_if_missing
-from reviewtone.sources.tables import DEFAULT_BYTES_PER_BATCH
+from reviewtone.sources.tables import DEFAULT_BYTES_PER_BATCH, file_stream_reader
 
 FIELDS = ("sentiment_field", "product_code", "reviewer_code", "headline", "review_text")
 
@@ -97,12 +97,7 @@ def stream_records(
 ) -> DataFrame:
     """The well-formed records of the files in the folder ``path``, as they land."""
     storage.require(spark, path, "review export")
-    reader = spark.readStream.schema(layout.schema).options(
-        **layout.options,
-        maxBytesPerTrigger=bytes_per_batch,
-        # By default a file is ignored if its time stamp is a week behind the newest one.
-        maxFileAge="36500d",
-    )
+    reader = file_stream_reader(spark, layout.schema, bytes_per_batch).options(**layout.options)
     return _well_formed(_records(reader.csv(path), layout))
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
 from reviewtone.operators.preparation import require_columns
@@ -57,15 +58,23 @@ def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(read_table(spark, data_dir, name))
 
 
+def file_stream_reader(spark: SparkSession, schema: str, bytes_per_batch: int) -> DataStreamReader:
+    """A reader that takes every file once, and a bounded amount of them in each batch."""
+    return spark.readStream.schema(schema).options(
+        maxBytesPerTrigger=bytes_per_batch,
+        # By default a file is ignored if its time stamp is a week behind the newest one.
+        maxFileAge="36500d",
+    )
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: str, bytes_per_batch: int = DEFAULT_BYTES_PER_BATCH
 ) -> DataFrame:
-    """The files of a Parquet table as a stream, a bounded amount of them in each batch."""
+    """The files of a Parquet table as a stream."""
     storage.require(spark, path, "table")
     # A file stream refuses the plain path of a single file but accepts a pattern matching it.
     source = path if storage.is_folder(spark, path) else f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
-    return reader.parquet(source)
+    return file_stream_reader(spark, schema, bytes_per_batch).parquet(source)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
