@@ -77,6 +77,6 @@ def entries(vector: Column) -> Column:
     return zipped.cast("array<struct<term_index: int, weight: double>>")
 
 
-def constant_array(values: Sequence[float | str | None], element_type: str) -> Column:
+def constant_array(values: Sequence, element_type: str) -> Column:
     """An array literal built from one string, where ``F.lit`` makes a JVM call per element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

@@ -6,7 +6,7 @@ each as a distributed job on its own rows, so no model's rows have to fit in one
 """
 
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewtone.functions.terms import Analyzer
-from reviewtone.functions.vectors import tfidf_vector
+from reviewtone.functions.vectors import constant_array, tfidf_vector
 from reviewtone.models.classifier import LogisticTrainer, SingleClassError
 from reviewtone.models.sentiment import SentimentModel
 from reviewtone.models.tfidf import EmptyVocabularyError, TfidfModel, TfidfVectorizer
@@ -86,11 +86,14 @@ def fit_candidates(corpus: DataFrame, candidates: Sequence[Candidate]) -> list[O
     return run_together(corpus.sparkSession, *(partial(fit, each) for each in candidates))
 
 
-def with_members(rows: DataFrame, parts_of_members: Iterable[Sequence[int]]) -> DataFrame:
-    """Repeat each row for every member that takes its ``part``, numbered in ``member``."""
-    pairs = [(part, member) for member, parts in enumerate(parts_of_members) for part in parts]
-    membership = small_table(rows.sparkSession, pairs, "part int, member int")
-    return rows.join(F.broadcast(membership), "part")
+def with_members(rows: DataFrame, parts_of_members: Sequence[Sequence[int]]) -> DataFrame:
+    """Repeat each row for every member that takes its ``part``. Both are numbered from 0."""
+    n_parts = 1 + max((part for parts in parts_of_members for part in parts), default=0)
+    takers = [
+        [member for member, parts in enumerate(parts_of_members) if part in parts]
+        for part in range(n_parts)
+    ]
+    return rows.withColumn("member", F.explode(F.get(constant_array(takers, "array<int>"), "part")))
 
 
 def _class_sizes(counts: DataFrame, candidates: Sequence[Candidate], n_parts: int) -> list[Counter]:
@@ -124,7 +127,7 @@ def _vocabularies(
         "member int, term string",
     )
     eligible = (
-        with_members(counts.where(is_term()), (candidate.parts for candidate in candidates))
+        with_members(counts.where(is_term()), [candidate.parts for candidate in candidates])
         .join(F.broadcast(stop_words), ["member", "term"], "left_anti")
         .groupBy("member", "term")
         .agg(F.sum("df").alias("df"), F.sum("cf").alias("cf"))
@@ -158,6 +161,6 @@ def _write_examples(
 ) -> DataFrame:
     """The features of every member, stored so that each member reads only its own files."""
     vector = tfidf_vector(Analyzer().lookup_input(F.col("text")), vocabularies, F.col("member"))
-    members = with_members(training, (candidate.parts for candidate in candidates))
+    members = with_members(training, [candidate.parts for candidate in candidates])
     examples = members.select(vector.alias("features"), "label", "member")
     return store(examples, "examples", partition_by=["member"])

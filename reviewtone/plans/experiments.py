@@ -1,7 +1,7 @@
 """Experiments that fit several models and compare them on text they have not seen.
 
 Each takes a corpus with ``text`` and a binary ``label``. It divides the rows into parts and says
-which parts each model learns from and is tested on; all the models are then fitted together.
+which parts each model learns from and is tested on, so that all models share the work on the text.
 """
 
 from collections.abc import Mapping, Sequence
@@ -31,8 +31,8 @@ from reviewtone.sources.tables import write_table
 
 QUALITY = ("accuracy", "roc_auc", "log_loss")
 
-_TRAIN_PART = 0
-_TEST_PART = -1
+# The parts of a side that is not divided.
+_WHOLE = (0,)
 _MAX_PERIODS = 400
 
 
@@ -77,13 +77,13 @@ def trace_learning_curve(
     train = tiers.withColumnRenamed("tier", "part")
     candidates = [replace(base, parts=tuple(range(last + 1))) for last in range(len(percents))]
 
-    members = with_members(train, (candidate.parts for candidate in candidates))
+    members = with_members(train, [candidate.parts for candidate in candidates])
     train_pct = F.lit(list(percents))[F.col("member")].alias("train_pct")
     write_table(members.select(train_pct, id_column), output_folder, "subsets")
 
     outcomes = fit_candidates(train, candidates)
-    test = side(corpus, TEST).withColumn("part", F.lit(_TEST_PART))
-    table = _report(test, outcomes, [[_TEST_PART]] * len(outcomes), percents, "train_pct int")
+    test = _whole_side(corpus, TEST)
+    table = _report(test, outcomes, [_WHOLE] * len(outcomes), percents, "train_pct int")
     return table.select("train_pct", "n_train", *QUALITY)
 
 
@@ -134,15 +134,19 @@ def backtest(corpus: DataFrame, base: Candidate, period: str) -> DataFrame:
     return table.where(F.col("n_terms").isNotNull()).select(period, "n_train", "n_test", *QUALITY)
 
 
+def _whole_side(corpus: DataFrame, name: str) -> DataFrame:
+    return side(corpus, name).withColumn("part", F.lit(_WHOLE[0]))
+
+
 def _compare_on_split(corpus: DataFrame, candidates: Mapping, key_field: str) -> DataFrame:
     """Fit each candidate on the train side and test it on the other. All must be trainable."""
-    train = side(corpus, TRAIN).withColumn("part", F.lit(_TRAIN_PART))
-    test = side(corpus, TEST).withColumn("part", F.lit(_TEST_PART))
-    on_train = [replace(candidate, parts=(_TRAIN_PART,)) for candidate in candidates.values()]
+    train = _whole_side(corpus, TRAIN)
+    test = _whole_side(corpus, TEST)
+    on_train = [replace(candidate, parts=_WHOLE) for candidate in candidates.values()]
     outcomes = fit_candidates(train, on_train)
     for outcome in outcomes:
         outcome.required()
-    return _report(test, outcomes, [[_TEST_PART]] * len(outcomes), list(candidates), key_field)
+    return _report(test, outcomes, [_WHOLE] * len(outcomes), list(candidates), key_field)
 
 
 def _report(

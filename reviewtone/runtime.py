@@ -91,7 +91,11 @@ def spread(scan: DataFrame) -> DataFrame:
     A large input already has more splits than there are cores and is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+    splits = scan.rdd.getNumPartitions()
+    if cores / 2 < splits <= 2 * cores:
+        # A Parquet row group cannot be divided, so most splits of a mid-sized file may be empty.
+        splits = scan.select(F.spark_partition_id()).distinct().count()
+    return scan.repartition(cores) if splits <= cores / 2 else scan
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:

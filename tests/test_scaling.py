@@ -117,6 +117,12 @@ def test_a_scan_with_enough_splits_is_not_shuffled(spark):
     assert runtime.spread(wide) is wide
 
 
+def test_a_scan_whose_rows_are_all_in_one_split_is_shared_out(spark):
+    cores = spark.sparkContext.defaultParallelism
+    lopsided = spark.range(1000 * cores, numPartitions=cores).where("id < 1000")
+    assert runtime.spread(lopsided).select(F.spark_partition_id()).distinct().count() == cores
+
+
 def test_collecting_more_than_the_bound_is_an_error(spark):
     assert len(runtime.collect_bounded(spark.range(5), 5, "things")) == 5
     with pytest.raises(ValueError, match="Too many things"):
