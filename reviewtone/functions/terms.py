@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType
 from reviewtone.functions import kernels
 from reviewtone.functions.text import letter_runs
 
-_UNICODE_WORD = r"[\p{L}\p{N}_]{2,}+"
+_UNICODE_WORD = r"[\p{L}\p{N}_]{2,}"
 
 
 def fold_accents(text: Column) -> Column:

@@ -16,6 +16,9 @@ _WHITE_SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
 # to be put back unchanged; without it, a text of many "<" would cost quadratic time.
 _TAG_OR_UNCLOSED_REST = r"<(?:[^>]++>|(?=[^>]*+\z)(?<=(<))([^>]*+))"
 
+# A run of non-letters, unless it is a single space already. Most are, and need no rewriting.
+_UNTIDY_GAP = rf"[^{_LETTERS}](?:[^{_LETTERS}]++|(?<! ))"
+
 _LETTER_BEFORE_ANY_TAG = rf"\A[^{_LETTERS}<]*+{_LETTERS}"
 
 
@@ -44,7 +47,7 @@ def drop_stop_words(text: Column, stop_words: Collection[str]) -> Column:
 
 def letter_runs(text: Column, min_length: int = 1) -> Column:
     """The runs of ASCII letters in a text, in order. A null text has none."""
-    pattern = f"{_LETTERS}{{{min_length},}}+"
+    pattern = f"{_LETTERS}{{{min_length},}}"
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), 0)
 
 
@@ -72,8 +75,10 @@ class Cleaner:
     def clean(self, text: Column) -> Column:
         """The cleaned text; ``""`` if the text is null or nothing is left of it."""
         visible = strip_tags(text)
-        words = letter_runs(F.lower(visible) if self.lowercase else visible)
-        return _join_without(words, self.stop_words)
+        cased = F.lower(visible) if self.lowercase else visible
+        if self.stop_words:
+            return _join_without(letter_runs(cased), self.stop_words)
+        return F.coalesce(F.trim(F.regexp_replace(cased, _UNTIDY_GAP, " ")), F.lit(""))
 
     def for_letter_runs(self, text: Column) -> Column:
         """The cheapest text that, once lowered, has the same runs of a-z as the cleaned text."""

@@ -67,9 +67,11 @@ def test_shuffles_and_trips_to_python(plan_of, query, shuffles, python_steps):
     assert nodes(plan, "BatchEvalPython") == 0
 
 
-@pytest.mark.parametrize(
-    "query", [cleaning.clean_reviews, features.ngram_counts, estimates.approx_distinct_terms]
-)
+def test_text_is_cleaned_once_although_empty_results_are_dropped(plan_of):
+    assert plan_of(cleaning.clean_reviews).count("trim(regexp_replace") == 1
+
+
+@pytest.mark.parametrize("query", [features.ngram_counts, estimates.approx_distinct_terms])
 def test_text_is_tokenized_once(plan_of, query):
     assert plan_of(query).count("regexp_extract_all") == 1
 

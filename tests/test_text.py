@@ -58,6 +58,15 @@ def test_unclosed_brackets_cost_linear_time(spark):
     assert apply(spark, lambda value: F.length(text.strip_tags(value)), [hostile]) == [2_000_000]
 
 
+def test_a_very_long_word_or_gap_does_not_overflow_the_stack(spark):
+    def lengths(value):
+        words = (Analyzer(multilingual=setting).words(value)[0] for setting in (False, True))
+        return F.array(*map(F.length, (Cleaner().clean(value), *words)))
+
+    hostile = "a" * 10**6 + "? " * 10**6 + "b"
+    assert apply(spark, lengths, [hostile]) == [[10**6 + 2, 10**6, 10**6]]
+
+
 @settings(max_examples=8, deadline=None, database=None)
 @given(TEXTS)
 def test_cleaning_agrees_with_python(spark, texts):
