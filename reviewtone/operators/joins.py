@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reviewtone.runtime import shuffle_width
 
 MAX_BROADCAST_BYTES = 256 * 1024**2
+MAX_BROADCAST_KEYS = 1_000_000
 
 _ROW_OVERHEAD_BYTES = 64
 _HOT_KEY_SHARE = 0.0005
@@ -35,6 +36,14 @@ def attach_lookup(
     return salted.join(copies, [key, "salt"], "left").drop("salt")
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Count a stored table of a few numeric columns, and mark it for broadcast if it is short.
+
+    A longer one is returned as it is, so that a join with it shuffles.
+    """
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+
+
 def side_by_side(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
     """The columns of two summaries that have at most one row per group, even with no ``by``."""
     both = left.unionByName(right, allowMissingColumns=True)

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import dataclass
 from typing import Any
 
 import pyarrow as pa
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from reviewtone.sources import storage
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _CONCURRENT_ACTIONS = 8
@@ -54,9 +57,27 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def store(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like ``checkpoint``, but as Parquet, so later scans can skip columns and partitions."""
-    path = new_folder(rows.sparkSession, purpose)
-    rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return WorkArea(shared_folder(rows.sparkSession)).store(rows, purpose, partition_by)
+
+
+@dataclass(frozen=True)
+class WorkArea:
+    """A place in the shared folder for the intermediate tables of one job."""
+
+    folder: str
+
+    def store(self, rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Write ``rows`` as a new Parquet table and return a scan of it."""
+        path = f"{self.folder}/{purpose}-{uuid.uuid4().hex}"
+        rows.write.partitionBy(*partition_by).parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def work_area(spark: SparkSession, purpose: str) -> Iterator[WorkArea]:
+    """A work area that is removed when the block ends. Results have to be stored outside it."""
+    with storage.temporary_folder(spark, shared_folder(spark), purpose) as folder:
+        yield WorkArea(folder)
 
 
 @contextmanager
