@@ -57,11 +57,14 @@ class PrefixScheme:
     ) -> list[tuple[int, int]]:
         """Each signature, with the tokens missed by a partner that shares no earlier signature."""
         overlap = self._least_overlap(2**scale)
+        plain_length = 2**scale - overlap + 1
         # So few classes that a similar set cannot stay below a combination in every one of them.
-        n_classes = min(2**scale - overlap + 1, (overlap - 1) // 3)
+        n_classes = min(plain_length, (overlap - 1) // 3)
+        # Below about 60% that leaves many tokens to a class, and far too many combinations.
+        combines = 2 * n_classes >= plain_length
         seen, found = defaultdict(list), []
         for token, arity in tokens:
-            if not n_classes:
+            if not combines:
                 arity = 1
             earlier = seen[arity, (token >> 32) % n_classes] if arity > 1 else []
             for others in combinations(earlier, arity - 1):
