@@ -49,9 +49,9 @@ _BYTE_OF = {chr(byte): byte for byte in _PRINTABLE} | {
 _SPECIAL_MARK = b"\xff"
 
 
-def tokenizer_path(name: str, folder: str | None = None) -> str:
-    """A vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+def load_tokenizer(name: str, folder: str | None = None) -> "BpeTokenizer":
+    """The tokenizer of a file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    return BpeTokenizer(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
 
 
 def encode(docs: DataFrame, tokenizer: "BpeTokenizer") -> DataFrame:

@@ -24,7 +24,7 @@ from reviewtone.llm.batches import Columns, arrow_schema, whole_text
 from reviewtone.llm.blocks import Block, BlockCorpus, Lookup, word_blocks
 from reviewtone.llm.components import smallest_reachable, with_roots
 from reviewtone.llm.prefixes import PrefixScheme
-from reviewtone.llm.tokens import ngram_hashes, offsets_of, spaced_words
+from reviewtone.llm.tokens import offsets_of, shingles, spaced_words
 from reviewtone.llm.verification import Tile
 from reviewtone.operators.joins import broadcast_if_few
 from reviewtone.runtime import WorkArea, store, work_area
@@ -248,15 +248,15 @@ def _part_among(n_parts: Column) -> Column:
 
 def _describe_sets(block: Block, totals_of: Lookup, words: int, scheme: PrefixScheme) -> Columns:
     """One row per document. Only a set that may have a partner is kept, with its signatures."""
-    offsets, shingles = _shingle_sets(block, words)
-    counts = totals_of(shingles)
+    offsets, hashes = _shingle_sets(block, words)
+    counts = totals_of(hashes)
     names = ("digest", "rarity", "signatures", "reaches", "shingles")
     columns = {name: [None] * len(block.doc_ids) for name in names}
     for index in range(len(block.doc_ids)):
         own = slice(offsets[index], offsets[index + 1])
-        signatures, reaches = scheme.signatures(shingles[own], counts[own])
+        signatures, reaches = scheme.signatures(hashes[own], counts[own])
         if len(signatures):
-            packed = shingles[own].astype("<u8").tobytes()
+            packed = hashes[own].astype("<u8").tobytes()
             rarity = np.mean(1 / counts[own])
             values = (xxhash.xxh3_128_digest(packed), rarity, signatures, reaches, packed)
             for name, value in zip(names, values, strict=True):
@@ -267,10 +267,6 @@ def _describe_sets(block: Block, totals_of: Lookup, words: int, scheme: PrefixSc
 
 def _shingle_sets(block: Block, words: int) -> tuple[np.ndarray, np.ndarray]:
     """The offsets and the sorted, distinct shingle hashes of a block's documents."""
-    by_size = list(ngram_hashes(block.words, words))
-    sets = []
-    for start, stop in zip(block.offsets[:-1].tolist(), block.offsets[1:].tolist(), strict=True):
-        skipped = max(min(stop - start, words) - 1, 0)
-        hashes = np.sort(by_size[skipped][start + skipped : stop])
-        sets.append(np.delete(hashes, np.flatnonzero(hashes[1:] == hashes[:-1])))
+    ordered = map(np.sort, shingles(block.words, block.offsets, words))
+    sets = [np.delete(hashes, np.flatnonzero(hashes[1:] == hashes[:-1])) for hashes in ordered]
     return offsets_of([len(hashes) for hashes in sets]), np.concatenate(sets)

@@ -8,6 +8,7 @@ from reviewtone.llm.backoff import StupidBackoff
 from reviewtone.llm.jaccard_join import JaccardJoin
 from reviewtone.llm.language import LanguageTrainer
 from reviewtone.llm.top_k import TopK, quantize
+from reviewtone.llm.toxicity import TOXIC_FROM, fit_toxicity
 from reviewtone.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -21,7 +22,7 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the text decoded from them."""
-    tokenizer = _tokenizer()
+    tokenizer = bpe.load_tokenizer(TOKENIZER_FILE)
     return bpe.decode(bpe.encode(_documents(spark, data_dir), tokenizer), tokenizer).select(
         "doc_id",
         "n_tokens",
@@ -43,7 +44,7 @@ def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens, with its checksum."""
     docs = _documents(spark, data_dir)
-    pieces = packing.cut_pieces(docs, _tokenizer(), END_OF_DOCUMENT_ID)
+    pieces = packing.cut_pieces(docs, bpe.load_tokenizer(TOKENIZER_FILE), END_OF_DOCUMENT_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
     summed = pieces.select("doc_id", "start", "length", checksum, "doc_tokens")
     return packing.place_pieces(summed, packing.shard_count(docs))
@@ -62,12 +63,21 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return TopK(k=5).search(vectors.where(F.col("vec_id") % 50 == 0), vectors)
 
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents")
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and toxic passages, learned without the labels of ``held_out`` ones."""
+    docs, held_out = _documents(spark, data_dir), _in_fold(0, of=5)
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return docs.select("doc_id", model.assess().alias("verdict")).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "verdict.score",
+        (F.col("verdict.score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        F.size("verdict.passages").alias("n_passages"),
+    )
 
 
-def _tokenizer() -> bpe.BpeTokenizer:
-    return bpe.BpeTokenizer(bpe.tokenizer_path(TOKENIZER_FILE))
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "documents")
 
 
 def _in_fold(fold: int, of: int) -> Column:

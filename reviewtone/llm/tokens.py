@@ -2,12 +2,15 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+WORD_CHARACTERS = r"\p{L}\p{M}\p{N}"
+
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -53,7 +56,7 @@ def spaced_words(texts: pa.Array) -> Tokens:
     return Tokens.of_lists(pc.ascii_split_whitespace(pc.ascii_lower(texts)))
 
 
-def plain_words(texts: pa.Array, characters: str = r"\p{L}\p{M}\p{N}") -> Tokens:
+def plain_words(texts: pa.Array, characters: str = WORD_CHARACTERS) -> Tokens:
     """The lower-cased runs of ``characters``: by default letters and digits of any script."""
     chunks = spaced_words(texts)
     return chunks.split(pc.split_pattern_regex(pc.utf8_lower(chunks.distinct), f"[^{characters}]+"))
@@ -70,6 +73,14 @@ def ngram_hashes(items: np.ndarray, longest: int) -> Iterator[np.ndarray]:
         yield hashes
 
 
+def shingles(words: np.ndarray, offsets: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """For each text, the hashes of its runs of ``size`` words, or of all its words if fewer."""
+    by_size = list(ngram_hashes(words, size))
+    for start, stop in pairwise(offsets.tolist()):
+        skipped = max(min(stop - start, size) - 1, 0)
+        yield by_size[skipped][start + skipped : stop]
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers, one to one."""
     values = values * _ODD_MULTIPLIER
