@@ -59,13 +59,16 @@ def map_slices(
     return rows.mapInArrow(apply, schema)
 
 
-def text_function(function: Callable[[pa.Array], Columns], schema: str, text: Column | str) -> Column:
+def text_function(
+    function: Callable[[pa.Array], Columns], schema: str, text: Column | str
+) -> Column:
     """A struct column with the fields that ``function`` computes from slices of ``text``."""
     layout = arrow_schema(schema)
 
     @F.arrow_udf(StructType.fromDDL(schema))
     def apply(texts: pa.Array) -> pa.Array:
-        parts = [pa.RecordBatch.from_pydict(function(texts[part]), layout) for part in slices(texts)]
+        results = (function(texts[part]) for part in slices(texts))
+        parts = [pa.RecordBatch.from_pydict(columns, layout) for columns in results]
         return pa.concat_batches(parts).to_struct_array()
 
     return apply(whole_text(text))

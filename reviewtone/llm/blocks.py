@@ -95,7 +95,8 @@ class BlockCorpus:
     """Stored blocks, which thus keep their numbers and their content if an executor is lost."""
 
     def __init__(self, blocks: DataFrame, work: WorkArea) -> None:
-        self._rows = work.store(blocks.withColumn("block", F.monotonically_increasing_id()), "words")
+        numbered = blocks.withColumn("block", F.monotonically_increasing_id())
+        self._rows = work.store(numbered, "words")
         counted_words = F.sum(F.when(F.col("counted"), F.col("n_words")))
         sizes = self._rows.agg(F.count("*"), F.sum("n_words"), counted_words).first()
         self.n_blocks, self.n_words, self.n_counted_words = (size or 0 for size in sizes)
@@ -137,7 +138,8 @@ class BlockCorpus:
                 return layout.empty_table()
             return pa.Table.from_pydict(finish(Block.from_row(row), totals_of), layout)
 
-        totals = _totals(self._rows.mapInArrow(count, _COUNTS), self.n_blocks, key_bits - step, step)
+        partial_counts = self._rows.mapInArrow(count, _COUNTS)
+        totals = _totals(partial_counts, self.n_blocks, key_bits - step, step)
         wanted = self._rows.where("wanted").groupBy("block")
         return wanted.cogroup(totals.groupBy("sender")).applyInArrow(receive, schema)
 

@@ -199,7 +199,8 @@ class BpeTokenizer:
             ranks = self._pairs.get_indexer(symbols << 32 | np.roll(symbols, -1))
             ranks[ranks < 0] = no_rank
             ranks[starts - 1] = no_rank
-            lowest = np.repeat(np.minimum.reduceat(ranks, starts), np.diff(starts, append=len(ranks)))
+            lengths = np.diff(starts, append=len(ranks))
+            lowest = np.repeat(np.minimum.reduceat(ranks, starts), lengths)
             going_on = lowest < no_rank
             final_symbols.append(symbols[~going_on])
             final_owners.append(owners[~going_on])

@@ -157,9 +157,9 @@ def read_turns(formatted: Column | str = "formatted") -> Column:
     )
 
 
-def trained_text(formatted: Column | str = "formatted", spans: Column | str = "loss_spans") -> Column:
+def trained_text(formatted: str = "formatted", spans: str = "loss_spans") -> Column:
     """All text under the loss mask, unescaped."""
-    texts = F.transform(spans, lambda span: F.substring(formatted, span["start"] + 1, span["length"]))
+    texts = F.transform(spans, lambda at: F.substring(formatted, at["start"] + 1, at["length"]))
     return unescape(F.array_join(texts, ""))
 
 

@@ -1,7 +1,7 @@
 """Document fingerprints by consistent weighted sampling (Ioffe, 2010), in built-in functions only.
 
 A text is a bag of words, each weighted by its count. Two texts agree in a sample with a probability
-equal to their generalised Jaccard similarity: the sum of the smaller counts over that of the larger.
+equal to their generalised Jaccard similarity: the summed smaller counts over the summed larger.
 """
 
 from collections.abc import Sequence
@@ -52,11 +52,12 @@ def fingerprints(
 
 
 def likeness(first: Column | str, second: Column | str) -> Column:
-    """The share of samples in which two fingerprints agree; 1 if both are empty, null if one is null."""
+    """The share of samples in which two fingerprints agree; 1 if both are empty."""
     one_sample = F.lit(f".{{{_DIGITS_PER_SAMPLE}}}")
     left, right = (F.regexp_extract_all(side, one_sample, 0) for side in (first, second))
     agree = F.zip_with(left, right, lambda one, other: one.eqNullSafe(other))
-    return F.when(F.size(agree) == 0, 1.0).otherwise(F.size(F.array_remove(agree, False)) / F.size(agree))
+    n_samples, n_equal = F.size(agree), F.size(F.array_remove(agree, False))
+    return F.when(n_samples == 0, 1.0).otherwise(n_equal / n_samples)
 
 
 def _run_starts(terms: Column) -> Column:
@@ -84,4 +85,5 @@ def _uniform(term: Column, draw: int) -> Column:
 
 
 def _digits(rank: Column) -> Column:
-    return F.lower(F.lpad(F.hex(F.shiftrightunsigned(F.xxhash64(rank), 32)), _DIGITS_PER_SAMPLE, "0"))
+    high_bits = F.shiftrightunsigned(F.xxhash64(rank), 64 - 4 * _DIGITS_PER_SAMPLE)
+    return F.lower(F.lpad(F.hex(high_bits), _DIGITS_PER_SAMPLE, "0"))

@@ -110,7 +110,8 @@ class JaccardJoin:
             firsts = work.store(rows.groupBy("root").agg(F.min("row").alias("first")), "firsts")
             fates = rows.join(firsts, "root").groupBy("row", "first").count()
             stays = F.col("row") == F.col("first")
-            affected = fates.where(~stays | (F.col("count") > 1)).select("row.*", stays.alias("stays"))
+            is_repeated = F.col("count") > 1
+            affected = fates.where(~stays | is_repeated).select("row.*", stays.alias("stays"))
             affected = store(affected, "duplicates")
 
         own_id, own_key = docs["doc_id"].cast("bigint"), F.xxhash64(whole_text(docs["text"]))
@@ -156,7 +157,7 @@ class _Search:
 
     def rooted_rows(self) -> DataFrame:
         """All other rows, each with the ``root`` of its component."""
-        members = self._members.join(self._neighbourhoods, "leader").withColumn("root", F.col("node"))
+        members = self._unconnected_members()
         n_parts = self._parts_for("total")
         parts = F.when(F.col("node") == F.col("leader"), F.sequence(F.lit(0), n_parts - 1))
         tiled = members.withColumn("tiles", parts.otherwise(F.array(_part_among(n_parts))))
@@ -175,12 +176,14 @@ class _Search:
 
     def links(self) -> DataFrame:
         """Every pair of similar nodes, once."""
-        members = self._members.join(self._neighbourhoods, "leader").withColumn("root", F.col("node"))
-        tiled = self._tiles_across_roots(members)
+        tiled = self._tiles_across_roots(self._unconnected_members())
         return self._verify(tiled, Tile.links, f"{_EDGES}, similarity double").distinct()
 
+    def _unconnected_members(self) -> DataFrame:
+        return self._members.join(self._neighbourhoods, "leader").withColumn("root", F.col("node"))
+
     def _gather_neighbourhoods(self) -> tuple[DataFrame, DataFrame]:
-        """Each leader's nodes with their signatures, and the total weight of each leader's nodes."""
+        """Each leader's nodes with their signatures, and each leader's total weight."""
         nodes = self.candidates.withColumnRenamed("row", "node")
         entries = F.inline(F.arrays_zip("signatures", "reaches")).alias("signature", "reach")
         postings = nodes.join(self.classes.select("node"), "node", "left_semi").select(
@@ -202,7 +205,9 @@ class _Search:
             .agg(F.collect_list("signature").alias("signatures"))
         )
         members = self._work.store(members, "members")
-        totals = members.groupBy("leader").agg(F.sum("weight").alias("total"), F.count("*").alias("n"))
+        totals = members.groupBy("leader").agg(
+            F.sum("weight").alias("total"), F.count("*").alias("n")
+        )
         return members, self._work.store(totals.where(F.col("n") > 1).drop("n"), "neighbourhoods")
 
     def _tiles_across_roots(self, members: DataFrame) -> DataFrame:
@@ -226,7 +231,9 @@ class _Search:
 
         return members.join(mains, "leader").withColumn("tiles", F.transform(partners, tile))
 
-    def _verify(self, members: DataFrame, find: Callable[[Tile], Columns], schema: str) -> DataFrame:
+    def _verify(
+        self, members: DataFrame, find: Callable[[Tile], Columns], schema: str
+    ) -> DataFrame:
         """Send each member's set to its ``tiles``, and return what ``find`` makes of each tile."""
         percent, layout = self._join.percent, arrow_schema(schema)
         sets = self.candidates.select(F.col("row").alias("node"), "shingles")

@@ -92,7 +92,7 @@ class LanguageModel:
 class LanguageTrainer:
     """Fits on at most ``max_texts`` distinct texts, shared evenly among the languages.
 
-    Each is represented by ``draws`` subwords from all over it, so no more than ``max_texts * draws``
+    Each is represented by ``draws`` subwords from all over it, so at most ``max_texts * draws``
     numbers are collected. Calibration covers all the texts that are set aside.
     """
 
@@ -108,7 +108,8 @@ class LanguageTrainer:
         rows = labelled.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna()
         sizes = dict(collect_bounded(rows.groupBy("lang").count(), MAX_LANGUAGES, "languages"))
         names = F.lit(list(sizes)).cast("array<string>")
-        size = F.map_from_arrays(names, F.lit(list(sizes.values())).cast("array<bigint>"))[rows.lang]
+        counts = F.lit(list(sizes.values())).cast("array<bigint>")
+        size = F.map_from_arrays(names, counts)[F.col("lang")]
 
         # Going by the hash of the text keeps its copies together, and out of the other fold.
         key = F.xxhash64("text", F.lit(self.seed))
@@ -138,7 +139,8 @@ class LanguageTrainer:
         embeddings = np.zeros((self.dimensions, 2**_BUCKET_BITS), np.float32)
         weights = random.normal(0, 1, (self.dimensions, n_languages))
         for rate in np.linspace(self.learning_rate, 0, self.steps, endpoint=False):
-            rows, length = random.integers(len(labels), size=_BATCH_SIZE), 2 ** random.integers(4, 8)
+            rows = random.integers(len(labels), size=_BATCH_SIZE)
+            length = 2 ** random.integers(4, 8)
             buckets = draws[rows[:, None], random.integers(self.draws, size=(_BATCH_SIZE, length))]
             hidden = embeddings[:, buckets].mean(axis=2)
             errors = _softmax(hidden.T @ weights)
@@ -200,7 +202,7 @@ def _subwords(texts: pa.Array) -> tuple[Tokens, np.ndarray, np.ndarray]:
     characters = np.frombuffer(runs_of(padded)[1].tobytes().decode().encode("utf-32-le"), "<u4")
 
     hashes = ngram_hashes(characters.astype(np.uint64), _LONGEST_SUBWORD)
-    buckets = np.column_stack([(h >> np.uint64(64 - _BUCKET_BITS)).astype(np.int32) for h in hashes])
+    buckets = np.column_stack([(each >> (64 - _BUCKET_BITS)).astype(np.int32) for each in hashes])
     within_word = positions_of(offsets)[:, None] >= np.arange(_LONGEST_SUBWORD)
     within_word[:, 0] = characters != ord(" ")
     return words, offsets_of(within_word.sum(axis=1))[offsets], buckets[within_word]

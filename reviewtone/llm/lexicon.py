@@ -96,8 +96,9 @@ class LexiconTrainer:
 
     def _test(self, folds: set[int], totals: Row) -> tuple[Column, Column]:
         """A term's log-odds within some folds, and their log likelihood ratio against chance."""
-        toxic, clean = (sum(F.col(f"{kind}_{f}") for f in folds) for kind in ("toxic", "clean"))
-        n_toxic, n_clean = (sum(totals[f"{kind}_{f}"] for f in folds) for kind in ("toxic", "clean"))
+        sides = [[f"{kind}_{fold}" for fold in folds] for kind in ("toxic", "clean")]
+        toxic, clean = (sum(map(F.col, names)) for names in sides)
+        n_toxic, n_clean = (sum(totals[name] for name in names) for names in sides)
         usual = (n_toxic + 1) / (n_toxic + n_clean + 2)
         share = (toxic + self.prior * usual) / (toxic + clean + self.prior)
         if_toxic, if_clean = F.log(share / usual), F.log((1 - share) / (1 - usual))

@@ -179,9 +179,9 @@ class NoticeFinder:
         matches = []
         for before in spaces_near(expected - 1):
             for end in spaces_near(expected + length):
-                words = padded[before + 1 : end]
-                if patterns[slack].fullmatch(words):
-                    edits = next(k for k, pattern in enumerate(patterns) if pattern.fullmatch(words))
+                run = padded[before + 1 : end]
+                if patterns[slack].fullmatch(run):
+                    edits = next(k for k, bounded in enumerate(patterns) if bounded.fullmatch(run))
                     matches.append((edits, before + 1, end, number))
         return matches
 

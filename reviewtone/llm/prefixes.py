@@ -21,7 +21,7 @@ from reviewtone.llm.tokens import mix
 
 @dataclass(frozen=True)
 class PrefixScheme:
-    """Tokens of up to ``rare`` sets stand alone, those of up to ``common`` in pairs, else in threes.
+    """Tokens of up to ``rare`` sets stand alone, of up to ``common`` in pairs, of more in threes.
 
     Any choice finds all pairs whose Jaccard similarity is at least ``percent``.
     """

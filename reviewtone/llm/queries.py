@@ -9,7 +9,7 @@ from reviewtone.llm.jaccard_join import JaccardJoin
 from reviewtone.llm.language import LanguageTrainer
 from reviewtone.llm.top_k import TopK, quantize
 from reviewtone.llm.toxicity import TOXIC_FROM, fit_toxicity
-from reviewtone.sources.tables import read_table
+from reviewtone.sources.tables import read_table, read_text_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
@@ -64,7 +64,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity and toxic passages, learned without the labels of ``held_out`` ones."""
+    """Each document's toxicity, by a model that has not seen the labels of ``held_out`` ones."""
     docs, held_out = _documents(spark, data_dir), _in_fold(0, of=5)
     model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
     return docs.select("doc_id", model.assess().alias("verdict")).select(
@@ -77,7 +77,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents")
+    return read_text_table(spark, data_dir, "documents")
 
 
 def _in_fold(fold: int, of: int) -> Column:

@@ -49,14 +49,14 @@ def maximal_segments(rises: Iterable[Segment]) -> list[Segment]:
 
 @dataclass(frozen=True)
 class ExtremeValues:
-    """Karlin and Altschul's law: ``scale * n * exp(-decay * s)`` chance segments reach a score s."""
+    """Karlin and Altschul: of n items, ``scale * n * exp(-decay * s)`` segments reach a score s."""
 
     decay: float = 1.0
     scale: float = 1.0
 
     @classmethod
     def fit(cls, scores: np.ndarray, counts: np.ndarray, n_items: float) -> "ExtremeValues":
-        """From the ascending histogram of the segments among ``n_items`` items, by its upper half."""
+        """From the upper half of an ascending histogram of the segments among ``n_items`` items."""
         if not len(scores):
             return cls(scale=1 / math.sqrt(n_items + 1))
         median = np.searchsorted(np.cumsum(counts), counts.sum() / 2)

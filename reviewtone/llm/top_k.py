@@ -61,7 +61,8 @@ class TopK:
         each time. Vectors so long that a score could overflow are refused.
         """
         with work_area(queries.sparkSession, "top-k") as work:
-            asking, offered = (_Side.of(rows, self.block_rows, work) for rows in (queries, candidates))
+            asking = _Side.of(queries, self.block_rows, work)
+            offered = _Side.of(candidates, self.block_rows, work)
             bound = math.ceil(asking.max_norm * offered.max_norm * (1 + 1e-9))
             if bound >= _MAX_SCORE:
                 raise OverflowError("Inner products of these vectors may not fit 64 bits")
@@ -182,12 +183,15 @@ def _narrow(state: DataFrame, histograms: DataFrame, width: int) -> DataFrame:
         .groupBy("row")
         .agg(F.min("bin").alias("bin"), F.max("higher").alias("higher"))
     )
-    moved = {"low": F.col("low") + F.col("bin") * width, "wanted": F.col("wanted") - F.col("higher")}
+    moved = {
+        "low": F.col("low") + F.col("bin") * width,
+        "wanted": F.col("wanted") - F.col("higher"),
+    }
     return state.join(needed, "row").withColumns(moved).select(*state.columns)
 
 
 def _hits(queries: pa.Table, ids: np.ndarray, scores: np.ndarray) -> Columns:
-    """The scores above each query's k-th, and of those equal to it the few with the smallest ids."""
+    """The scores above each query's k-th, and of those equal to it the few with smallest ids."""
     low, wanted = (queries[name].to_numpy()[:, None] for name in ("low", "wanted"))
     tied = scores == low
     rows, columns = np.nonzero((scores > low) | (tied & (tied.cumsum(axis=1) <= wanted)))

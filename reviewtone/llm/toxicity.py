@@ -53,7 +53,7 @@ class ToxicityModel:
     def assess(self, text: Column | str = "text") -> Column:
         """A struct of the ``score`` that a text is toxic, from 0 to 1, and its ``passages``.
 
-        A passage has its ``start`` and ``end`` in code points, its ``log_odds`` and its ``e_value``.
+        A passage has ``start`` and ``end`` in code points, its ``log_odds`` and its ``e_value``.
         A null or empty text has none, and gets the lowest score, like any without a telling word.
         """
         return text_function(self.verdicts, _VERDICT, text)
@@ -130,7 +130,7 @@ def _score_unseen(without_fold: Sequence[Lexicon], batch: pa.RecordBatch) -> Col
         lengths, found = _segments(lexicon, batch["text"].filter(pc.equal(batch["fold"], fold)))
         n_words += lengths.tolist()
         scores += [[segment.score for segment in segments] for segments in found]
-    return {"toxic": batch["toxic"], "weight": batch["weight"], "n_words": n_words, "scores": scores}
+    return dict(toxic=batch["toxic"], weight=batch["weight"], n_words=n_words, scores=scores)
 
 
 def _fit_chance(clean: DataFrame) -> ExtremeValues:

@@ -20,21 +20,21 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for their results and their working columns.
-CLASHING_NAMES = (
-    "score", "verdict", "ids", "row", "key", "node", "root", "text_key", "stays", "toxic", "weight",
-    "length", "start", "block", "terms", "term", "key_0", "fingerprint", "findings", "segment",
-    "message", "part", "count",
-)
+CLASHING_NAMES = """
+    score verdict ids row key node root text_key stays toxic weight length start block terms term
+    key_0 fingerprint findings segment message part count
+""".split()
 
 
 def documents(spark, texts, ids=None):
     """A table of ``doc_id`` and ``text``, in several partitions and with clashing extra columns."""
     rows = zip(range(len(texts)) if ids is None else ids, texts, strict=True)
-    return with_clashing_columns(small_table(spark, rows, "doc_id bigint, text string")).repartition(3)
+    table = small_table(spark, rows, "doc_id bigint, text string")
+    return with_clashing_columns(table).repartition(3)
 
 
 def odd_documents(spark):
-    """The odd texts, then a repeated row and one without an id; the table, its ids and its texts."""
+    """The odd texts, a repeated row and one without an id: the table, its ids and its texts."""
     ids, texts = [*range(len(ODD_TEXTS)), 4, None], [*ODD_TEXTS, ODD_TEXTS[4], "no id here"]
     return documents(spark, texts, ids), ids, texts
 

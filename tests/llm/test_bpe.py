@@ -94,6 +94,7 @@ def test_the_query(spark, sample_dir):
     expected = []
     for row in stored_rows(sample_dir, "documents"):
         ids, decoded = round_trip(both(FILES[0])[1], row["text"])
-        digests = (hashlib.sha256(data).hexdigest() for data in (np.array(ids, "<u4"), decoded.encode()))
+        outputs = (np.array(ids, "<u4"), decoded.encode())
+        digests = (hashlib.sha256(data).hexdigest() for data in outputs)
         expected.append((row["doc_id"], len(ids), *digests))
     assert_same_rows(queries.token_round_trip(spark, sample_dir).collect(), expected)

@@ -13,9 +13,11 @@ from tests.llm.corpora import documents, odd_documents
 
 
 def likenesses(spark, pairs):
-    prints = dict(fingerprints(documents(spark, [text for pair in pairs for text in pair])).collect())
+    texts = [text for pair in pairs for text in pair]
+    prints = dict(fingerprints(documents(spark, texts)).collect())
     rows = [(prints[at], prints[at + 1]) for at in range(0, len(prints), 2)]
-    return [row[0] for row in small_table(spark, rows, "a string, b string").select(likeness("a", "b")).collect()]
+    compared = small_table(spark, rows, "a string, b string").select(likeness("a", "b"))
+    return [row[0] for row in compared.collect()]
 
 
 @pytest.mark.parametrize(
@@ -26,7 +28,8 @@ def test_the_collision_rate(spark, first, second):
     def text(trial, counts):
         return " ".join(Counter({f"t{trial}w{i}": n for i, n in enumerate(counts)}).elements())
 
-    estimates = likenesses(spark, [(text(trial, first), text(trial, second)) for trial in range(500)])
+    pairs = [(text(trial, first), text(trial, second)) for trial in range(500)]
+    estimates = likenesses(spark, pairs)
     exact = np.minimum(first, second).sum() / np.maximum(first, second).sum()
     deviation = np.sqrt(exact * (1 - exact) / N_SAMPLES)
     assert np.mean(estimates) == pytest.approx(exact, abs=4 * deviation / np.sqrt(500))

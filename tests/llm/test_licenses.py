@@ -37,7 +37,10 @@ def edit_distance(a, b):
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.integers(0, 3), st.lists(st.tuples(st.integers(0, 26), st.integers(0, 1), st.text("ab ", max_size=1))))
+@given(
+    st.integers(0, 3),
+    st.lists(st.tuples(st.integers(0, 26), st.integers(0, 1), st.text("ab ", max_size=1))),
+)
 def test_the_best_match_of_any_run_of_words_is_found(max_edits, edits):
     phrase, text = "abba bab aab", "bb a abba bab aab aaa bbbb"
     for at, removed, added in edits:
@@ -47,7 +50,8 @@ def test_the_best_match_of_any_run_of_words_is_found(max_edits, edits):
     best = min((edit_distance(run, phrase) for run in runs), default=99)
 
     (spans,) = NoticeFinder([Notice(phrase, "x", max_edits)]).scan(pa.array([text]))["spans"]
-    assert min((span["edits"] for span in spans), default=None) == (best if best <= max_edits else None)
+    fewest = min((span["edits"] for span in spans), default=None)
+    assert fewest == (best if best <= max_edits else None)
     for span in spans:
         found = " ".join(text[span["start"] : span["end"]].split())
         assert edit_distance(found, phrase) == span["edits"]
@@ -82,6 +86,7 @@ def test_a_notice_cannot_be_mostly_edits():
 def test_the_query(spark, sample_dir):
     rows = queries.license_notices(spark, sample_dir).collect()
     stored = stored_rows(sample_dir, "documents")
-    assert_same_rows([row[:6] for row in rows], [(d["doc_id"], *base_columns(d["text"])) for d in stored])
+    expected = [(row["doc_id"], *base_columns(row["text"])) for row in stored]
+    assert_same_rows([row[:6] for row in rows], expected)
     assert all({*row.base_labels.split(",")} <= {"", *row.labels.split(",")} for row in rows)
     assert {"mit", "apache"} <= {row.labels for row in rows}

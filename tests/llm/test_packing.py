@@ -68,10 +68,11 @@ def test_an_empty_table(spark):
 
 def test_the_query(spark, sample_dir):
     rows = queries.packed_pieces(spark, sample_dir).collect()
+    stored = [(row["doc_id"], row["text"]) for row in stored_rows(sample_dir, "documents")]
     expected = [
         (doc_id, start, length, zlib.crc32(ids), doc_tokens)
-        for row in stored_rows(sample_dir, "documents")
-        for doc_id, start, length, doc_tokens, ids in expected_pieces(row["doc_id"], row["text"], 2048)
+        for row in stored
+        for doc_id, start, length, doc_tokens, ids in expected_pieces(*row, 2048)
     ]
     assert_same_rows([row[:5] for row in rows], expected)
     filled = sequence_lengths(rows, 2048)

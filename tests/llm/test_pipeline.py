@@ -30,7 +30,8 @@ def planted(spark, tmp_path):
     rows += [(403, *rows[1][1:]), (404, near_copy, *rows[2][2:]), rows[3]]
 
     folder = str(tmp_path)
-    docs = write_table(with_clashing_columns(small_table(spark, rows, DOCUMENTS)), folder, "documents")
+    table = with_clashing_columns(small_table(spark, rows, DOCUMENTS))
+    docs = write_table(table, folder, "documents")
     write_table(label_table(spark, [(i, int(i % 8 == 0)) for i in range(300)]), folder, "labels")
     return folder, docs, [set(range(0, 400, 8)), {400, 401, 402}, {403, 404}]
 

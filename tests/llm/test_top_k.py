@@ -27,7 +27,8 @@ def assert_like_sorting(spark, search, asking, offered):
 def test_ties_repeats_and_odd_vectors_over_many_blocks(spark):
     rng = random.Random(4)
     rows = [(i, [rng.randint(-2, 2) for _ in range(3)] if i % 3 else [2, 2, 1]) for i in range(150)]
-    rows += [rows[0], rows[7], (200, []), (201, [0, 0, 0]), (202, [3]), (203, None), (None, [1, 1, 1])]
+    rows += [rows[0], rows[7], (200, []), (201, [0, 0, 0]), (202, [3])]
+    rows += [(203, None), (None, [1, 1, 1])]
     assert_like_sorting(spark, TopK(k=4, bins=3, block_rows=25), rows[::7] + rows[-7:], rows)
 
 

@@ -2,7 +2,7 @@
 
 import random
 import zlib
-from itertools import accumulate
+from itertools import accumulate, combinations
 
 import numpy as np
 import pytest
@@ -23,7 +23,7 @@ BYSTANDERS = "quince marmalade recipe from the orchard"
 
 def best_segments(scores, start, stop):
     """By definition: the shortest best segment, and then the same to its left and its right."""
-    spans = [(i, j) for j in range(start, stop + 1) for i in range(start, j) if sum(scores[i:j]) > 0]
+    spans = [(i, j) for i, j in combinations(range(start, stop + 1), 2) if sum(scores[i:j]) > 0]
     if not spans:
         return []
     i, j = max(spans, key=lambda span: (sum(scores[slice(*span)]), span[0] - span[1]))
@@ -49,7 +49,8 @@ def model(spark):
     rows += [(f"{BYSTANDERS} zlug vexpot", 1)] * 200 + [(text, 0) for text in ODD_TEXTS]
     texts, labels = zip(*rows)
     odd_labels = [(0, 1), (0, 0), (1, None), (2, 7), (None, 1), (10**6, 1)]
-    return fit_toxicity(documents(spark, texts), label_table(spark, [*enumerate(labels), *odd_labels]))
+    known = label_table(spark, [*enumerate(labels), *odd_labels])
+    return fit_toxicity(documents(spark, texts), known)
 
 
 @settings(max_examples=500, deadline=None)
