@@ -13,7 +13,7 @@ from reviewtone.llm.language import LanguageTrainer
 from reviewtone.llm.queries import END_OF_DOCUMENT_ID, TOKENIZER_FILE
 from reviewtone.llm.toxicity import TOXIC_FROM, fit_toxicity
 from reviewtone.runtime import store, work_area
-from reviewtone.sources.tables import read_table
+from reviewtone.sources.tables import read_table, read_text_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, each to the Parquet output of the last."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_text_table(spark, sf_dir, "documents")
     *filters, (last_name, last_stage) = STAGES
     with work_area(spark, "corpus") as work:
         for name, stage in filters:
