@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from reviewtone.functions.vectors import constant_array
 from reviewtone.runtime import merge_lane
 
-# The scores of one label are summarized by this many evenly spaced quantiles, each accurate to a
-# rank of two in _SKETCH_ACCURACY. The share of rows beyond any score is then off by under 0.001.
+# The scores of one label are summarized by this many evenly spaced quantiles of a KLL sketch whose
+# ranks are accurate to 0.0002. The share of rows beyond any score is then off by under 0.001.
 _STAND_INS = 1000
-_SKETCH_ACCURACY = 5000
+_SKETCH_SIZE = 16_000
 
 # 2^14 registers give a distinct count a standard error of 0.8%.
 _LOG2_REGISTERS = 14
@@ -65,12 +65,8 @@ def estimate_quantiles(
     rows: DataFrame, column: str, percents: Sequence[int], by: Sequence[str] = ()
 ) -> DataFrame:
     """One row per group and ``quantile_pct``, with the exact row count and an ``estimate``."""
-    shares = [percent / 100 for percent in percents]
-    sketched = rows.groupBy(*by).agg(
-        F.count("*").alias("n"),
-        F.percentile_approx(column, shares, _SKETCH_ACCURACY).alias("estimates"),
-    )
-    by_percent = F.map_from_arrays(F.lit(list(percents)), "estimates")
+    sketched = _quantiles(rows, column, [percent / 100 for percent in percents], by)
+    by_percent = F.map_from_arrays(F.lit(list(percents)), "quantiles")
     exploded = sketched.select(*by, "n", F.explode(by_percent).alias("quantile_pct", "estimate"))
     return exploded.select(*by, "quantile_pct", "n", "estimate")
 
@@ -171,16 +167,27 @@ def _word_positions(rows: DataFrame, words: Column, *keep: str) -> DataFrame:
     return listed.select("*", F.posexplode_outer("words").alias("position", "word"))
 
 
+def _quantiles(rows: DataFrame, column: str, shares: list[float], by: Sequence[str]) -> DataFrame:
+    """The size ``n`` and the ``quantiles`` of each group, from sketches merged in two levels."""
+    lanes = (
+        rows.dropna(subset=[column])
+        .groupBy(*by, merge_lane(rows.sparkSession))
+        .agg(F.count("*").alias("n"), F.kll_sketch_agg_double(column, _SKETCH_SIZE).alias("sketch"))
+    )
+    merged = lanes.groupBy(*by).agg(
+        F.sum("n").alias("n"), F.kll_merge_agg_double("sketch", _SKETCH_SIZE).alias("sketch")
+    )
+    quantiles = F.kll_sketch_get_quantile_double("sketch", constant_array(shares, "double"))
+    return merged.where(F.col("n") > 0).select(*by, "n", quantiles.alias("quantiles"))
+
+
 def _stand_in_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """How many stand-ins of each label have each score: at most 2,000 rows per group."""
-    shares = constant_array([(index + 0.5) / _STAND_INS for index in range(_STAND_INS)], "double")
-    sketched = scored.groupBy(*by, "label").agg(
-        F.count("*").alias("n"),
-        F.percentile_approx("score", shares, _SKETCH_ACCURACY).alias("scores"),
-    )
+    shares = [(index + 0.5) / _STAND_INS for index in range(_STAND_INS)]
+    sketched = _quantiles(scored, "score", shares, [*by, "label"])
     is_positive = F.col("label") == 1
     return (
-        sketched.withColumn("score", F.explode("scores"))
+        sketched.withColumn("score", F.explode("quantiles"))
         .groupBy(*by, "score")
         .agg(
             F.count_if(is_positive).alias("positives"),

@@ -68,6 +68,14 @@ def test_auc_estimate_when_the_sketches_have_to_compress(spark):
     assert estimate_auc(scored).first().auc_estimate == pytest.approx(exact, abs=0.002)
 
 
+def test_auc_estimate_of_tied_scores_in_many_partitions(spark):
+    label = (F.col("id") % 3 == 0).cast("int")
+    tied = F.when(F.col("id") % 2 == 0, 0.5).otherwise(F.round(F.randn(seed=2) + label, 1))
+    scored = spark.range(300_000, numPartitions=60).withColumns({"label": label, "score": tied})
+    exact = binary_auc(scored).first().roc_auc
+    assert estimate_auc(scored).first().auc_estimate == pytest.approx(exact, abs=0.002)
+
+
 @pytest.mark.parametrize("data_dir", ["sample", "odd", "large"], indirect=True)
 def test_roc_grid(spark, data_dir):
     runs = {name: run for name, run in binary_runs(data_dir).items() if len(set(run[0])) == 2}
