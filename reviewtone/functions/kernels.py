@@ -6,7 +6,6 @@ package and is pickled by value, so executors need only NumPy and PyArrow.
 """
 
 import sys
-import unicodedata
 from collections.abc import Sequence
 
 import numpy as np
@@ -19,18 +18,19 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _KEEP_A_TO_Z = bytes(byte if ord("a") <= byte <= ord("z") else ord(" ") for byte in range(256))
 
 
-def fold_accents(texts: pa.Array) -> pa.Array:
-    """Decompose to NFKD and delete the combining marks."""
+def fold_accents(texts: pa.Array, marks: str) -> pa.Array:
+    """Decompose to NFKD and delete the characters ``marks``."""
+    return pc.replace_substring_regex(pc.utf8_normalize(texts, form="NFKD"), f"[{marks}]", "")
 
-    def fold(text: str | None) -> str | None:
-        if text is None or text.isascii():
-            return text
-        text = unicodedata.normalize("NFKD", text)
-        for mark in filter(unicodedata.combining, set(text)):
-            text = text.replace(mark, "")
-        return text
 
-    return pa.array([fold(text) for text in texts.to_pylist()], texts.type)
+def words_outside(texts: pa.Array, known: pa.Array) -> pa.Array:
+    """For each lower-case text, its runs of two or more a-z that are not ``known``."""
+    runs = _split_into_letter_runs(texts)
+    words = runs.flatten()
+    kept = pc.and_not(pc.greater(pc.binary_length(words), 1), pc.is_in(words, value_set=known))
+    rows = pc.list_parent_indices(runs).filter(kept).to_numpy()
+    offsets = np.searchsorted(rows, range(len(texts) + 1))
+    return pa.ListArray.from_arrays(offsets, words.filter(kept))
 
 
 class Vocabularies:
@@ -49,12 +49,13 @@ class Vocabularies:
         self.slot_keys = self._key(owners, pc.index_in(listed, value_set=self.terms).to_numpy())
 
     def weigh(
-        self, documents: pa.Array, chosen: np.ndarray
+        self, documents: pa.Array, chosen: np.ndarray, sources: np.ndarray | None = None
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Row, slot and TF-IDF weight of every term that a row's chosen vocabulary knows.
 
         A document is a list of terms, or a lower-case text whose runs of a-z are its terms. The
         result is sorted by row and slot, so the order of the words cannot affect a later sum.
+        With ``sources``, row ``i`` is document ``sources[i]``, which is still counted only once.
         """
         if not pa.types.is_list(documents.type):
             documents = _split_into_letter_runs(documents)
@@ -63,6 +64,11 @@ class Vocabularies:
         rows = pc.list_parent_indices(documents).to_numpy()[listed]
         pairs, counts = np.unique(self._key(rows, positions[listed]), return_counts=True)
         rows, positions = np.divmod(pairs, len(self.terms))
+        if sources is not None:
+            bounds = np.searchsorted(rows, np.arange(len(documents) + 1))
+            entries = pa.LargeListArray.from_arrays(bounds, np.arange(len(rows))).take(sources)
+            rows, taken = pc.list_parent_indices(entries).to_numpy(), entries.flatten().to_numpy()
+            positions, counts = positions[taken], counts[taken]
 
         wanted = self._key(chosen[rows], positions)
         slots = np.minimum(np.searchsorted(self.slot_keys, wanted), len(self.slot_keys) - 1)
@@ -73,6 +79,15 @@ class Vocabularies:
         lengths = np.sqrt(np.bincount(rows, weights * weights))
         return rows, slots, weights / np.where(lengths > 0, lengths, 1.0)[rows]
 
+    def vectors(
+        self, documents: pa.Array, chosen: np.ndarray, sources: np.ndarray | None = None
+    ) -> pa.Array:
+        """The result of ``weigh`` as one sparse vector per row."""
+        rows, slots, weights = self.weigh(documents, chosen, sources)
+        offsets = np.searchsorted(rows, np.arange(len(chosen) + 1))
+        indices = slots - self.starts[chosen[rows]]
+        return sparse_vectors(offsets, indices, weights, self.sizes[chosen])
+
     def _key(self, owners: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """One number per pair, which sorts by owner and then by the term's position."""
         return owners.astype(np.int64) * len(self.terms) + positions
@@ -112,6 +127,27 @@ def class_probabilities(scores: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=1, keepdims=True)
 
 
+def loss_derivatives(
+    vectors: pa.Array, labels: np.ndarray, coefficients: np.ndarray, intercepts: np.ndarray
+) -> np.ndarray:
+    """The first and second derivative of the summed log loss by each weight, intercepts last.
+
+    ``labels`` count the classes from 0.
+    """
+    chances = class_probabilities(margins(vectors, coefficients, intercepts))
+    rows = pc.list_parent_indices(vectors.field("indices")).to_numpy()
+    indices = vectors.field("indices").flatten().to_numpy()
+    values = vectors.field("values").flatten().to_numpy()
+
+    def summed(per_row: np.ndarray, factors: np.ndarray) -> np.ndarray:
+        by_term = np.bincount(indices, per_row[rows] * factors, coefficients.shape[1])
+        return np.append(by_term, per_row.sum())
+
+    modelled = list(enumerate(chances.T))[-len(coefficients) :]
+    slopes = [summed(p - (labels == number), values) for number, p in modelled]
+    return np.array([slopes, [summed(p * (1 - p), values**2) for _, p in modelled]])
+
+
 def as_lists(matrix: np.ndarray) -> pa.Array:
     """One list per row of a matrix."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]

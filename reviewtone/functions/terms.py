@@ -1,20 +1,54 @@
 """From text to the words and phrases that a vectorizer counts."""
 
+import sys
+import unicodedata
+from collections.abc import Collection
 from dataclasses import dataclass
+from functools import cache
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
 from reviewtone.functions import kernels
 from reviewtone.functions.text import letter_runs
 
+# The English stop words of Spark MLlib, except those with an apostrophe, which no word has.
+ENGLISH_STOP_WORDS = tuple(
+    """
+    i me my myself we our ours ourselves you your yours yourself yourselves he him his himself she
+    her hers herself it its itself they them their theirs themselves what which who whom this that
+    these those am is are was were be been being have has had having do does did doing a an the and
+    but if or because as until while of at by for with about against between into through during
+    before after above below to from up down in out on off over under again further then once here
+    there when where why how all any both each few more most other some such no nor not only own
+    same so than too very s t can will just don should now cannot could ought would
+    """.split()
+)
+
 _UNICODE_WORD = r"[\p{L}\p{N}_]{2,}"
 
 
 def fold_accents(text: Column) -> Column:
     """Decompose to NFKD and delete the combining marks, so that ``café`` becomes ``cafe``."""
-    return F.arrow_udf(kernels.fold_accents, StringType())(text)
+    marks = _combining_marks()
+
+    def fold(texts: pa.Array) -> pa.Array:
+        return kernels.fold_accents(texts, marks)
+
+    return F.arrow_udf(fold, StringType())(text)
+
+
+def unknown_words(text: Column, known_words: Collection[str]) -> Column:
+    """The distinct words of a text, as ``Analyzer()`` finds them, that are not ``known_words``."""
+    known = pa.array(list(known_words), pa.string())
+
+    def unknown(texts: pa.Array) -> pa.Array:
+        return kernels.words_outside(texts, known)
+
+    lowered = F.lower(F.coalesce(text, F.lit("")))
+    return F.array_distinct(F.arrow_udf(unknown, ArrayType(StringType()))(lowered))
 
 
 def phrases(words: Column, shortest: int, longest: int) -> Column:
@@ -79,3 +113,9 @@ class Analyzer:
         if self.ngram_range[1] == 1 and not self.multilingual:
             return F.lower(F.coalesce(text, F.lit("")))
         return self.terms(text)
+
+
+@cache
+def _combining_marks() -> str:
+    """The characters that have a combining class. Many other marks, such as vowel signs, do not."""
+    return "".join(filter(unicodedata.combining, map(chr, range(sys.maxunicode + 1))))

@@ -25,15 +25,23 @@ def tfidf_vector(document: Column, vocabularies: Sequence[pa.Table], choice: Col
     lookup = kernels.Vocabularies(vocabularies)
 
     def tfidf(documents: pa.Array, choices: pa.Array) -> pa.Array:
-        chosen = choices.to_numpy()
-        rows, slots, weights = lookup.weigh(documents, chosen)
-        offsets = np.searchsorted(rows, np.arange(len(documents) + 1))
-        indices = slots - lookup.starts[chosen[rows]]
-        return kernels.sparse_vectors(offsets, indices, weights, lookup.sizes[chosen])
+        return lookup.vectors(documents, choices.to_numpy())
 
     return F.arrow_udf(tfidf, VectorUDT())(document, choice)
 
 
+def tfidf_vectors(document: Column, vocabularies: Sequence[pa.Table], choices: Column) -> Column:
+    """A ``tfidf_vector`` for each entry of the array ``choices``, from one count of the terms."""
+    lookup = kernels.Vocabularies(vocabularies)
+
+    def tfidf(documents: pa.Array, lists: pa.Array) -> pa.Array:
+        sources = lists.value_parent_indices().to_numpy()
+        vectors = lookup.vectors(documents, lists.flatten().to_numpy(), sources)
+        return pa.ListArray.from_arrays(np.searchsorted(sources, range(len(lists) + 1)), vectors)
+
+    return F.arrow_udf(tfidf, ArrayType(VectorUDT()))(document, choices)
+
+
 def tfidf_dot(
     document: Column,
     vocabularies: Sequence[pa.Table],
@@ -44,11 +52,11 @@ def tfidf_dot(
     lookup = kernels.Vocabularies(vocabularies)
     by_slot = np.concatenate(coefficients)
 
-    def dot(documents: pa.Array, choices: pa.Array) -> pa.Array:
+    def product(documents: pa.Array, choices: pa.Array) -> pa.Array:
         rows, slots, weights = lookup.weigh(documents, choices.to_numpy())
         return pa.array(np.bincount(rows, weights * by_slot[slots], len(documents)), pa.float64())
 
-    return F.arrow_udf(dot, DoubleType())(document, choice)
+    return F.arrow_udf(product, DoubleType())(document, choice)
 
 
 def linear_margins(vector: Column, coefficients: np.ndarray, intercepts: np.ndarray) -> Column:
@@ -77,6 +85,16 @@ def entries(vector: Column) -> Column:
     return zipped.cast("array<struct<term_index: int, weight: double>>")
 
 
+def dot(vector: Column, coefficients: np.ndarray) -> Column:
+    """The product with ``coefficients`` of a vector that is already in the JVM."""
+    weights = constant_array(coefficients.tolist(), "double")
+
+    def add(total: Column, entry: Column) -> Column:
+        return total + entry["weight"] * weights[entry["term_index"]]
+
+    return F.aggregate(entries(vector), F.lit(0.0), add)
+
+
 def constant_array(values: Sequence, element_type: str) -> Column:
     """An array literal built from one string, where ``F.lit`` makes a JVM call per element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

@@ -14,7 +14,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewtone.functions.terms import Analyzer
+from reviewtone.functions.terms import ENGLISH_STOP_WORDS, Analyzer
 from reviewtone.functions.text import Cleaner
 from reviewtone.models.tfidf import TfidfModel, TfidfVectorizer
 from reviewtone.operators.vocabulary import VocabularyRules
@@ -40,6 +40,7 @@ class _AnalyzingStage(_Stage):
     def __init__(self, **params: Any) -> None:
         super().__init__(**params)
         self._setDefault(ngramRange=[1, 1], multilingual=False, outputCol="features")
+        self._setDefault(stopWords=list(ENGLISH_STOP_WORDS))
 
     def _analyzer(self) -> Analyzer:
         return Analyzer(

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewtone.functions.terms import Analyzer
+from reviewtone.functions.terms import ENGLISH_STOP_WORDS, Analyzer
 from reviewtone.functions.vectors import tfidf_vector
 from reviewtone.operators.vocabulary import (
     MAX_TERMS,
@@ -18,7 +18,7 @@ from reviewtone.operators.vocabulary import (
     is_term,
     select_vocabulary,
 )
-from reviewtone.runtime import cached
+from reviewtone.runtime import cached, small_table
 
 
 class EmptyVocabularyError(ValueError):
@@ -33,11 +33,13 @@ class TfidfModel:
     """A fitted vectorizer.
 
     ``vocabulary`` has ``term`` and ``idf``, and after a fit also ``df`` and ``cf``. It is sorted by
-    term, and the position of a term is its index in the vectors.
+    term, and the position of a term is its index in the vectors. ``n_documents`` too is known only
+    after a fit.
     """
 
     vocabulary: pa.Table
     analyzer: Analyzer = Analyzer()
+    n_documents: int | None = None
 
     @property
     def size(self) -> int:
@@ -59,6 +61,13 @@ class TfidfModel:
         indexes = pa.array(range(self.size), pa.int32())
         return spark.createDataFrame(self.vocabulary.add_column(1, "term_index", indexes))
 
+    def fit_report(self, spark: SparkSession) -> DataFrame:
+        """The shape and sparsity of the training matrix, which follow from the fit's counts."""
+        n_nonzero = sum(self.vocabulary["df"].to_pylist())
+        sparsity = 100 * (1 - n_nonzero / (self.n_documents * self.size))
+        schema = "n_rows bigint, n_terms bigint, n_nonzero bigint, sparsity_pct double"
+        return small_table(spark, [(self.n_documents, self.size, n_nonzero, sparsity)], schema)
+
     def vector(self, text: Column) -> Column:
         """The sparse ML vector of a text. Unknown terms are ignored, so it may be all zeros."""
         return tfidf_vector(self.analyzer.lookup_input(text), [self.vocabulary], F.lit(0))
@@ -70,9 +79,9 @@ class TfidfModel:
 
 @dataclass(frozen=True)
 class TfidfVectorizer:
-    """The settings of a vectorizer that is yet to be fitted."""
+    """The settings of a vectorizer that is yet to be fitted; by default, for cleaned English."""
 
-    analyzer: Analyzer = Analyzer()
+    analyzer: Analyzer = Analyzer(ENGLISH_STOP_WORDS)
     rules: VocabularyRules = VocabularyRules()
 
     def count(
@@ -85,7 +94,7 @@ class TfidfVectorizer:
         # Without phrases, stop words can go after the explode, in generated code.
         all_words = Analyzer(multilingual=self.analyzer.multilingual).terms(text)
         is_stop_word = F.col("term").isin(list(self.analyzer.stop_words))
-        return count_terms(rows, all_words, by).where(~is_stop_word)
+        return count_terms(rows, all_words, by).where(~is_term() | ~is_stop_word)
 
     def fit(self, rows: DataFrame, text_column: str = "text") -> TfidfModel:
         """Learn the vocabulary in one scan. Only the chosen terms leave the cluster."""
@@ -107,7 +116,7 @@ class TfidfVectorizer:
             raise ValueError(f"There are over {MAX_TERMS:,} terms; set max_features or min_df")
         if len(chosen) == 0:
             raise EmptyVocabularyError()
-        return TfidfModel(chosen.sort_by("term"), self.analyzer)
+        return TfidfModel(chosen.sort_by("term"), self.analyzer, n_documents)
 
     def fit_transform(
         self, rows: DataFrame, text_column: str = "text"

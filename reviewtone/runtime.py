@@ -119,6 +119,11 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if splits <= cores / 2 else scan
 
 
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column behind a generator, as Spark would compute it again for each filter."""
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a table that has to be small, and fail if it is not."""
     collected = rows.limit(limit + 1).collect()

@@ -10,6 +10,12 @@ from tests.support.odd_tables import write_odd_tables
 pytest.register_assert_rewrite("tests.support.compare")
 
 
+def generated_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -31,19 +37,19 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """The generated tables at a scale where the vocabulary cap binds."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return generated_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_dir():
     """The generated tables at their smallest scale."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return generated_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
     """The generated tables at their largest scale."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return generated_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
