@@ -6,14 +6,16 @@ an unpenalized intercept. More than two classes are fitted jointly, as a multino
 
 import logging
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewtone.functions import kernels
 from reviewtone.functions.vectors import class_probabilities
 from reviewtone.models.conditioning import with_ballast, with_mirrored_ballast
 from reviewtone.runtime import checkpoint, collect_bounded
@@ -26,6 +28,9 @@ MAX_CLASSES = 100
 # that hold few rows cost more than they compute.
 _ROWS_PER_TASK = 10_000
 
+# Small fits are cheap, so they are held to the precision of one on ten thousand rows.
+_LOOSEST_SCALE = 1e-4
+
 
 class SingleClassError(ValueError):
     """The training rows do not hold at least two classes."""
@@ -40,19 +45,26 @@ class LinearClassifier:
 
     ``coefficients`` has one row per class, in the order of ``classes``. With two classes there is
     just one row, which speaks for the second. ``objective_history`` is the minimized sum at the
-    start and after each iteration, for a model that was fitted rather than loaded.
+    start and after each iteration, for a model that was fitted rather than loaded, and
+    ``converged`` tells whether that fit reached the optimum.
     """
 
     coefficients: np.ndarray
     intercepts: np.ndarray
     classes: tuple[int, ...] = (0, 1)
     objective_history: tuple[float, ...] = ()
+    converged: bool = True
 
     @classmethod
     def binary(cls, coefficients: Sequence[float], intercept: float) -> "LinearClassifier":
         """A classifier of the labels 0 and 1."""
         return cls(np.array([coefficients], dtype=float), np.array([intercept], dtype=float))
 
+    def require_classes(self, classes: Iterable[int]) -> None:
+        """Raise ``ValueError`` unless the classifier has learned all of ``classes``."""
+        if absent := set(classes) - set(self.classes):
+            raise ValueError(f"There are no training rows of class {min(absent)}")
+
     def probabilities(self, features: Column) -> Column:
         """An array with the probability of each class, in the order of ``classes``."""
         return class_probabilities(features, self.coefficients, self.intercepts)
@@ -71,11 +83,15 @@ class LinearClassifier:
 
 @dataclass(frozen=True)
 class LogisticTrainer:
-    """The settings of a fit. A smaller ``c`` means stronger regularization."""
+    """The settings of a fit. A smaller ``c`` means stronger regularization.
+
+    ``tolerance`` applies to the summed objective, so it means the same for any number of rows: a
+    fit has converged when no weight would move further than that in a Newton step of its own.
+    """
 
     c: float = 1.0
     max_iterations: int = 1000
-    tolerance: float = 1e-7
+    tolerance: float = 1e-3
 
     def __post_init__(self) -> None:
         if self.c <= 0 or self.max_iterations < 1:
@@ -93,47 +109,84 @@ class LogisticTrainer:
         self, examples: DataFrame, n_features: int, sizes: Mapping[int, int]
     ) -> LinearClassifier:
         """Fit on examples that are stored already, given the number of rows of each class."""
-        classes, n_rows = sorted(sizes), sum(sizes.values())
-        indexed = examples.withColumn("label", F.array_position(F.lit(classes), F.col("label")) - 1)
-        if len(classes) == 2:
-            solution = self.solve_binary(indexed, n_features, n_rows)
-            coefficients = solution.coefficientMatrix.toArray()
-        else:
-            # Two halves of a coefficient are penalized half as much as the whole, hence c / 2.
-            doubled = with_mirrored_ballast(indexed, n_features, self.c / 2)
-            solution = replace(self, c=self.c / 2)._solve(doubled, n_rows)
-            coefficients = np.add(*np.hsplit(solution.coefficientMatrix.toArray(), 2))
-        history = tuple(self.c * n_rows * mean for mean in solution.summary.objectiveHistory)
-        if len(history) > self.max_iterations:
-            logger.warning("The fit did not converge in %d iterations", self.max_iterations)
-        intercepts = solution.interceptVector.toArray()
-        return LinearClassifier(coefficients, intercepts, tuple(classes), history)
-
-    def solve_binary(
+        *_, (_, classifier) = self.fit_in_legs(examples, n_features, sizes, self.max_iterations)
+        return classifier
+
+    def fit_in_legs(
         self,
         examples: DataFrame,
         n_features: int,
-        n_rows: int,
-        start: LogisticRegressionModel | None = None,
-    ) -> LogisticRegressionModel:
-        """MLlib's solution for stored examples with labels 0 and 1, from zero or from ``start``."""
-        return self._solve(with_ballast(examples, n_features, self.c), n_rows, start)
+        sizes: Mapping[int, int],
+        leg_iterations: int,
+        position: LogisticRegressionModel | None = None,
+    ) -> Iterator[tuple[LogisticRegressionModel, LinearClassifier]]:
+        """Run the solver from zero or from ``position``, and yield where it stands after each leg.
 
-    def _solve(
-        self, weighted: DataFrame, n_rows: int, start: LogisticRegressionModel | None = None
+        When the solver stops early, one pass checks the result, and the fit goes on if need be.
+        """
+        classes, n_rows = tuple(sorted(sizes)), sum(sizes.values())
+        label = F.array_position(F.lit(list(classes)), F.col("label")) - 1
+        indexed = examples.withColumn("label", label).coalesce(_task_count(n_rows))
+        # Two halves of a coefficient are penalized half as much as the whole, hence c / copies.
+        copies, add_ballast = (1, with_ballast) if len(classes) == 2 else (2, with_mirrored_ballast)
+        weighted = add_ballast(indexed, n_features, self.c / copies)
+
+        history, left = (), self.max_iterations
+        while left:
+            leg = replace(self, c=self.c / copies, max_iterations=min(leg_iterations, left))
+            position = leg.solve(weighted, n_rows, position)
+            means = position.summary.objectiveHistory
+            history += tuple(self.c * n_rows * mean for mean in means[bool(history) :])
+            coefficients = sum(np.hsplit(position.coefficientMatrix.toArray(), copies))
+            fitted = LinearClassifier(coefficients, position.interceptVector.toArray(), classes)
+            used = len(means) - 1
+            converged = used < leg.max_iterations and self._is_optimal(fitted, indexed)
+            yield position, replace(fitted, objective_history=history, converged=converged)
+            if converged:
+                return
+            left = left - used if means[-1] < means[0] else 0
+        logger.warning("The fit did not converge in %d iterations", len(history) - 1)
+
+    def solve(
+        self, weighted: DataFrame, n_rows: int, start: LogisticRegressionModel | None
     ) -> LogisticRegressionModel:
+        """One run of MLlib's solver on examples with ballast."""
+        # MLlib averages the loss where the objective sums it.
+        scale = 1 / (self.c * n_rows)
         solver = LogisticRegression(
-            # MLlib averages the loss where the objective sums it.
-            regParam=1 / (self.c * n_rows),
+            regParam=scale,
             standardization=False,
             maxIter=self.max_iterations,
-            tol=self.tolerance,
+            tol=self.tolerance * min(scale, _LOOSEST_SCALE),
             weightCol="weight",
         )
         if start is not None:
             # Warm starts are public in Scala but have no Python wrapper.
             solver._java_obj.setInitialModel(start._java_obj)
-        return solver.fit(weighted.coalesce(math.ceil(n_rows / _ROWS_PER_TASK)))
+        return solver.fit(weighted.coalesce(_task_count(n_rows)))
+
+    def _is_optimal(self, fitted: LinearClassifier, examples: DataFrame) -> bool:
+        coefficients, intercepts = fitted.coefficients, fitted.intercepts
+        penalized = np.column_stack([coefficients, np.zeros(len(intercepts))]).ravel()
+
+        def derivatives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros((2, len(penalized)))
+            for vectors, labels in (batch.columns for batch in batches):
+                sums += kernels.loss_derivatives(
+                    vectors, labels.to_numpy(), coefficients, intercepts
+                ).reshape(2, -1)
+            yield pa.record_batch([np.arange(len(penalized)), *sums], ["place", "slope", "bend"])
+
+        sums = (
+            examples.select(F.unwrap_udt("features").alias("features"), "label")
+            .mapInArrow(derivatives, "place bigint, slope double, bend double")
+            .groupBy("place")
+            .agg(F.sum("slope").alias("slope"), F.sum("bend").alias("bend"))
+            .toArrow()
+            .sort_by("place")
+        )
+        slopes, bends = (self.c * sums[name].to_numpy() for name in ("slope", "bend"))
+        return bool(np.all(np.abs(slopes + penalized) <= self.tolerance * (bends + 1)))
 
 
 def class_sizes(examples: DataFrame) -> dict[int, int]:
@@ -144,3 +197,7 @@ def class_sizes(examples: DataFrame) -> dict[int, int]:
     if len(sizes) < 2:
         raise SingleClassError(sorted(sizes))
     return sizes
+
+
+def _task_count(n_rows: int) -> int:
+    return math.ceil(n_rows / _ROWS_PER_TASK)

@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewtone.models.classifier import LinearClassifier, LogisticTrainer, class_sizes
+from reviewtone.models.classifier import LogisticTrainer, class_sizes
 from reviewtone.models.sentiment import SentimentModel
 from reviewtone.runtime import checkpoint
 from reviewtone.sources import storage
@@ -31,20 +31,16 @@ def refit_model(
     spark = corpus.sparkSession
     task = hashlib.sha256(f"{model.vectorizer.fingerprint} {trainer.c}".encode()).hexdigest()
     progress_folder = f"{output_folder}/progress/{task[:16]}"
-    done, solution = _saved_progress(spark, progress_folder)
-    limit = done + trainer.max_iterations
+    done, start = _saved_progress(spark, progress_folder)
 
     examples = checkpoint(model.vectorizer.transform(corpus).select("features", "label"))
-    n_rows = sum(class_sizes(examples).values())
-    while done < limit:
-        leg = replace(trainer, max_iterations=min(save_every, limit - done))
-        solution = leg.solve_binary(examples, model.vectorizer.size, n_rows, start=solution)
-        if solution.summary.totalIterations < leg.max_iterations:
-            break
-        done += leg.max_iterations
-        solution.write().overwrite().save(f"{progress_folder}/{done:08d}")
-
-    classifier = LinearClassifier.binary(solution.coefficients.toArray(), solution.intercept)
+    sizes = class_sizes(examples)
+    legs = trainer.fit_in_legs(examples, model.vectorizer.size, sizes, save_every, start)
+    for position, classifier in legs:
+        if not classifier.converged:
+            iterations = done + len(classifier.objective_history) - 1
+            position.write().overwrite().save(f"{progress_folder}/{iterations:08d}")
+
     refitted = replace(model, classifier=classifier)
     save_model(spark, refitted, f"{output_folder}/model")
     return refitted
