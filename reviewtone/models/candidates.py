@@ -8,27 +8,28 @@ each as a distributed job on its own rows, so no model's rows have to fit in one
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewtone.functions.terms import Analyzer
-from reviewtone.functions.vectors import constant_array, tfidf_vector
+from reviewtone.functions.vectors import constant_array, tfidf_vectors
 from reviewtone.models.classifier import LogisticTrainer, SingleClassError
-from reviewtone.models.sentiment import SentimentModel
+from reviewtone.models.sentiment import SentimentModel, in_waves, model_waves, p_positive_by_choice
 from reviewtone.models.tfidf import EmptyVocabularyError, TfidfModel, TfidfVectorizer
 from reviewtone.operators.ranking import top_per_group
-from reviewtone.operators.vocabulary import (
-    MAX_TERMS,
-    VocabularyRules,
-    by_frequency,
-    is_term,
-    smoothed_idf,
+from reviewtone.operators.vocabulary import VocabularyRules, by_frequency, is_term, smoothed_idf
+from reviewtone.runtime import (
+    WorkArea,
+    cached,
+    collect_bounded,
+    run_together,
+    small_table,
+    work_area,
 )
-from reviewtone.runtime import cached, collect_bounded, run_together, small_table, store
 
 
 @dataclass(frozen=True)
@@ -57,22 +58,49 @@ class Outcome:
 
 
 def fit_candidates(corpus: DataFrame, candidates: Sequence[Candidate]) -> list[Outcome]:
-    """Fit every candidate on single words, in two scans of ``text``, ``label`` and ``part``."""
+    """Fit every candidate on single words, in two scans of ``text``, ``label`` and ``part``.
+
+    Candidates with very many terms between them are fitted in waves, with two scans for each.
+    """
+    if any(candidate.rules.max_features is None for candidate in candidates):
+        raise ValueError("Every candidate needs a max_features")
+    outcomes = []
+    for wave in filter(None, in_waves(candidates, lambda each: each.rules.max_features)):
+        with work_area(corpus.sparkSession, "candidates") as work:
+            outcomes += _fit_wave(corpus, wave, work)
+    return outcomes
+
+
+def score_members(
+    rows: DataFrame, models: Sequence[SentimentModel], parts_of_models: Sequence[Sequence[int]]
+) -> DataFrame:
+    """Each row with the ``p_positive`` of every model that takes its part, as ``member``."""
+    scored = []
+    for wave in model_waves(enumerate(models)):
+        members = with_members(rows, [parts_of_models[number] for number in wave])
+        p_positive = p_positive_by_choice(list(wave.values()), F.col("text"), F.col("member"))
+        member = F.col("member") + min(wave, default=0)
+        scored.append(members.withColumns({"p_positive": p_positive, "member": member}))
+    return reduce(DataFrame.union, scored)
+
+
+def with_members(rows: DataFrame, parts_of_members: Sequence[Sequence[int]]) -> DataFrame:
+    """Repeat each row for every member that takes its ``part``. Both are numbered from 0."""
+    return rows.withColumn("member", F.explode(_takers(parts_of_members)))
+
+
+def _fit_wave(corpus: DataFrame, candidates: Sequence[Candidate], work: WorkArea) -> list[Outcome]:
     # Candidates that differ only in ``c`` share one vocabulary and one set of features.
     members = list(dict.fromkeys(replace(candidate, c=1.0) for candidate in candidates))
-    caps = [member.rules.max_features for member in members]
-    if None in caps or sum(caps) > MAX_TERMS:
-        raise ValueError(f"The candidates' max_features must add up to at most {MAX_TERMS:,}")
-    if not members:
-        return []
-
     parts = sorted({part for member in members for part in member.parts})
     training = corpus.where(F.col("part").isin(parts)).select("text", "label", "part")
-    with cached(TfidfVectorizer().count(training, by=("part", "label"))) as counts:
+    with cached(TfidfVectorizer(Analyzer()).count(training, by=("part", "label"))) as counts:
         sizes = _class_sizes(counts, members, len(parts))
         vocabularies = _vocabularies(counts, members, [size.total() for size in sizes])
     obstacles = list(map(_obstacle, sizes, vocabularies))
-    examples = None if all(obstacles) else _write_examples(training, members, vocabularies)
+    if not all(obstacles):
+        # Each member then reads only its own files.
+        examples = work.store(_examples(training, members, vocabularies), "examples", ["member"])
 
     def fit(candidate: Candidate) -> Outcome:
         member = members.index(replace(candidate, c=1.0))
@@ -86,14 +114,13 @@ def fit_candidates(corpus: DataFrame, candidates: Sequence[Candidate]) -> list[O
     return run_together(corpus.sparkSession, *(partial(fit, each) for each in candidates))
 
 
-def with_members(rows: DataFrame, parts_of_members: Sequence[Sequence[int]]) -> DataFrame:
-    """Repeat each row for every member that takes its ``part``. Both are numbered from 0."""
+def _takers(parts_of_members: Sequence[Sequence[int]]) -> Column:
     n_parts = 1 + max((part for parts in parts_of_members for part in parts), default=0)
     takers = [
         [member for member, parts in enumerate(parts_of_members) if part in parts]
         for part in range(n_parts)
     ]
-    return rows.withColumn("member", F.explode(F.get(constant_array(takers, "array<int>"), "part")))
+    return F.get(constant_array(takers, "array<int>"), "part")
 
 
 def _class_sizes(counts: DataFrame, candidates: Sequence[Candidate], n_parts: int) -> list[Counter]:
@@ -156,11 +183,11 @@ def _obstacle(class_sizes: Counter, vocabulary: pa.Table) -> ValueError | None:
     return None
 
 
-def _write_examples(
+def _examples(
     training: DataFrame, candidates: Sequence[Candidate], vocabularies: Sequence[pa.Table]
 ) -> DataFrame:
-    """The features of every member, stored so that each member reads only its own files."""
-    vector = tfidf_vector(Analyzer().lookup_input(F.col("text")), vocabularies, F.col("member"))
-    members = with_members(training, [candidate.parts for candidate in candidates])
-    examples = members.select(vector.alias("features"), "label", "member")
-    return store(examples, "examples", partition_by=["member"])
+    """The features of each row for every member that takes it, from one look at its text."""
+    members = _takers([candidate.parts for candidate in candidates])
+    vectors = tfidf_vectors(Analyzer().lookup_input(F.col("text")), vocabularies, members)
+    examples = F.inline(F.arrays_zip("vectors", members)).alias("features", "member")
+    return training.withColumn("vectors", vectors).select(examples, "label")

@@ -1,7 +1,8 @@
 """A whole sentiment model: cleaning settings, a fitted vectorizer and its classifier."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from reviewtone.runtime import small_table
 
 INTERCEPT_TERM = "(intercept)"
 
+Item = TypeVar("Item")
+
 
 @dataclass(frozen=True, eq=False)
 class SentimentModel:
@@ -85,17 +88,32 @@ class SentimentModel:
         return small_table(spark, pairs, "term string, coefficient double")
 
 
-def require_shippable(models: Iterable[SentimentModel]) -> None:
-    """Raise ``ValueError`` unless the models together are small enough to travel with a task."""
-    if sum(model.vectorizer.size for model in models) > MAX_TERMS:
-        raise ValueError(f"The models have over {MAX_TERMS:,} terms between them")
+def in_waves(items: Iterable[Item], n_terms: Callable[[Item], int]) -> Iterator[list[Item]]:
+    """Runs of models, or their settings, whose terms together may travel with one task."""
+    wave, total = [], 0
+    for item in items:
+        if wave and total + n_terms(item) > MAX_TERMS:
+            yield wave
+            wave, total = [], 0
+        wave.append(item)
+        total += n_terms(item)
+    yield wave
+
+
+def model_waves(
+    models: Iterable[tuple[Item, SentimentModel]],
+) -> Iterator[dict[Item, SentimentModel]]:
+    """``in_waves`` for named models. If they are loaded lazily, one wave is held at a time."""
+    return map(dict, in_waves(models, lambda named: named[1].vectorizer.size))
 
 
 def p_positive_by_choice(models: Sequence[SentimentModel], text: Column, choice: Column) -> Column:
-    """The probability that a text without tags is positive, by the model at position ``choice``."""
+    """The probability that a text without tags is positive, by the model at position ``choice``.
+
+    The models travel with the tasks, so they should be one of ``model_waves``.
+    """
     if not all(model.is_plain_binary for model in models):
         raise ValueError("Only binary models of single, cleaned words can be scored together")
-    require_shippable(models)
     if not models:
         return F.lit(None).cast("double")
     dot = tfidf_dot(

@@ -7,12 +7,13 @@ anything is shuffled, joined or ranked by product.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewtone.functions.scores import at_decimals, predicted_label
+from reviewtone.functions.scores import at_decimals, logistic, predicted_label
 from reviewtone.functions.times import month_start
+from reviewtone.functions.vectors import dot
 from reviewtone.models.sentiment import SentimentModel
 from reviewtone.operators.features import long_view
 from reviewtone.operators.ranking import top_per_group
-from reviewtone.runtime import small_table
+from reviewtone.runtime import computed_once, small_table
 
 
 def sentiment_summary(reviews: DataFrame, model: SentimentModel) -> DataFrame:
@@ -61,6 +62,15 @@ def issue_spikes(
     return history.withColumn("is_spike", has_evidence & has_jumped)
 
 
+def complaints(reviews: DataFrame, model: SentimentModel) -> DataFrame:
+    """The reviews that a binary model scores negative, with the ``features`` it saw in them."""
+    text, classifier = F.col("review_text"), model.classifier
+    scorable = reviews.where(model.can_score(text))
+    featured = computed_once(scorable, "features", model.features(text))
+    margin = dot(F.col("features"), classifier.coefficients[0]) + float(classifier.intercepts[0])
+    return featured.where(predicted_label(logistic(margin)) == 0)
+
+
 def complaint_terms(reviews: DataFrame, model: SentimentModel, limit: int = 5) -> DataFrame:
     """For each product, the negative terms that weigh most in its negatively scored reviews."""
     negative_terms = small_table(
@@ -68,10 +78,8 @@ def complaint_terms(reviews: DataFrame, model: SentimentModel, limit: int = 5) -
         [(index, term) for index, (term, weight) in enumerate(model.weights()) if weight < 0],
         "term_index int, term string",
     )
-    complaints = _scored(reviews, model).where("is_negative")
-    featured = complaints.withColumn("features", model.features(F.col("review_text")))
     totals = (
-        long_view(featured, "product_id")
+        long_view(complaints(reviews.dropna(subset=["product_id"]), model), "product_id")
         .join(F.broadcast(negative_terms), "term_index")
         .groupBy("product_id", "term")
         .agg(F.count("*").alias("n_reviews"), F.sum("weight").alias("total_weight"))

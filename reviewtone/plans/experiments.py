@@ -12,8 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewtone.functions.scores import predicted_label
-from reviewtone.models.candidates import Candidate, Outcome, fit_candidates, with_members
-from reviewtone.models.sentiment import p_positive_by_choice
+from reviewtone.models.candidates import (
+    Candidate,
+    Outcome,
+    fit_candidates,
+    score_members,
+    with_members,
+)
 from reviewtone.operators.joins import side_by_side
 from reviewtone.operators.metrics import confusion_cells, summary_metrics
 from reviewtone.operators.monitoring import binary_quality
@@ -26,14 +31,13 @@ from reviewtone.operators.splitting import (
     side,
     stratified_folds,
 )
-from reviewtone.runtime import collect_bounded, small_table, store
+from reviewtone.runtime import small_table, work_area
 from reviewtone.sources.tables import write_table
 
 QUALITY = ("accuracy", "roc_auc", "log_loss")
 
 # The parts of a side that is not divided.
 _WHOLE = (0,)
-_MAX_PERIODS = 400
 
 
 def sweep_regularization(
@@ -99,15 +103,16 @@ def cross_validate(
 
     Writes the tables ``scores``, which is returned, and ``fold_metrics``.
     """
-    stored = store(corpus.select(id_column, "text", "label"), "corpus")
-    folded = stratified_folds(stored, [id_column], n_folds, seed).withColumn("part", F.col("fold"))
     folds = range(n_folds)
     candidates = [replace(base, parts=tuple(set(folds) - {fold})) for fold in folds]
-    models = [outcome.required() for outcome in fit_candidates(folded, candidates)]
-
-    p_positive = p_positive_by_choice(models, F.col("text"), F.col("fold")).alias("p_positive")
-    scored = folded.select(id_column, "label", "fold", p_positive)
-    scores = write_table(scored, output_folder, "scores")
+    with work_area(corpus.sparkSession, "cross-validation") as work:
+        stored = work.store(corpus.select(id_column, "text", "label"), "corpus")
+        folded = stratified_folds(stored, [id_column], n_folds, seed)
+        parted = folded.withColumn("part", F.col("fold"))
+        models = [outcome.required() for outcome in fit_candidates(parted, candidates)]
+        scored = score_members(parted, models, [[fold] for fold in folds])
+        columns = (id_column, "label", "fold", "p_positive")
+        scores = write_table(scored.select(*columns), output_folder, "scores")
 
     predicted = scores.withColumn("prediction", predicted_label(F.col("p_positive")))
     summary = summary_metrics(confusion_cells(predicted, ["fold"]), ["fold"])
@@ -122,15 +127,17 @@ def backtest(corpus: DataFrame, base: Candidate, period: str) -> DataFrame:
 
     Periods with too little before them to train on are left out.
     """
-    stored = store(corpus.select(period, "text", "label").dropna(subset=[period]), "corpus")
-    distinct = collect_bounded(stored.select(period).distinct(), _MAX_PERIODS, "periods")
-    starts = sorted(row[0] for row in distinct)
-    position = F.array_position(F.lit(starts).cast("array<date>"), F.col(period))
-    parted = stored.withColumn("part", position.cast("int") - 1)
-
-    parts = range(len(starts))
-    outcomes = fit_candidates(parted, [replace(base, parts=tuple(range(part))) for part in parts])
-    table = _report(parted, outcomes, [[part] for part in parts], starts, f"{period} date")
+    with work_area(corpus.sparkSession, "backtest") as work:
+        dated = work.store(corpus.select(period, "text", "label").dropna(subset=[period]), "corpus")
+        # The calendar bounds the number of periods, however many rows there are.
+        starts = sorted(row[0] for row in dated.select(period).distinct().collect())
+        position = F.array_position(F.lit(starts).cast("array<date>"), F.col(period))
+        parted = dated.withColumn("part", position.cast("int") - 1)
+
+        parts = range(len(starts))
+        candidates = [replace(base, parts=tuple(range(part))) for part in parts]
+        outcomes = fit_candidates(parted, candidates)
+        table = _report(parted, outcomes, [[part] for part in parts], starts, f"{period} date")
     return table.where(F.col("n_terms").isNotNull()).select(period, "n_train", "n_test", *QUALITY)
 
 
@@ -169,7 +176,6 @@ def _report(
     schema = f"{key_field}, n_train bigint, member int, n_terms bigint, coefficient_norm double"
     table = small_table(corpus.sparkSession, facts, schema)
 
-    p_positive = p_positive_by_choice(models, F.col("text"), F.col("member"))
-    scored = with_members(corpus, tested_parts).withColumn("p_positive", p_positive)
+    scored = score_members(corpus, models, tested_parts)
     quality = binary_quality(scored, ["member"]).withColumnRenamed("n", "n_test")
     return table.join(F.broadcast(quality), "member", "left")

@@ -1,12 +1,13 @@
 """One model per segment, as a word can praise one kind of product and blame another."""
 
+from collections.abc import Iterator
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewtone.models.candidates import Candidate, fit_candidates
-from reviewtone.runtime import collect_bounded, new_folder, small_table, store
+from reviewtone.runtime import WorkArea, collect_bounded, new_folder, small_table, work_area
 
 MAX_SEGMENTS = 100_000
 
@@ -24,30 +25,30 @@ def fit_per_segment(
     spark = corpus.sparkSession
     segment = F.col(segment_column).cast("string").alias("segment")
     named = corpus.select(segment, "text", "label").dropna(subset=["segment"])
-    stored = store(named, "corpus")
-    found = collect_bounded(stored.select("segment").distinct(), MAX_SEGMENTS, "segments")
-    names = sorted(row.segment for row in found)
-    if not names:
-        return small_table(spark, [], _SCHEMA).withColumnRenamed("segment", segment_column)
-
-    waves = [names[at : at + segments_per_wave] for at in range(0, len(names), segments_per_wave)]
-    places = [(name, *divmod(at, segments_per_wave)) for at, name in enumerate(names)]
-    placed = stored.join(
-        F.broadcast(small_table(spark, places, "segment string, wave int, part int")), "segment"
-    )
-    if len(waves) > 1:
-        placed = store(placed, "waves", partition_by=["wave"])
-
     weights_path = new_folder(spark, "segment-weights")
-    for number, wave in enumerate(waves):
-        candidates = [replace(base, parts=(part,)) for part in range(len(wave))]
-        outcomes = fit_candidates(placed.where(F.col("wave") == number), candidates)
-        weights = [
-            (name, *weight)
-            for name, outcome in zip(wave, outcomes)
-            if outcome.model is not None
-            for weight in outcome.model.weights(with_intercept=True)
-        ]
-        small_table(spark, weights, _SCHEMA).write.mode("append").parquet(weights_path)
+    small_table(spark, [], _SCHEMA).write.parquet(weights_path)
+    with work_area(spark, "segments") as work:
+        for names, rows in _waves(work.store(named, "corpus"), segments_per_wave, work):
+            candidates = [replace(base, parts=(part,)) for part in range(len(names))]
+            weights = [
+                (name, *weight)
+                for name, outcome in zip(names, fit_candidates(rows, candidates))
+                if outcome.model is not None
+                for weight in outcome.model.weights(with_intercept=True)
+            ]
+            small_table(spark, weights, _SCHEMA).write.mode("append").parquet(weights_path)
     written = spark.read.schema(_SCHEMA).parquet(weights_path)
     return written.withColumnRenamed("segment", segment_column)
+
+
+def _waves(stored: DataFrame, size: int, work: WorkArea) -> Iterator[tuple[list[str], DataFrame]]:
+    """The names of each wave's segments, and its rows with their segment's position as ``part``."""
+    found = collect_bounded(stored.select("segment").distinct(), MAX_SEGMENTS, "segments")
+    names = sorted(row.segment for row in found)
+    places = [(name, *divmod(at, size)) for at, name in enumerate(names)]
+    lookup = small_table(stored.sparkSession, places, "segment string, wave int, part int")
+    placed = stored.join(F.broadcast(lookup), "segment")
+    if len(names) > size:
+        placed = work.store(placed, "waves", partition_by=["wave"])
+    for number, start in enumerate(range(0, len(names), size)):
+        yield names[start : start + size], placed.where(F.col("wave") == number)

@@ -84,7 +84,7 @@ def monthly_model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each pair of released models, the reviews that both, either or neither get right."""
     registry = ModelRegistry(spark, data_dir)
-    models = {release.name: registry.model_of(release) for release in registry.releases()}
+    models = ((release.name, registry.model_of(release)) for release in registry.releases())
     return monitoring.head_to_head(inputs.labelled_reviews(spark, data_dir), models)
 
 

@@ -15,8 +15,6 @@ from reviewtone.runtime import collect_bounded, small_table
 from reviewtone.sources import storage
 from reviewtone.sources.tables import table_path
 
-MAX_RELEASES = 100_000
-
 _SCHEMAS = {
     "saved_models": "model_name string, intercept double, saved_at timestamp",
     "model_terms": "model_name string, term string, idf double, coefficient double",
@@ -51,19 +49,28 @@ class ModelRegistry:
 
     def releases(self) -> list[Release]:
         """All released models, by name."""
-        table = self._read("saved_models")
-        rows = table.select("model_name", "intercept", F.unix_micros("saved_at"))
-        return [
-            Release(name, intercept, _EPOCH + timedelta(microseconds=micros))
-            for name, intercept, micros in sorted(collect_bounded(rows, MAX_RELEASES, "models"))
-        ]
+        return _as_releases(self._read("saved_models"))
+
+    def latest(self) -> Release:
+        """The release in force: the one saved last, and of several the first by name."""
+        newest = _as_releases(_newest(self._read("saved_models")))
+        if not newest:
+            raise MissingModelError(f"There is no saved model in {self.data_dir}")
+        return newest[0]
+
+    def in_force(self, first_micros: int, last_micros: int) -> list[Release]:
+        """The releases that may be in force at some time in a span."""
+        table, saved = self._read("saved_models"), F.col("saved_at")
+        first, last = (F.timestamp_micros(F.lit(micros)) for micros in (first_micros, last_micros))
+        later = table.where((saved > first) & (saved <= last))
+        return _as_releases(_newest(table.where(saved <= first)).union(later))
 
     def model(self, name: str) -> SentimentModel:
         """The model of that name. Fails if it or its terms are missing."""
-        for release in self.releases():
-            if release.name == name:
-                return _as_model(release, self._required_terms(name))
-        raise MissingModelError(f"There is no saved model named {name!r} in {self.data_dir}")
+        named = _as_releases(self._named(name))
+        if not named:
+            raise MissingModelError(f"There is no saved model named {name!r} in {self.data_dir}")
+        return _as_model(named[0], self._required_terms(name))
 
     def model_of(self, release: Release) -> SentimentModel:
         """The model of a release. One without terms scores every text by its intercept."""
@@ -86,7 +93,7 @@ class ModelRegistry:
         if not model.is_plain_binary:
             raise ValueError("The registry holds only binary models of single, cleaned words")
         is_started = storage.exists(self.spark, table_path(self.data_dir, "saved_models"))
-        if is_started and any(release.name == name for release in self.releases()):
+        if is_started and not self._named(name).isEmpty():
             return
         idf = model.vectorizer.vocabulary["idf"].to_pylist()
         terms = zip(model.vectorizer.terms, idf, model.classifier.coefficients[0])
@@ -98,6 +105,9 @@ class ModelRegistry:
         storage.require(self.spark, path, "model table")
         return self.spark.read.schema(_SCHEMAS[table]).parquet(path)
 
+    def _named(self, name: str) -> DataFrame:
+        return self._read("saved_models").where(F.col("model_name") == name)
+
     def _append(self, table: str, rows: list[tuple]) -> None:
         one_file = small_table(self.spark, rows, _SCHEMAS[table]).coalesce(1)
         one_file.write.mode("append").parquet(table_path(self.data_dir, table))
@@ -115,6 +125,18 @@ class ModelRegistry:
         return terms
 
 
+def _newest(releases: DataFrame) -> DataFrame:
+    return releases.orderBy(F.desc("saved_at"), "model_name").limit(1)
+
+
+def _as_releases(releases: DataFrame) -> list[Release]:
+    rows = releases.select("model_name", "intercept", F.unix_micros("saved_at")).collect()
+    return [
+        Release(name, intercept, _EPOCH + timedelta(microseconds=micros))
+        for name, intercept, micros in sorted(rows)
+    ]
+
+
 def _as_vectorizer(terms: list[Row]) -> TfidfModel:
     columns = {
         "term": pa.array([row.term for row in terms], pa.string()),

@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reviewtone.functions.scores import confidence, predicted_label
-from reviewtone.functions.terms import Analyzer
+from reviewtone.functions.terms import unknown_words
 from reviewtone.functions.text import strip_tags
 from reviewtone.functions.times import utc_date
 from reviewtone.models.sentiment import SentimentModel
 from reviewtone.operators.metrics import confusion_cells, summary_metrics
 from reviewtone.operators.ranking import top_per_group
-from reviewtone.runtime import small_table
 from reviewtone.sources.keyed_table import KeyedTable
 from reviewtone.streaming.runner import StreamOptions, apply_each_batch, first_deliveries
 from reviewtone.streaming.scoring import scored_once
@@ -118,7 +117,7 @@ class UnknownTerms:
     ) -> None:
         self.folder = folder
         self.limit = limit
-        self.known = small_table(spark, [(word,) for word in known_words], "term string")
+        self.known_words = tuple(known_words)
         keys = ["sent_date", "term_rank"]
         self.table = KeyedTable(spark, f"{folder}/top_terms", self._SCHEMA, keys)
 
@@ -126,12 +125,11 @@ class UnknownTerms:
         self, requests: DataFrame, options: StreamOptions = StreamOptions()
     ) -> StreamingQuery:
         """Start, or resume where the last run with this folder stopped."""
-        dated = requests.dropna(subset=["sent_at"]).select("request_id", "sent_at", "review_text")
-        words = F.array_distinct(Analyzer().words(strip_tags(F.col("review_text"))))
+        words = unknown_words(strip_tags(F.col("review_text")), self.known_words).alias("words")
+        dated = requests.dropna(subset=["sent_at"]).select("request_id", "sent_at", words)
         counts = (
             first_deliveries(dated, "request_id", "sent_at", options)
-            .select("sent_at", F.explode(words).alias("term"))
-            .join(F.broadcast(self.known), "term", "left_anti")
+            .select("sent_at", F.explode("words").alias("term"))
             .groupBy(F.window("sent_at", "1 day"), "term")
             .agg(F.count("*").alias("n_requests"))
             .select(utc_date(F.col("window.start")).alias("sent_date"), "term", "n_requests")

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reviewtone.functions.scores import predicted_label, score_columns
 from reviewtone.functions.text import has_words, strip_tags
 from reviewtone.functions.vectors import constant_array
-from reviewtone.models.sentiment import SentimentModel, p_positive_by_choice
+from reviewtone.models.sentiment import SentimentModel, model_waves, p_positive_by_choice
 from reviewtone.runtime import cached
 from reviewtone.sources.registry import ModelRegistry, Release
 from reviewtone.streaming.runner import (
@@ -55,7 +55,8 @@ class RolloverScoring:
     """Scores each request with the model that was in force when it was received.
 
     The registry is consulted for every batch, so a new release needs no restart. Each batch fills
-    its own partition of the table ``scores``, which a repeat of the batch replaces.
+    its own partition of the table ``scores``, which a repeat of the batch replaces. One that spans
+    very many releases is scored in waves of them.
     """
 
     _SCHEMA = "request_id bigint, model_name string, p_positive double, prediction int"
@@ -80,18 +81,26 @@ class RolloverScoring:
         return read_output(self.spark, self.path, self._SCHEMA)
 
     def _score_batch(self, batch: DataFrame, version: int) -> None:
-        releases = self.registry.releases()
-        with cached(with_model_in_force(batch, releases)) as requests:
-            names = set(requests.agg(F.collect_set("model_name")).first()[0])
-            self._loaded = {
-                release: self._loaded.get(release) or self.registry.model_of(release)
+        with cached(batch):
+            received, name = F.unix_micros("received_at"), F.col("model_name")
+            first, last = batch.agg(F.min(received), F.max(received)).first()
+            releases = [] if first is None else self.registry.in_force(first, last)
+            requests = with_model_in_force(batch, releases)
+            names = set(requests.agg(F.collect_set(name)).first()[0])
+            models = (
+                (release, self._loaded.get(release) or self.registry.model_of(release))
                 for release in releases
                 if release.name in names
-            }
-            p_positive = self._p_positive().alias("p_positive")
-            scored = requests.select("request_id", "model_name", p_positive)
-            rows = scored.withColumn("prediction", predicted_label(F.col("p_positive")))
-            rows.write.mode("overwrite").parquet(f"{self.path}/batch={version}")
+            )
+            for number, wave in enumerate(model_waves(models)):
+                self._loaded = wave
+                # The first wave also takes the requests that came before any release.
+                is_due = name.isin([each.name for each in wave]) | (name.isNull() & (number == 0))
+                p_positive = self._p_positive().alias("p_positive")
+                scored = requests.where(is_due).select("request_id", name, p_positive)
+                rows = scored.withColumn("prediction", predicted_label(F.col("p_positive")))
+                writer = rows.write.mode("append" if number else "overwrite")
+                writer.parquet(f"{self.path}/batch={version}")
 
     def _p_positive(self) -> Column:
         text, name = F.col("review_text"), F.col("model_name")

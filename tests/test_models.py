@@ -1,5 +1,6 @@
 """The vectorizer and classifier on a corpus small enough to work out by hand, and their files."""
 
+from dataclasses import replace
 from datetime import UTC, datetime
 
 import numpy as np
@@ -98,7 +99,7 @@ def test_weights_and_predictions(spark, corpus, model):
     ],
 )
 def test_vocabulary_rules(corpus, rules, terms):
-    assert TfidfVectorizer(rules=rules).fit(corpus).terms == terms
+    assert TfidfVectorizer(Analyzer(), rules).fit(corpus).terms == terms
 
 
 @pytest.mark.parametrize("rules", [VocabularyRules(min_df=4), VocabularyRules(min_df=3, max_df=2)])
@@ -120,7 +121,19 @@ def test_a_limit_below_one_is_an_error(spark, model):
 def test_the_iteration_limit_is_kept_and_reported(corpus, caplog):
     fitted = SentimentTrainer(classifier=LogisticTrainer(max_iterations=2)).fit(corpus)
     assert len(fitted.classifier.objective_history) == 3
-    assert "did not converge" in caplog.text
+    assert "did not converge" in caplog.text and not fitted.classifier.converged
+
+
+def test_a_fit_goes_on_when_the_solver_stops_too_early(corpus, model, monkeypatch):
+    solve = LogisticTrainer.solve
+
+    def hasty_at_first(trainer, weighted, n_rows, start):
+        return solve(trainer if start else replace(trainer, tolerance=500), weighted, n_rows, start)
+
+    monkeypatch.setattr(LogisticTrainer, "solve", hasty_at_first)
+    fitted = SentimentTrainer().fit(corpus).classifier
+    assert fitted.converged
+    np.testing.assert_allclose(fitted.coefficients, model.classifier.coefficients, atol=1e-5)
 
 
 @pytest.mark.parametrize(("c", "labels"), [(0.01, [7, 2, 7, 2, 7]), (20.0, [4, -1, 0, -1, 9])])
@@ -218,3 +231,15 @@ def test_a_published_model_is_released_once(spark, model, tmp_path):
 def test_the_registry_refuses_an_incomplete_model(spark, odd_dir, name):
     with pytest.raises(MissingModelError, match=name):
         ModelRegistry(spark, odd_dir).model(name)
+
+
+def test_single_models_are_found_without_listing_the_registry(spark, odd_dir, monkeypatch):
+    registry = ModelRegistry(spark, odd_dir)
+    releases = {release.name: release for release in registry.releases()}
+    monkeypatch.delattr(ModelRegistry, "releases")
+
+    assert registry.model("careful").classifier.intercepts == [-0.5]
+    assert registry.latest() == releases["termless"]
+    tied = releases["careful"].saved_micros
+    assert registry.in_force(tied, tied + 1) == [releases["Zealous"]]
+    registry.publish("careful", registry.model("baseline"), datetime.now(UTC))

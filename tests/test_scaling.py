@@ -1,5 +1,6 @@
 """Properties that matter only on large data: plan shapes, size checks and shared storage."""
 
+import os
 import re
 from types import SimpleNamespace
 
@@ -57,6 +58,8 @@ def score_without_writing(spark, data_dir):
         (scoring.monthly_model_drift, 1, 1),
         (scoring.compare_saved_models, 2, 1),
         (products.product_sentiment_summary, 1, 1),
+        (scoring.most_confident_errors, 1, 1),
+        (products.product_complaint_terms, 2, 1),
         (products.product_issue_spikes, 2, 1),
         (run_evaluation.probability_calibration, 1, 0),
     ],
@@ -94,6 +97,20 @@ def test_scores_are_ordered_only_within_ranges(plan_of, query):
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop", plan)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [estimates.approx_auc, estimates.approx_roc_grid, estimates.approx_confidence_quantiles],
+)
+def test_quantile_sketches_are_merged_in_lanes_first(plan_of, query):
+    assert re.search(r"Keys \[3\]: .*\n.*partial_kll_sketch_agg_double", plan_of(query))
+
+
+def test_a_work_area_is_removed_even_if_its_job_fails(spark):
+    with pytest.raises(ZeroDivisionError), runtime.work_area(spark, "job") as work:
+        assert work.store(spark.range(3), "numbers").count() / 0
+    assert not os.path.exists(work.folder)
+
+
 def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark):
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 10 > 0, F.col("id"))
     rows = spark.range(20_000).select("id", key.alias("key"))
