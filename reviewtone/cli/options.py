@@ -4,15 +4,13 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
 from typing import Any
 
-from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewtone.functions.terms import Analyzer
+from reviewtone.functions.terms import ENGLISH_STOP_WORDS, Analyzer
 from reviewtone.functions.text import Cleaner
 from reviewtone.models.classifier import LogisticTrainer
 from reviewtone.models.sentiment import SentimentModel, SentimentTrainer
 from reviewtone.models.tfidf import TfidfVectorizer
-from reviewtone.operators.splitting import require_both_sides
 from reviewtone.operators.vocabulary import VocabularyRules
 from reviewtone.plans.raw_corpus import SplitSettings
 from reviewtone.plans.scoring import open_model
@@ -58,6 +56,9 @@ def add_exports(parser: ArgumentParser) -> None:
     group.add_argument("--encoding", default=ExportFormat.encoding)
     group.add_argument("--header", action="store_true", help="each file starts with a header")
     group.add_argument("--single-line", action="store_true", help="no field holds a line break")
+    group.add_argument(
+        "--max-fields", type=int, default=ExportFormat.max_fields, help="of a malformed line"
+    )
 
 
 def export_format(arguments: Namespace) -> ExportFormat:
@@ -68,6 +69,7 @@ def export_format(arguments: Namespace) -> ExportFormat:
         encoding=arguments.encoding,
         header=arguments.header,
         multiline=not arguments.single_line,
+        max_fields=arguments.max_fields,
     )
 
 
@@ -92,7 +94,6 @@ def add_processed_split(parser: ArgumentParser) -> None:
 def processed_split(spark: SparkSession, arguments: Namespace) -> DataFrame:
     if arguments.table:
         split = read_parquet(spark, arguments.table)
-        require_both_sides(split)
     else:
         schema = f"`{arguments.text_column}` string, `{arguments.label_column}` int"
         split = read_split(spark, *arguments.csv, schema)
@@ -110,7 +111,7 @@ def add_stop_words(parser: ArgumentParser) -> None:
 def stop_words(spark: SparkSession, arguments: Namespace, list_name: str) -> tuple[str, ...]:
     if arguments.stop_words:
         return stop_list(read_parquet(spark, arguments.stop_words), list_name)
-    return tuple(StopWordsRemover.loadDefaultStopWords("english"))
+    return ENGLISH_STOP_WORDS
 
 
 def add_cleaning(parser: ArgumentParser) -> None:

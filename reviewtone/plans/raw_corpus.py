@@ -1,24 +1,29 @@
 """From raw review exports to a labelled, cleaned and split corpus."""
 
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewtone.functions.labels import binary_label, is_neutral, parse_number
 from reviewtone.functions.text import Cleaner
-from reviewtone.operators.copies import count_copies, number_copies
+from reviewtone.operators.joins import broadcast_if_few
 from reviewtone.operators.splitting import (
     DEFAULT_SEED,
     DEFAULT_TEST_SIZE,
-    TEST,
-    TRAIN,
     stratified_split,
+    training_quotas,
 )
-from reviewtone.runtime import store
-from reviewtone.sources.review_files import ExportFormat, scan_records
+from reviewtone.runtime import run_together, shuffle_width, small_table, work_area
+from reviewtone.sources.review_files import ExportFormat, no_record_error, scan_records
 from reviewtone.sources.split_files import read_split, write_split
 
+# The records of a larger file that cannot be split are shared out before they are cleaned.
+OVERSIZED_BYTES = 512 * 1024**2
+
 
 @dataclass(frozen=True)
 class SplitSettings:
@@ -29,75 +34,86 @@ class SplitSettings:
 
 
 @dataclass(frozen=True)
-class RawCorpus:
-    """Loaded exports.
+class CorpusReport:
+    """The records loaded, what each step drops, and the sizes of the split."""
+
+    rows_loaded: int
+    rows_malformed: int
+    missing_cells: int
+    rows_neutral: int
+    rows_negative: int
+    rows_positive: int
+    rows_lost_in_cleaning: int
+    train_rows: int
+    train_negative: int
+    train_positive: int
+    test_rows: int
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """The report as one row."""
+        counts = asdict(self)
+        return small_table(spark, [counts.values()], ", ".join(f"{name} bigint" for name in counts))
 
-    ``examples`` has ``cleaned_text``, ``label`` and ``split_name``. ``dropped`` has the other
-    records, with the ``reason`` why they are not examples.
-    """
+
+@dataclass(frozen=True)
+class RawCorpus:
+    """Loaded exports. ``examples`` has ``cleaned_text``, ``label`` and ``split_name``."""
 
     examples: DataFrame
-    dropped: DataFrame
-
-    def report(self) -> DataFrame:
-        """One row: records loaded, class counts, rows lost in cleaning and the split's sizes."""
-        rows = self.examples.unionByName(self.dropped, allowMissingColumns=True)
-        fate, label = F.coalesce("reason", "split_name"), F.col("label")
-        counts = {
-            "rows_loaded": fate != "malformed",
-            "rows_malformed": fate == "malformed",
-            "rows_neutral": fate == "neutral",
-            "rows_negative": label == 0,
-            "rows_positive": label == 1,
-            "rows_lost_in_cleaning": fate == "no_words",
-            "train_rows": fate == TRAIN,
-            "train_negative": (fate == TRAIN) & (label == 0),
-            "train_positive": (fate == TRAIN) & (label == 1),
-            "test_rows": fate == TEST,
-        }
-        return rows.agg(*(F.count_if(condition).alias(name) for name, condition in counts.items()))
+    report: CorpusReport
+
+
+def preview_corpus(
+    spark: SparkSession,
+    input_path: str,
+    layout: ExportFormat = ExportFormat(),
+    cleaner: Cleaner = Cleaner(),
+    split: SplitSettings = SplitSettings(),
+) -> CorpusReport:
+    """What loading the exports would give, from one aggregate that cleans and stores nothing."""
+    records = _labelled_records(spark, input_path, layout)
+    judged = records.withColumn("has_words", cleaner.leaves_words(F.col("raw_text")))
+    return _report(judged, input_path, layout, split)
 
 
+@contextmanager
 def load_raw_corpus(
     spark: SparkSession,
     input_path: str,
     layout: ExportFormat = ExportFormat(),
     cleaner: Cleaner = Cleaner(),
     split: SplitSettings = SplitSettings(),
-) -> RawCorpus:
-    """Parse and clean the exports once, into a table in the shared folder, and split them.
+) -> Iterator[RawCorpus]:
+    """Parse, clean and store the exports in one stage, and split them, for the length of a block.
 
-    Records have no id, so each is known by its content and its number among its copies. The split
-    then depends neither on the names and order of the files nor on the size of the cluster. The
-    shuffle that counts the copies also evens out files of very different sizes before cleaning.
+    A record is known by a digest of its file and its position there. The split thus depends neither
+    on the names of the files nor on the size of the cluster.
     """
-    sentiment = parse_number(layout.sentiment)
-    reason = F.when(F.col("is_malformed"), "malformed").when(is_neutral(sentiment), "neutral")
-    is_labelled = F.col("reason").isNull()
-    records = (
-        scan_records(spark, input_path, layout)
-        .withColumn("reason", reason)
-        .select(
-            "reason",
-            F.when(is_labelled, binary_label(sentiment)).alias("label"),
-            F.when(is_labelled, layout.text).alias("raw_text"),
-        )
-    )
+    records = _labelled_records(spark, input_path, layout)
+    is_oversized, row = F.col("file_bytes") > OVERSIZED_BYTES, F.monotonically_increasing_id()
+    numbered = records.withColumn("row", row)
+    if layout.multiline and not records.where(is_oversized).isEmpty():
+        oversized = records.where(is_oversized).withColumn("row", row)
+        others = records.where(~is_oversized).withColumn("row", row)
+        numbered = others.union(oversized.repartition(shuffle_width(spark), "row"))
     cleaned = (
-        count_copies(records)
-        .withColumn("cleaned_text", cleaner.clean(F.col("raw_text")))
-        .withColumn("reason", F.coalesce("reason", F.when(F.col("cleaned_text") == "", "no_words")))
-        .drop("raw_text")
+        numbered.withColumn("cleaned_text", cleaner.clean(F.col("raw_text")))
+        .withColumns({"has_words": F.col("cleaned_text") != "", "digest": F.xxhash64("raw_text")})
+        .drop("raw_text", "file_bytes")
     )
-    stored = store(number_copies(cleaned), "records")
 
-    examples = stratified_split(
-        stored.where(is_labelled), ["content_key", "copy"], split.test_size, split.seed
-    )
-    return RawCorpus(
-        examples.select("cleaned_text", "label", "split_name"),
-        stored.where(~is_labelled).select("reason", "label"),
-    )
+    with work_area(spark, "corpus") as work:
+        stored = work.store(cleaned, "records")
+        report, blocks = run_together(
+            spark,
+            lambda: _report(stored, input_path, layout, split),
+            lambda: broadcast_if_few(work.store(_block_origins(stored), "blocks")),
+        )
+        placed = stored.where("has_words").join(blocks, ["file", "block_start"])
+        placed = placed.withColumn("position", F.col("row") - F.col("origin"))
+        ids = ["file_digest", "file_copy", "position"]
+        examples = stratified_split(placed, ids, split.test_size, split.seed)
+        yield RawCorpus(examples.select("cleaned_text", "label", "split_name"), report)
 
 
 def export_split(
@@ -112,7 +128,67 @@ def export_split(
 
     Returns the rows of each side and label, counted from the written files.
     """
-    corpus = load_raw_corpus(spark, input_path, layout, cleaner, split)
-    paths = write_split(corpus.examples, output_folder, ["cleaned_text", "label"])
+    with load_raw_corpus(spark, input_path, layout, cleaner, split) as corpus:
+        paths = write_split(corpus.examples, output_folder, ["cleaned_text", "label"])
     written = read_split(spark, *paths, "cleaned_text string, label int")
     return written.groupBy("split_name", "label").agg(F.count("*").alias("n_rows"))
+
+
+def _labelled_records(spark: SparkSession, input_path: str, layout: ExportFormat) -> DataFrame:
+    """Every record with its block of its file. A malformed or neutral one has no label or text."""
+    sentiment = parse_number(layout.sentiment)
+    is_labelled = ~F.col("is_malformed") & ~is_neutral(sentiment)
+    return scan_records(spark, input_path, layout).select(
+        F.xxhash64("source_file").alias("file"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("_metadata.file_size").alias("file_bytes"),
+        "is_malformed",
+        sum(F.col(name).isNull().cast("int") for name in layout.fields).alias("missing_cells"),
+        F.when(is_labelled, binary_label(sentiment)).alias("label"),
+        F.when(is_labelled, layout.text).alias("raw_text"),
+    )
+
+
+def _block_origins(records: DataFrame) -> DataFrame:
+    """For each block: the ``row`` number at which its file would start, and the file's identity."""
+    blocks = records.groupBy("file", "block_start").agg(
+        F.min("row").alias("first"), F.count("*").alias("n"), F.bit_xor("digest").alias("digest")
+    )
+    in_file = Window.partitionBy("file")
+    earlier = F.sum("n").over(in_file.orderBy("block_start")) - F.col("n")
+    digest = F.xxhash64(F.bit_xor("digest").over(in_file), F.sum("n").over(in_file))
+    origins = blocks.withColumns({"origin": F.col("first") - earlier, "file_digest": digest})
+    copy = F.dense_rank().over(Window.partitionBy("file_digest").orderBy("file"))
+    return origins.select("file", "block_start", "origin", "file_digest", copy.alias("file_copy"))
+
+
+def _report(
+    records: DataFrame, input_path: str, layout: ExportFormat, split: SplitSettings
+) -> CorpusReport:
+    kinds = records.groupBy("is_malformed", "label", "has_words")
+    n_malformed, missing_cells, loaded, usable = 0, 0, Counter(), Counter()
+    for kind in kinds.agg(F.count("*").alias("n"), F.sum("missing_cells").alias("cells")).collect():
+        if kind.is_malformed:
+            n_malformed += kind.n
+            continue
+        missing_cells += kind.cells
+        loaded[kind.label] += kind.n
+        if kind.has_words:
+            usable[kind.label] += kind.n
+    if not loaded:
+        raise no_record_error(input_path, layout, n_malformed)
+
+    train = Counter(training_quotas(usable, split.test_size))
+    return CorpusReport(
+        rows_loaded=loaded.total(),
+        rows_malformed=n_malformed,
+        missing_cells=missing_cells,
+        rows_neutral=loaded[None],
+        rows_negative=loaded[0],
+        rows_positive=loaded[1],
+        rows_lost_in_cleaning=loaded[0] + loaded[1] - usable.total(),
+        train_rows=train.total(),
+        train_negative=train[0],
+        train_positive=train[1],
+        test_rows=usable.total() - train.total(),
+    )

@@ -1,12 +1,15 @@
 """The tables, stop lists and models of a data folder, in the shapes that the queries start from."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewtone.functions.terms import Analyzer
 from reviewtone.models.sentiment import SentimentModel, SentimentTrainer
 from reviewtone.models.tfidf import TfidfVectorizer
 from reviewtone.operators.preparation import processed_corpus, review_corpus
-from reviewtone.runtime import new_folder
+from reviewtone.runtime import new_folder, work_area
 from reviewtone.sources.registry import ModelRegistry
 from reviewtone.sources.review_files import unpack_archive
 from reviewtone.sources.tables import read_table, read_text_table, stop_list
@@ -51,6 +54,15 @@ def export_folder(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
+@contextmanager
+def staged_exports(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    """Like ``export_folder``, but the files are removed when the block ends."""
+    with work_area(spark, "exports") as work:
+        folder = f"{work.folder}/files"
+        unpack_archive(read_table(spark, data_dir, "review_files"), folder)
+        yield folder
+
+
 def stop_words(spark: SparkSession, data_dir: str, *list_names: str) -> tuple[str, ...]:
     """The words of the lists ``cleaning``, ``vectorizer`` or both."""
     return stop_list(read_table(spark, data_dir, "stop_words"), *list_names)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewtone.operators.preparation import load_profile
-from reviewtone.plans.raw_corpus import export_split, load_raw_corpus
+from reviewtone.plans.raw_corpus import export_split, preview_corpus
 from reviewtone.queries import inputs
 from reviewtone.runtime import new_folder
 from reviewtone.sources.review_files import FIELDS, archive_file_id, read_records, scan_records
@@ -46,9 +46,11 @@ def read_processed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_corpus_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw records each step towards training drops, and the split that is left."""
-    return load_raw_corpus(spark, inputs.export_folder(spark, data_dir)).report()
+    with inputs.staged_exports(spark, data_dir) as exports:
+        return preview_corpus(spark, exports).table(spark)
 
 
 def prepare_split_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the raw exports into train and test CSV files, and count the rows of each label."""
-    return export_split(spark, inputs.export_folder(spark, data_dir), new_folder(spark, "split"))
+    with inputs.staged_exports(spark, data_dir) as exports:
+        return export_split(spark, exports, new_folder(spark, "split"))

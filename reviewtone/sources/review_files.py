@@ -28,7 +28,8 @@ class ExportFormat:
     """The layout of the files: their fields, and the positions of the sentiment and the text.
 
     Quoted line breaks force each file to be read by one task. Turn ``multiline`` off for exports
-    that have none, and Spark will split large files.
+    that have none, and Spark will split large files. The reader sets aside a few bytes for each of
+    ``max_fields``, and fails on a line that has even more.
     """
 
     fields: tuple[str, ...] = FIELDS
@@ -37,6 +38,7 @@ class ExportFormat:
     encoding: str = "UTF-8"
     header: bool = False
     multiline: bool = True
+    max_fields: int = 1_000_000
 
     def __post_init__(self) -> None:
         for position in (self.sentiment_position, self.text_position):
@@ -57,7 +59,7 @@ class ExportFormat:
         return ", ".join(f"`{name}` string" for name in (*self.fields, _SURPLUS))
 
     @property
-    def options(self) -> dict[str, str | bool]:
+    def options(self) -> dict[str, str | int]:
         return {
             "sep": "\t",
             **DOUBLED_QUOTES,
@@ -67,6 +69,7 @@ class ExportFormat:
             "encoding": self.encoding,
             "header": self.header,
             "multiLine": self.multiline,
+            "maxColumns": self.max_fields,
             "recursiveFileLookup": True,
         }
 
@@ -83,10 +86,19 @@ def read_records(
     spark: SparkSession, path: str, layout: ExportFormat = ExportFormat()
 ) -> DataFrame:
     """The well-formed records under ``path``. Fails if there are none."""
-    records = _well_formed(scan_records(spark, path, layout))
-    if records.isEmpty():
-        raise ValueError(f"The review export at {path} holds no record")
-    return records
+    records = scan_records(spark, path, layout)
+    if _well_formed(records).isEmpty():
+        raise no_record_error(path, layout, records.count())
+    return _well_formed(records)
+
+
+def no_record_error(path: str, layout: ExportFormat, n_malformed: int) -> ValueError:
+    """The error for an export without a well-formed record, with the likely cause."""
+    hint = (
+        f": all {n_malformed:,} have more than {len(layout.fields)} fields."
+        " Declare the others with --fields or ExportFormat.fields"
+    )
+    return ValueError(f"The review export at {path} holds no record{hint if n_malformed else ''}")
 
 
 def stream_records(
@@ -114,6 +126,8 @@ def unpack_archive(archive: DataFrame, folder: str) -> None:
         return
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not os.path.isdir(mount):
+            raise FileNotFoundError(f"{mount} is not on a mount that the executors share")
         for batch in batches:
             for file_id, content in zip(batch["file_id"].to_pylist(), batch["file_bytes"]):
                 # Readers skip the hidden draft, so a lost or repeated task leaves no torn file.
