@@ -105,9 +105,7 @@ def class_report(
         values = (measure(column).alias(column) for column in _MEASURES)
         return F.struct(name.alias("row_name"), *values, support.alias("support"))
 
-    class_id = F.col("class_id")
-    names = (F.when(class_id == number, name) for number, name in (class_names or {}).items())
-    class_row = report_row(F.coalesce(*names, class_id.cast("string")), F.col, F.col("support"))
+    class_row = report_row(class_name("class_id", class_names), F.col, F.col("support"))
     total = F.sum("support")
     averages = F.array(
         report_row(F.lit("accuracy"), lambda _: _accuracy(), total),
@@ -118,6 +116,12 @@ def class_report(
     return class_metrics(cells, by).groupBy(*by).agg(rows).select(*by, F.inline("rows"))
 
 
+def class_name(column: str, class_names: Mapping[int, str] | None) -> Column:
+    """The name of the class in a column, or its number if it has none."""
+    names = (F.when(F.col(column) == number, name) for number, name in (class_names or {}).items())
+    return F.coalesce(*names, F.col(column).cast("string"))
+
+
 def _accuracy() -> Column:
     return F.sum("correct") / F.sum("support")
 

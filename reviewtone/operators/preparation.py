@@ -43,11 +43,15 @@ def review_corpus(reviews: DataFrame, cleaner: Cleaner = Cleaner()) -> DataFrame
 
 
 def processed_corpus(
-    rows: DataFrame, text_column: str = "cleaned_text", label_column: str = "sentiment"
+    rows: DataFrame,
+    text_column: str = "cleaned_text",
+    label_column: str = "sentiment",
+    classes: Sequence[int] = (0, 1),
 ) -> DataFrame:
-    """The rows of a processed split with a text and a label of 0 or 1, as ``text``, ``label``."""
+    """The rows of a processed split with a ``text`` and a ``label`` among ``classes``."""
     require_columns(rows, "split_name")
-    usable = complete_pairs(rows, text_column, label_column).where(F.col(label_column).isin(0, 1))
+    complete = complete_pairs(rows, text_column, label_column)
+    usable = complete.where(F.col(label_column).isin(*classes))
     return usable.withColumns({"text": F.col(text_column), "label": F.col(label_column)})
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewtone.functions.scores import CLASS_NAMES, at_decimals
@@ -11,17 +11,21 @@ from reviewtone.models.classifier import MAX_CLASSES
 from reviewtone.models.sentiment import SentimentModel
 from reviewtone.operators.joins import side_by_side
 from reviewtone.operators.metrics import (
+    class_metrics,
+    class_name,
     class_report,
     confusion_cells,
     confusion_matrix,
     summary_metrics,
 )
 from reviewtone.operators.preparation import processed_corpus
-from reviewtone.operators.roc import binary_scores, overall_auc, roc_curve
-from reviewtone.operators.splitting import TEST, side
+from reviewtone.operators.roc import binary_scores, class_auc, overall_auc, roc_curve
+from reviewtone.operators.splitting import TEST, require_both_sides, side
 from reviewtone.runtime import checkpoint, collect_bounded, run_together, small_table
 from reviewtone.sources.tables import write_table
 
+_CELLS = "label int, prediction int, n bigint"
+
 
 def evaluate_on_split(
     model: SentimentModel,
@@ -29,14 +33,28 @@ def evaluate_on_split(
     report_folder: str,
     text_column: str = "cleaned_text",
     label_column: str = "sentiment",
+    class_names: Mapping[int, str] | None = None,
 ) -> DataFrame:
-    """Score the test side of a processed split, write the reports and return the metrics.
+    """``evaluate_model`` on the test side of a processed split. Fails if a side is absent."""
+    require_both_sides(split)
+    corpus = processed_corpus(split, text_column, label_column, model.classifier.classes)
+    return evaluate_model(model, side(corpus, TEST), report_folder, class_names)
+
 
-    Without any usable test row, ``n`` is 0 and the metrics are null.
+def evaluate_model(
+    model: SentimentModel,
+    corpus: DataFrame,
+    report_folder: str,
+    class_names: Mapping[int, str] | None = None,
+) -> DataFrame:
+    """Score each ``text`` whose ``label`` the model knows, write the reports, return the metrics.
+
+    Without any such row, ``n`` is 0 and the metrics are null.
     """
-    corpus = processed_corpus(split, text_column, label_column)
-    predictions = model.predict(side(corpus, TEST)).select("label", "prediction", "probabilities")
-    return write_reports(checkpoint(predictions), report_folder)
+    classes = model.classifier.classes
+    scored = model.predict(corpus.where(F.col("label").isin(*classes)))
+    predictions = checkpoint(scored.select("label", "prediction", "probabilities"))
+    return write_reports(predictions, report_folder, classes, class_names)
 
 
 def write_reports(
@@ -49,13 +67,14 @@ def write_reports(
 
     ``predictions`` is a stored table of ``label``, ``prediction`` and the ``probabilities`` of
     ``classes``. The curve is empty unless there are two classes and both occur, which keeps the
-    curve of an earlier run from being taken for this one's. Returns the metrics.
+    curve of an earlier run from being taken for this one's. With more than two classes there is
+    also ``class_quality``, which has each one's AUC against the rest. Returns the metrics.
     """
     spark = predictions.sparkSession
     if class_names is None and tuple(classes) == (0, 1):
         class_names = CLASS_NAMES
     counted = collect_bounded(confusion_cells(predictions), MAX_CLASSES**2, "pairs of classes")
-    cells = small_table(spark, counted, "label int, prediction int, n bigint").coalesce(1)
+    cells = small_table(spark, counted, _CELLS).coalesce(1)
     ranked = predictions.select(
         (F.array_position(F.lit(list(classes)), F.col("label")) - 1).alias("label"),
         F.transform("probabilities", lambda p: at_decimals(p)).alias("probabilities"),
@@ -68,11 +87,48 @@ def write_reports(
     def write_curve() -> None:
         write_table(roc_curve(binary_scores(ranked)), folder, "roc_points")
 
+    def write_class_quality() -> None:
+        if len(classes) > 2:
+            quality = _class_quality(cells, ranked, classes, class_names)
+            write_table(quality, folder, "class_quality")
+
+    names = {f"{each}_name": class_name(each, class_names) for each in ("label", "prediction")}
     metrics, *_ = run_together(
         spark,
         write_metrics,
         write_curve,
+        write_class_quality,
         partial(write_table, class_report(cells, class_names=class_names), folder, "class_report"),
-        partial(write_table, confusion_matrix(cells), folder, "confusion"),
+        partial(write_table, _full_matrix(cells, classes).withColumns(names), folder, "confusion"),
     )
     return metrics
+
+
+def _full_matrix(cells: DataFrame, classes: Sequence[int]) -> DataFrame:
+    """The confusion matrix over all of a model's classes, whether or not they occur."""
+    diagonal = small_table(cells.sparkSession, [(each, each, 0) for each in classes], _CELLS)
+    return confusion_matrix(cells.union(diagonal).coalesce(1))
+
+
+def _class_quality(
+    cells: DataFrame,
+    ranked: DataFrame,
+    classes: Sequence[int],
+    class_names: Mapping[int, str] | None,
+) -> DataFrame:
+    """A row for each class, and their support-weighted mean, which is null if any value is."""
+    measures = ("precision_value", "recall_value", "f1_value", "roc_auc")
+    aucs = class_auc(ranked).select(
+        F.lit(list(classes))[F.col("class_id")].alias("class_id"), F.col("auc").alias("roc_auc")
+    )
+    per_class = side_by_side(class_metrics(_full_matrix(cells, classes)), aucs, ["class_id"])
+
+    def weighted(name: str) -> Column:
+        mean = F.try_divide(F.sum(F.col(name) * F.col("support")), F.sum("support"))
+        return F.when(F.count(name) == len(classes), mean).alias(name)
+
+    own = F.struct(class_name("class_id", class_names).alias("row_name"), "support", *measures)
+    total = F.sum("support").alias("support")
+    mean = F.struct(F.lit("weighted avg").alias("row_name"), total, *map(weighted, measures))
+    rows = F.array_append(F.collect_list(own), mean).alias("rows")
+    return per_class.agg(rows).select(F.inline("rows"))

@@ -1,21 +1,23 @@
-"""The training jobs. Each writes ``model``, ``reports`` and ``predictions`` into one folder."""
+"""The training jobs. Each writes its ``model`` and its ``reports`` into one folder."""
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewtone.models.sentiment import SentimentModel, SentimentTrainer
 from reviewtone.operators.interpretation import coefficient_summary, strongest_terms
 from reviewtone.operators.preparation import processed_corpus
 from reviewtone.operators.splitting import TEST, TRAIN, require_both_sides, side
-from reviewtone.plans.evaluation import write_reports
-from reviewtone.plans.raw_corpus import RawCorpus, SplitSettings, load_raw_corpus
+from reviewtone.plans.evaluation import evaluate_model, write_reports
+from reviewtone.plans.raw_corpus import SplitSettings, load_raw_corpus
 from reviewtone.runtime import run_together
-from reviewtone.sources.model_files import save_model
+from reviewtone.sources.model_files import load_model, save_model
 from reviewtone.sources.review_files import ExportFormat
-from reviewtone.sources.tables import write_table
+from reviewtone.sources.tables import read_table, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -43,13 +45,14 @@ def train_from_exports(
 
     The predictions cover both sides, so that a gap between them shows overfitting.
     """
-    corpus = load_raw_corpus(spark, input_path, layout, trainer.cleaner, split)
-    model, _ = run_together(
-        spark,
-        partial(trainer.fit, side(corpus.examples, TRAIN), "cleaned_text"),
-        partial(_report_corpus, corpus, f"{output_folder}/reports"),
-    )
-    return _publish(model, model.predict(corpus.examples, "cleaned_text"), output_folder)
+    with load_raw_corpus(spark, input_path, layout, trainer.cleaner, split) as corpus:
+        logger.info("%s", corpus.report)
+        model, _ = run_together(
+            spark,
+            partial(trainer.fit, side(corpus.examples, TRAIN), "cleaned_text"),
+            partial(write_table, corpus.report.table(spark), f"{output_folder}/reports", "corpus"),
+        )
+        return _publish(model, model.predict(corpus.examples, "cleaned_text"), output_folder)
 
 
 def train_on_split(
@@ -67,9 +70,28 @@ def train_on_split(
     return _publish(model, predictions, output_folder)
 
 
-def _report_corpus(corpus: RawCorpus, report_folder: str) -> None:
-    report = write_table(corpus.report(), report_folder, "corpus")
-    logger.info("Corpus: %s", report.first().asDict())
+def train_multiclass(
+    corpus: DataFrame,
+    class_names: Mapping[int, str],
+    output_folder: str,
+    trainer: SentimentTrainer = SentimentTrainer(),
+) -> DataFrame:
+    """Fit and save a model of three or more named classes, and evaluate the copy that loads.
+
+    ``corpus`` has ``text``, ``label`` and ``split_name``. Returns the report ``class_quality``.
+    Fails unless every class has training rows and there are test rows.
+    """
+    spark, reports = corpus.sparkSession, f"{output_folder}/reports"
+    named = corpus.where(F.col("label").isin(*class_names))
+    require_both_sides(named)
+    model = trainer.fit(side(named, TRAIN))
+    model.classifier.require_classes(class_names)
+    save_model(spark, model, f"{output_folder}/model")
+    write_table(model.vectorizer.fit_report(spark), reports, "features")
+
+    saved = load_model(spark, f"{output_folder}/model")
+    evaluate_model(saved, side(named, TEST), reports, class_names)
+    return read_table(spark, reports, "class_quality")
 
 
 def _publish(model: SentimentModel, predictions: DataFrame, folder: str) -> TrainingResult:
@@ -85,6 +107,7 @@ def _publish(model: SentimentModel, predictions: DataFrame, folder: str) -> Trai
         spark,
         evaluate,
         partial(save_model, spark, model, f"{folder}/model"),
+        partial(write_table, model.vectorizer.fit_report(spark), reports, "features"),
         partial(write_table, strongest_terms(weights, REPORTED_TERMS), reports, "strongest_terms"),
         partial(write_table, coefficient_summary(weights), reports, "coefficient_summary"),
     )

@@ -34,7 +34,8 @@ def test_binary_reports(spark, tmp_path):
     write_reports(binary_predictions(spark, BINARY), str(tmp_path))
 
     assert_report(tmp_path, "metrics", [(8, 0.625, 0.65625, 0.625, 0.630952, 0.7)])
-    assert_report(tmp_path, "confusion", [(0, 0, 2), (0, 1, 1), (1, 0, 2), (1, 1, 3)])
+    cells, names = [(0, 0, 2), (0, 1, 1), (1, 0, 2), (1, 1, 3)], ("Negative", "Positive")
+    assert_report(tmp_path, "confusion", [(i, j, n, names[i], names[j]) for i, j, n in cells])
     report = [
         ("Negative", 0.5, 0.666667, 0.571429, 3),
         ("Positive", 0.75, 0.6, 0.666667, 5),
