@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from reviewtone.operators.preparation import complete_pairs
 from reviewtone.queries import loading
 from reviewtone.runtime import small_table
-from reviewtone.sources import storage
+from reviewtone.sources import keyed_table, storage
 from reviewtone.sources.delimited import MISSING_MARKERS
 from reviewtone.sources.keyed_table import KeyedTable
-from reviewtone.sources.review_files import ExportFormat, read_records
+from reviewtone.sources.review_files import ExportFormat, read_records, scan_records
 from reviewtone.sources.split_files import read_split, write_split
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows
+from tests.support.sessions import rows_scanned, session_setting
 
 # Made up for the test: one line for each kind of dirt, with a deliberately invalid byte.
 DIRTY_EXPORT = (
@@ -42,6 +43,12 @@ def test_a_dirty_export(spark, tmp_path, multiline):
     assert rows == expected
 
 
+def test_a_very_wide_line_is_only_malformed(spark, tmp_path):
+    (tmp_path / "export.tsv").write_bytes(b"1\ta\n" + b"x\t" * 21_000 + b"x\n-1\tb\n")
+    records = scan_records(spark, str(tmp_path)).collect()
+    assert [record.is_malformed for record in records] == [False, True, False]
+
+
 def test_an_export_with_another_layout(spark, tmp_path):
     layout = ExportFormat(("body", "stars"), 1, 0, encoding="ISO-8859-1", header=True)
     content = b'body\tstars\n"caf\xe9\r\nau lait"\t1\n'
@@ -146,9 +153,10 @@ class TestKeyedTable:
         states = [dict(table.read(as_of=version).collect()) for version in range(4)]
         assert states == [{"a": 1, "b": 1}, {"a": 2, "b": 1, "c": 2}, {"a": 2}, {"b": 5}]
         assert table.lookup(self.rows(table, c=0, z=0), as_of=1).collect() == [("c", 2)]
-        assert len(list(tmp_path.glob("table/*-snapshot"))) == 2
+        assert len(list(tmp_path.glob("table/*/*/*-snapshot"))) == 2
 
-    def test_a_lookup_pushes_its_key_range_into_the_scan(self, table, capsys):
+    def test_a_lookup_pushes_its_key_range_into_the_scan(self, table, capsys, monkeypatch):
+        monkeypatch.setattr(keyed_table, "MAX_SOUGHT_KEYS", 1)
         table.replace(self.rows(table, a=1, m=2, z=3), version=0)
         table.lookup(self.rows(table, k=0, p=0)).explain("formatted")
         assert "GreaterThanOrEqual(name,k), LessThanOrEqual(name,p)" in capsys.readouterr().out
@@ -163,6 +171,39 @@ class TestKeyedTable:
     def test_an_unfinished_version_is_not_seen(self, table, tmp_path):
         table.upsert(self.rows(table, a=1), 1)
         unmarked = self.rows(table, a=2).write.options(**dict.fromkeys(storage.MARK_SUCCESS, False))
-        unmarked.parquet(str(tmp_path / "table" / f"{2:012d}-changes"))
+        unmarked.parquet(str(next(tmp_path.glob("table/*/*")) / f"{2:012d}-changes"))
         assert table.latest_version() == 1
         assert table.read().collect() == [("a", 1)]
+
+    def test_a_few_changes_are_folded_without_rewriting_the_table(self, table, tmp_path):
+        expected = {f"key{number}": 1 for number in range(20)}
+        table.replace(self.rows(table, **expected), version=0)
+        for version in range(1, 6):
+            table.upsert(self.rows(table, **{f"key{version}": version}), version, F.col("n") == 1)
+        expected |= {f"key{version}": version for version in range(2, 6)}
+        del expected["key1"]
+
+        assert dict(table.read().collect()) == expected
+        assert len(list(tmp_path.glob("table/*/*/*-snapshot"))) == 1
+        assert len(list(tmp_path.glob("table/*/*/*-since-0"))) == 3
+
+    def test_old_versions_are_not_listed(self, table, monkeypatch):
+        for version in (7, 150, 20_000):
+            table.replace(self.rows(table, a=version), version)
+        list_names, seen = storage.child_names, []
+
+        def recording(spark, path):
+            seen.extend(list_names(spark, path))
+            return list_names(spark, path)
+
+        monkeypatch.setattr(storage, "child_names", recording)
+        assert table.read().collect() == [("a", 20_000)]
+        assert [name for name in seen if "snapshot" in name] == [f"{20_000:012d}-snapshot"]
+
+    def test_scattered_keys_read_a_small_part_of_a_large_table(self, spark, tmp_path):
+        table = KeyedTable(spark, str(tmp_path), "id bigint, score double", ["id"])
+        table.replace(spark.range(2_000_000).withColumn("score", F.rand(1)), version=0)
+        found = table.lookup(spark.range(5, 2_000_000, 200_000))
+        with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+            assert len(found.collect()) == 10
+            assert rows_scanned(found) < 20_000
