@@ -18,6 +18,7 @@ from reviewtone.streaming.monitors import (
 )
 from reviewtone.streaming.online_training import OnlineTraining
 from reviewtone.streaming.product_totals import ProductTotals
+from reviewtone.streaming.review_queue import ReviewQueue
 from reviewtone.streaming.runner import StreamOptions
 from reviewtone.streaming.scoring import RequestScoring, RolloverScoring
 from reviewtone.streaming.verdicts import LiveConfusion
@@ -80,6 +81,12 @@ def watch_verdicts(spark: SparkSession, arguments: Namespace) -> None:
     _run(job, arguments, *(_stream(spark, arguments, kind) for kind in ("requests", "verdicts")))
 
 
+def queue_unclear(spark: SparkSession, arguments: Namespace) -> None:
+    """Keep the list of unclear requests that still await a human verdict."""
+    job = ReviewQueue(spark, arguments.output, options.model(spark, arguments))
+    _run(job, arguments, *(_stream(spark, arguments, kind) for kind in ("requests", "verdicts")))
+
+
 def watch_changes(spark: SparkSession, arguments: Namespace) -> None:
     """Keep scored reviews and product totals current as reviews change."""
     job = ProductTotals(spark, arguments.output, options.model(spark, arguments))
@@ -115,6 +122,7 @@ def add_commands(commands: Any) -> None:
     add(watch_terms, ["requests"], model, options.add_stop_words, _add_lateness)
     add(watch_runs, ["log"], _add_lateness)
     add(watch_verdicts, ["requests", "verdicts"], model)
+    add(queue_unclear, ["requests", "verdicts"], model)
     add(watch_changes, ["changes"], model).add_argument("--reviews", required=True)
     add(learn, ["requests", "verdicts"], model)
 

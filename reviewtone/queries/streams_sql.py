@@ -77,6 +77,10 @@ SELECT label, prediction, count(request_id) AS n
 FROM (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) AS cells (label, prediction)
 LEFT JOIN matches USING (label, prediction) GROUP BY label, prediction"""
 
+UNJUDGED_UNCLEAR_REQUESTS = f"""{_SCORED_REQUESTS}
+SELECT request_id, product_id, review_text, p AS p_positive, confidence
+FROM scored ANTI JOIN request_labels USING (request_id) WHERE confidence < 0.6"""
+
 PRODUCT_TOTALS = f"""
 WITH {docs(CHANGED_REVIEWS)}, {SCORED}
 SELECT product_id, count(*) AS n_reviews, count(*) FILTER (p > 0.5) AS n_positive,

@@ -20,6 +20,7 @@ from reviewtone.streaming.monitors import (
 )
 from reviewtone.streaming.online_training import OnlineTraining
 from reviewtone.streaming.product_totals import ProductTotals
+from reviewtone.streaming.review_queue import ReviewQueue
 from reviewtone.streaming.runner import StreamOptions
 from reviewtone.streaming.scoring import RequestScoring, RolloverScoring
 from reviewtone.streaming.verdicts import LiveConfusion
@@ -106,6 +107,22 @@ def test_live_confusion(spark, odd_dir, model, output, replay):
     assert_same_table(cells, run_sql(odd_dir, streams_sql.CONFUSION_AGAINST_VERDICTS))
 
 
+def test_review_queue(spark, odd_dir, model, output, replay):
+    job = ReviewQueue(spark, output, model)
+    queue = replay(job, ["score_requests", "request_labels"], crash=(job.queue, "upsert"))
+    assert_same_table(queue, run_sql(odd_dir, streams_sql.UNJUDGED_UNCLEAR_REQUESTS))
+
+
+def test_a_judged_request_never_returns_to_the_queue(spark, model, tmp_path, output):
+    job, tables = ReviewQueue(spark, output, model), ("score_requests", "request_labels")
+    requests = [(number, None, "unheard of", None, NEW_YEAR) for number in (1, 2, 3)]
+    for judged, waiting in [(1, [2, 3]), (2, [3]), (9, [3])]:
+        for name, rows in zip(tables, [requests, [(judged, judged, None, NEW_YEAR)]]):
+            write_table(tmp_path, name, rows, f"part-{judged}")
+        job.start(*(stream_table(spark, str(tmp_path), name) for name in tables)).awaitTermination()
+        assert sorted(row.request_id for row in job.read().collect()) == waiting
+
+
 def test_product_totals(spark, odd_dir, model, output, replay):
     job = ProductTotals(spark, output, model)
     reviews = inputs.reviews(spark, odd_dir)
@@ -190,7 +207,9 @@ def test_online_training_does_not_learn_a_repeated_verdict_again(spark, model, t
     for delivery in ("first", "again"):
         for name in tables:
             write_table(tmp_path, name, odd_rows()[name], delivery)
-        job.start(*(stream_table(spark, str(tmp_path), name) for name in tables)).awaitTermination()
+        query = job.start(*(stream_table(spark, str(tmp_path), name) for name in tables))
+        query.awaitTermination()
+    assert not query.lastProgress.stateOperators
     assert [row.version for row in job.read().collect()] == [1]
 
 
