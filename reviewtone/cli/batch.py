@@ -7,13 +7,16 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from reviewtone.cli import options
+from reviewtone.models.sentiment import SentimentTrainer
 from reviewtone.operators.preparation import review_corpus
 from reviewtone.plans.evaluation import evaluate_on_split
 from reviewtone.plans.raw_corpus import export_split
 from reviewtone.plans.refit import refit_model
+from reviewtone.plans.release import release_if_better
 from reviewtone.plans.scored_reviews import ScoredReviews
 from reviewtone.plans.scoring import score_table
 from reviewtone.plans.term_counts import TermCounts
+from reviewtone.plans.themes import discover_themes
 from reviewtone.plans.training import train_from_exports, train_on_split
 from reviewtone.runtime import small_table, spread
 from reviewtone.sources.model_files import save_vectorizer
@@ -60,16 +63,34 @@ def train_split(spark: SparkSession, arguments: Namespace) -> None:
 
 def evaluate(spark: SparkSession, arguments: Namespace) -> None:
     """Write the reports of a saved model on the test side of a processed split."""
+    model, names = options.model(spark, arguments), arguments.class_names
+    class_names = dict(zip(model.classifier.classes, names, strict=True)) if names else None
     metrics = evaluate_on_split(
-        options.model(spark, arguments),
+        model,
         options.processed_split(spark, arguments),
         arguments.output,
         arguments.text_column,
         arguments.label_column,
+        class_names,
     )
     metrics.show()
 
 
+def release(spark: SparkSession, arguments: Namespace) -> None:
+    """Train a candidate, and publish it if it beats the model in force on the newest reviews."""
+    trainer = SentimentTrainer(options.vectorizer(spark, arguments), options.solver(arguments))
+    folders = (arguments.reviews, arguments.registry, arguments.output)
+    release_if_better(spark, *folders, trainer).show()
+
+
+def themes(spark: SparkSession, arguments: Namespace) -> None:
+    """Group the negatively scored reviews into the issues that they share."""
+    reviews, model = spread(read_parquet(spark, arguments.reviews)), options.model(spark, arguments)
+    stop_words = options.stop_words(spark, arguments, "vectorizer")
+    found = discover_themes(reviews, model, stop_words, arguments.output, arguments.count)
+    found.orderBy("theme_id").show(arguments.count + 1, truncate=60)
+
+
 def score(spark: SparkSession, arguments: Namespace) -> None:
     """Score every text of a Parquet table with a saved model."""
     score_table(
@@ -133,7 +154,18 @@ def add_commands(commands: Any) -> None:
     add(commands, train, options.add_exports, output, options.add_holdout, options.add_trainer)
     add(commands, prepare, options.add_exports, output, options.add_holdout, options.add_cleaning)
     add(commands, train_split, options.add_processed_split, output, options.add_trainer)
-    add(commands, evaluate, options.add_processed_split, model, output)
+
+    parser = add(commands, evaluate, options.add_processed_split, model, output)
+    parser.add_argument("--class-names", nargs="+", help="one for each class, in ascending order")
+
+    settings = (options.add_stop_words, options.add_vocabulary, options.add_solver)
+    parser = add(commands, release, output, *settings)
+    parser.add_argument("--reviews", required=True, help="a Parquet table of labelled reviews")
+    parser.add_argument("--registry", required=True, help="the folder of the released models")
+
+    parser = add(commands, themes, model, output, options.add_stop_words)
+    parser.add_argument("--reviews", required=True, help="a Parquet table of reviews")
+    parser.add_argument("--count", type=int, default=12, help="how many themes to look for")
 
     parser = add(commands, score, model, output)
     parser.add_argument("--input", required=True, help="a Parquet table")

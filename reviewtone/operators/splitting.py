@@ -96,6 +96,32 @@ def stable_split(
     return rows.withColumn("split_name", F.when(is_test, TEST).otherwise(TRAIN))
 
 
+def latest_split(
+    rows: DataFrame, order: Sequence[Column], test_size: float = DEFAULT_TEST_SIZE
+) -> DataFrame:
+    """Add ``split_name``, testing the last rows by the integers ``order``, which identify a row.
+
+    Histograms find the first test row's value in each column in turn, so ties cost no sort either.
+    """
+    _require_share(test_size)
+    size = rows.count()
+    rank = size - math.ceil(Fraction(str(test_size)) * size)
+    is_later, is_tied = F.lit(False), F.lit(True)
+    for column in order:
+        if rank:
+            tied = rows.where(is_tied).select(F.lit(0).alias("stratum"), column.alias("hash"))
+            cut = _Cut(0, rank, size)
+            shift = _HASH_BITS
+            while shift:
+                shift = 0 if cut.size <= _ROWS_IN_LAST_PASS else max(shift - _BITS_PER_PASS, 0)
+                in_range = tied.where(F.col("hash").between(cut.low, cut.high))
+                cut.narrow(_histograms(in_range, shift)[0], shift)
+            is_later |= is_tied & (column > cut.low)
+            is_tied &= column == cut.low
+            rank, size = cut.rank, cut.size
+    return rows.withColumn("split_name", F.when(is_later | is_tied, TEST).otherwise(TRAIN))
+
+
 def stratified_folds(
     rows: DataFrame, ids: Sequence[str], n_folds: int, seed: int = DEFAULT_SEED
 ) -> DataFrame:

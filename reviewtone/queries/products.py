@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewtone.operators import products
+from reviewtone.plans.themes import discover_themes
 from reviewtone.queries import inputs
+from reviewtone.runtime import new_folder
 
 
 def product_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,3 +26,13 @@ def product_complaint_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five terms that each product's negative reviews complain about most."""
     model = inputs.live_model(spark, data_dir)
     return products.complaint_terms(inputs.reviews(spark, data_dir), model)
+
+
+def discover_complaint_themes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The issues that products share: negatively scored reviews, grouped by what they say."""
+    return discover_themes(
+        inputs.reviews(spark, data_dir),
+        inputs.live_model(spark, data_dir),
+        inputs.stop_words(spark, data_dir, "cleaning", "vectorizer"),
+        new_folder(spark, "themes"),
+    )

@@ -17,25 +17,23 @@ from reviewtone.operators.joins import attach_lookup
 from reviewtone.operators.preparation import review_corpus
 from reviewtone.operators.splitting import TEST, TRAIN, side
 from reviewtone.plans.refit import refit_model
+from reviewtone.plans.release import release_if_better
 from reviewtone.plans.segment_models import fit_per_segment
-from reviewtone.plans.training import train_from_exports, train_on_split
+from reviewtone.plans.training import train_from_exports, train_multiclass, train_on_split
 from reviewtone.queries import inputs
 from reviewtone.runtime import new_folder, small_table
 from reviewtone.sources.model_files import load_model, save_model
-from reviewtone.sources.tables import read_table
+from reviewtone.sources.tables import read_table, table_path
 
-THREE_CLASSES = {-1: "p_negative", 0: "p_neutral", 1: "p_positive"}
+THREE_CLASSES = {-1: "Negative", 0: "Neutral", 1: "Positive"}
 THREE_CLASS_HOLDOUT_START = datetime(2024, 10, 1, tzinfo=UTC)
 
 
 def train_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole training job on the raw exports: each usable record with its side and score."""
-    result = train_from_exports(
-        spark,
-        inputs.export_folder(spark, data_dir),
-        new_folder(spark, "training"),
-        inputs.trainer(spark, data_dir),
-    )
+    folder, trainer = new_folder(spark, "training"), inputs.trainer(spark, data_dir)
+    with inputs.staged_exports(spark, data_dir) as exports:
+        result = train_from_exports(spark, exports, folder, trainer)
     return result.predictions.select(
         "cleaned_text", "label", "split_name", _p_positive(), "prediction"
     )
@@ -90,25 +88,41 @@ def bigram_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def three_class_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the later reviews with a negative/neutral/positive model fitted on the earlier ones."""
-    raw_text = F.col("review_text")
-    corpus = (
-        inputs.reviews(spark, data_dir)
-        .where(F.col("sentiment").isin(*THREE_CLASSES) & has_words(raw_text))
-        .withColumns({"text": strip_tags(raw_text), "label": F.col("sentiment")})
-    )
-    is_earlier = F.col("posted_at") < THREE_CLASS_HOLDOUT_START
-    model = inputs.trainer(spark, data_dir).fit(corpus.where(is_earlier))
-    if absent := set(THREE_CLASSES) - set(model.classifier.classes):
-        raise ValueError(f"There are no training rows of class {absent.pop()}")
+    corpus = _three_class_corpus(spark, data_dir)
+    model = inputs.trainer(spark, data_dir).fit(side(corpus, TRAIN))
+    model.classifier.require_classes(THREE_CLASSES)
 
     probabilities = (
-        F.col("probabilities")[index].alias(name)
+        F.col("probabilities")[index].alias(f"p_{name.lower()}")
         for index, name in enumerate(THREE_CLASSES.values())
     )
-    predictions = model.predict(corpus.where(~is_earlier))
+    predictions = model.predict(side(corpus, TEST))
     return predictions.select("review_id", *probabilities, "confidence", "prediction")
 
 
+def evaluate_multiclass_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall, F1 and AUC of each class of that model, once it is saved and loaded."""
+    return train_multiclass(
+        _three_class_corpus(spark, data_dir),
+        THREE_CLASSES,
+        new_folder(spark, "training"),
+        inputs.trainer(spark, data_dir),
+    )
+
+
+def release_model_if_better(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fresh model against the one in force. The data folder is left as it is, whichever wins."""
+    folder = new_folder(spark, "release")
+    return release_if_better(
+        spark,
+        reviews_path=table_path(data_dir, "reviews"),
+        registry_folder=data_dir,
+        report_folder=f"{folder}/reports",
+        trainer=inputs.trainer(spark, data_dir),
+        publish_folder=f"{folder}/registry",
+    )
+
+
 def per_category_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of one vectorizer and classifier for each product category."""
     categories = inputs.categories(spark, data_dir)
@@ -127,5 +141,17 @@ def refit_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_odds_ratio(small_table(spark, rows, schema))
 
 
+def _three_class_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw_text = F.col("review_text")
+    split_name = F.when(F.col("posted_at") < THREE_CLASS_HOLDOUT_START, TRAIN).otherwise(TEST)
+    return (
+        inputs.reviews(spark, data_dir)
+        .where(F.col("sentiment").isin(*THREE_CLASSES) & has_words(raw_text))
+        .dropna(subset=["posted_at"])
+        .withColumns({"text": strip_tags(raw_text), "label": F.col("sentiment")})
+        .withColumn("split_name", split_name)
+    )
+
+
 def _p_positive() -> Column:
     return F.col("probabilities")[1].alias("p_positive")

@@ -1,26 +1,47 @@
 """What the batch jobs write, when they fail, and that they can be stopped and run again."""
 
+import os
+import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from reviewtone import EmptyVocabularyError, LogisticTrainer, SingleClassError, load_model
+from reviewtone import (
+    EmptyVocabularyError,
+    LinearClassifier,
+    LogisticTrainer,
+    SentimentModel,
+    SingleClassError,
+    TfidfModel,
+    load_model,
+)
+from reviewtone.models import sentiment
 from reviewtone.models.candidates import Candidate
+from reviewtone.operators.features import matrix_stats
+from reviewtone.operators.splitting import side
+from reviewtone.plans import raw_corpus
 from reviewtone.plans.evaluation import evaluate_on_split
-from reviewtone.plans.raw_corpus import load_raw_corpus
 from reviewtone.plans.refit import refit_model
+from reviewtone.plans.release import release_if_better
 from reviewtone.plans.scored_reviews import ScoredReviews
 from reviewtone.plans.scoring import write_feature_table
 from reviewtone.plans.segment_models import fit_per_segment
 from reviewtone.plans.term_counts import TermCounts
+from reviewtone.plans.themes import discover_themes
 from reviewtone.plans.training import train_from_exports, train_on_split
-from reviewtone.queries import experiments, inputs, maintenance_sql, training
+from reviewtone.queries import experiments, inputs, maintenance_sql, scoring, training
+from reviewtone.runtime import WorkArea, small_table
+from reviewtone.sources.registry import ModelRegistry
+from reviewtone.sources.review_files import ExportFormat
 from reviewtone.sources.tables import read_table
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, assert_same_table, run_sql, stored_rows
 from tests.support.faults import Stop, stop_at_call
-from tests.support.odd_tables import odd_rows, write_odd_tables
+from tests.support.odd_tables import odd_rows, write_odd_tables, write_table
+from tests.support.sessions import session_setting
 
 
 def write_export(path, records):
@@ -46,6 +67,9 @@ def test_the_training_job_writes_its_model_and_every_report(spark, small_dir, tm
 
     (corpus,) = stored_rows(reports, "corpus")
     assert (corpus["train_rows"], corpus["test_rows"]) == (len(rows) - len(test), len(test))
+    train = result.model.vectorizer.transform(side(result.predictions, "train"), "cleaned_text")
+    stats = matrix_stats(train, result.model.vectorizer.size).drop("n_zero_rows")
+    assert stored_rows(reports, "features") == [pytest.approx(stats.first().asDict())]
 
     weights = load_model(spark, str(tmp_path / "model")).weights()
     assert weights == result.model.weights()
@@ -55,28 +79,53 @@ def test_the_training_job_writes_its_model_and_every_report(spark, small_dir, tm
     assert listed >= {("negative", by_strength[0]), ("positive", by_strength[-1])}
 
 
-def test_the_split_of_raw_records_does_not_depend_on_how_they_are_filed(spark, tmp_path):
+def test_the_split_of_raw_records_depends_on_neither_names_nor_tasks(spark, tmp_path, monkeypatch):
     records = [(1 if n % 3 else -1, "word " * (n % 40 + 1)) for n in range(200)]
-    records += [(1, "hot")] * 100
-    write_export(tmp_path / "one" / "all.tsv", records)
-    for part in range(3):
-        write_export(tmp_path / "many" / str(part) / "part.tsv", records[::-1][part::3])
+    for names in ("abcd", "zyxw"):
+        for name, part in zip(names, [records[::2], records[1::2], *[[(1, "hot")] * 50] * 2]):
+            write_export(tmp_path / names / name / "part.tsv", part)
+
+    def split(folder, layout=ExportFormat()):
+        with raw_corpus.load_raw_corpus(spark, str(tmp_path / folder), layout) as corpus:
+            return Counter(corpus.examples.collect())
+
+    expected = split("abcd")
+    assert 8 <= expected["hot", 1, "test"] <= 32
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "2k"):
+        assert split("zyxw", ExportFormat(multiline=False)) == expected
+    monkeypatch.setattr(raw_corpus, "OVERSIZED_BYTES", 5000)
+    assert split("zyxw") == expected
+
+
+def test_loading_exports_shuffles_no_text_and_leaves_nothing(spark, tmp_path, monkeypatch, capsys):
+    write_export(tmp_path / "export.tsv", [(1, "good"), (-1, "bad")] * 10)
+    store, folders = WorkArea.store, []
+
+    def explained(work, rows, purpose):
+        rows.explain("formatted")
+        folders.append(work.folder)
+        return store(work, rows, purpose)
 
-    one, many = (
-        Counter(load_raw_corpus(spark, str(tmp_path / name)).examples.collect())
-        for name in ("one", "many")
-    )
+    monkeypatch.setattr(WorkArea, "store", explained)
+    preview = raw_corpus.preview_corpus(spark, str(tmp_path))
+    assert not folders
+    with raw_corpus.load_raw_corpus(spark, str(tmp_path)) as corpus:
+        corpus.examples.explain("formatted")
+        assert corpus.report == preview
 
-    assert one == many
-    assert 8 <= one["hot", 1, "test"] <= 32
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled and not any("text" in columns for columns in shuffled)
+    assert not any(map(os.path.exists, folders))
 
 
 @pytest.mark.parametrize(
     ("records", "message"),
     [
-        ([], "no rows"),
+        ([], "no record"),
+        ([(1, "one\tfield too many")] * 3, "all 3 have more than 5 fields.*--fields"),
+        ([(0, "neutral")], "no rows"),
         ([(1, "good")] * 9 + [(-1, "bad")], "single row"),
-        ([(1, "same"), (-1, "same")] * 5, "vocabulary is empty"),
+        ([(1, "mug"), (-1, "mug")] * 5, "vocabulary is empty"),
     ],
 )
 def test_the_training_job_refuses_unusable_input(spark, tmp_path, records, message):
@@ -93,6 +142,70 @@ def test_jobs_on_a_split_need_both_sides_and_both_columns(spark, odd_dir, tmp_pa
         train_on_split(split.where("split_name = 'test'"), str(tmp_path))
     with pytest.raises(ValueError, match="'sentiment'"):
         evaluate_on_split(model, split.drop("sentiment"), str(tmp_path))
+    for absent in ("train", "test"):
+        with pytest.raises(ValueError, match=f"no {absent} side"):
+            evaluate_on_split(model, split.where(F.col("split_name") != absent), str(tmp_path))
+
+
+def test_a_test_side_of_only_unusable_rows_has_no_metrics(spark, tmp_path):
+    rows = [(1, "train", "good", 1), (2, "test", None, 1), (3, "test", "good", 5)]
+    write_odd_tables(tmp_path, processed_reviews=rows)
+    assert scoring.evaluate_saved_model(spark, str(tmp_path)).collect() == [(0, *[None] * 5)]
+
+
+def test_every_class_of_a_model_is_evaluated_even_if_it_never_occurs(spark, tmp_path):
+    vectorizer = TfidfModel(pa.table({"term": ["bad", "good"], "idf": [1.0, 1.0]}))
+    classifier = LinearClassifier(np.array([[1.0, 0], [0, 0], [0, 1.0]]), np.zeros(3), (-1, 0, 1))
+    rows = [("train", "", 0), ("test", "bad", -1), ("test", "good", -1), ("test", "good", 1)]
+    split = small_table(spark, rows, "split_name string, cleaned_text string, sentiment int")
+
+    model, names = SentimentModel(vectorizer, classifier), {-1: "Con", 1: "Pro"}
+    assert evaluate_on_split(model, split, str(tmp_path), class_names=names).first().n == 3
+
+    expected = [
+        ("Con", 2, 1.0, 0.5, 2 / 3, 0.75),
+        ("0", 0, 0.0, 0.0, 0.0, None),
+        ("Pro", 1, 0.5, 1.0, 2 / 3, 0.75),
+        ("weighted avg", 3, 5 / 6, 2 / 3, 2 / 3, None),
+    ]
+    assert_same_rows([row.values() for row in stored_rows(tmp_path, "class_quality")], expected)
+    confusion = stored_rows(tmp_path, "confusion")
+    cells = {(cell["label_name"], cell["prediction_name"]): cell["n"] for cell in confusion}
+    assert len(cells) == 9 and cells["Con", "Pro"] == 1
+
+
+def test_a_winning_candidate_is_published_once_despite_a_stop(spark, tmp_path):
+    for name in ("reviews", "saved_models", "model_terms"):
+        write_table(tmp_path, name, odd_rows()[name], "part")
+    registry = ModelRegistry(spark, str(tmp_path))
+
+    def winner():
+        folders = (f"{tmp_path}/reviews.parquet", str(tmp_path), f"{tmp_path}/reports")
+        return release_if_better(spark, *folders).where("is_live").first().model_role
+
+    with stop_at_call(ModelRegistry, "_append", 2), pytest.raises(Stop):
+        winner()
+    assert registry.latest().name == "termless"
+    assert [winner(), winner()] == ["candidate", "incumbent"]
+    assert len(registry.releases()) == len(odd_rows()["saved_models"]) + 1
+    (features,) = stored_rows(tmp_path / "reports", "features")
+    assert registry.model(registry.latest().name).vectorizer.size == features["n_terms"]
+
+
+def test_complaints_are_grouped_by_their_issue_and_not_by_their_product(spark, odd_dir, tmp_path):
+    texts = ["leaky seal drips", "stale mouldy smell", "great", "great", "lovely"]
+    nouns = {1: "kettle", 2: "flask", 3: "jar"}
+    rows = [(key, f"{text} {noun}") for key, noun in nouns.items() for text in texts * 2 * key]
+    rows = [(number, *row) for number, row in enumerate([*rows, (None, "awful"), (1, None)])]
+    reviews = small_table(spark, rows, "review_id bigint, product_id bigint, review_text string")
+    model = inputs.live_model(spark, odd_dir)
+
+    themes = discover_themes(reviews, model, (), str(tmp_path), n_themes=2).collect()
+
+    found = [(sorted(row.terms.split(",")), *row[1:3], row.top_products) for row in themes]
+    expected = [(sorted(text.split()), 12, 3, "3,2,1") for text in texts[:2]]
+    assert_same_rows(found, [*expected, ([""], 1, 0, "")])
+    assert discover_themes(reviews.limit(0), model, (), str(tmp_path)).collect() == []
 
 
 @pytest.mark.parametrize(
@@ -132,6 +245,13 @@ def test_segments_get_the_same_models_in_several_waves(spark, odd_dir):
     assert_same_rows(in_waves, at_once, 1e-5)
 
 
+def test_a_backtest_is_the_same_when_its_models_need_several_waves(spark, odd_dir, monkeypatch):
+    at_once = experiments.quarterly_backtest(spark, odd_dir).collect()
+    monkeypatch.setattr(sentiment, "MAX_TERMS", 20)
+    assert len(at_once) > 1
+    assert_same_rows(experiments.quarterly_backtest(spark, odd_dir).collect(), at_once, 1e-5)
+
+
 def test_the_feature_table_has_a_vector_for_every_review(spark, odd_dir, tmp_path):
     reviews, model = inputs.reviews(spark, odd_dir), inputs.live_model(spark, odd_dir)
     write_feature_table(reviews, model.vectorizer, str(tmp_path))
@@ -143,7 +263,7 @@ def test_the_feature_table_has_a_vector_for_every_review(spark, odd_dir, tmp_pat
 
 def test_a_stopped_refit_continues_from_its_progress(spark, small_dir, tmp_path, caplog):
     model, corpus = inputs.live_model(spark, small_dir), inputs.labelled_reviews(spark, small_dir)
-    with stop_at_call(LogisticTrainer, "solve_binary", 2), pytest.raises(Stop):
+    with stop_at_call(LogisticTrainer, "solve", 2), pytest.raises(Stop):
         refit_model(model, corpus, str(tmp_path), save_every=5)
 
     with caplog.at_level("INFO", "reviewtone"):

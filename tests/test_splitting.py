@@ -8,7 +8,6 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reviewtone.operators import splitting
-from reviewtone.operators.copies import count_copies, number_copies
 from reviewtone.queries import labelling
 from tests.support import brute_force
 
@@ -110,12 +109,13 @@ def test_a_stable_split_never_moves_a_row_as_the_corpus_grows(spark):
     assert before == {row_id for row_id in after if row_id < 1000}
 
 
-def test_the_copies_of_a_hot_row_are_numbered_by_several_tasks(spark):
-    text = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.hex(F.col("id") % 20_000))
-    rows = spark.range(60_000).select(text.alias("text"))
-
-    copies = number_copies(count_copies(rows)).withColumn("task", F.spark_partition_id()).collect()
+@pytest.mark.parametrize(
+    ("size", "n_times"), [(0, 1), (1, 1), (23, 23), (30_000, 3), (30_000, 9000)]
+)
+def test_the_latest_rows_are_tested_however_many_tie(spark, size, n_times):
+    def time(row_id):
+        return (row_id * 7 % n_times - 2) * 10**9
 
-    assert Counter(row.text for row in copies) == Counter(row.text for row in rows.collect())
-    assert len({(row.content_key, row.copy) for row in copies}) == 60_000
-    assert max(Counter(row.task for row in copies if row.text == "hot").values()) < 10_000
+    split = splitting.latest_split(spark.range(size), [time(F.col("id")), F.col("id")])
+    latest = sorted(range(size), key=lambda row_id: (time(row_id), row_id))[size * 4 // 5 :]
+    assert sorted(row.id for row in splitting.side(split, "test").collect()) == sorted(latest)

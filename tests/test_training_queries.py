@@ -4,9 +4,11 @@ import math
 from collections import Counter
 from datetime import datetime
 
+import numpy as np
 import pytest
 
-from reviewtone.queries import training
+from reviewtone import LogisticTrainer, SentimentTrainer
+from reviewtone.queries import inputs, training
 from tests.support import brute_force
 from tests.support.brute_force import examples
 from tests.support.compare import assert_same_rows, stored_rows
@@ -44,6 +46,28 @@ def test_coefficients_are_those_of_the_optimum(spark, data_dir):
     assert_same_rows(fitted.collect(), with_odds_ratios(optimum), TOLERANCE)
 
 
+def test_the_optimum_is_reached_with_the_weight_of_a_hundred_times_the_rows(spark, sample_dir):
+    optimum = brute_force.fit(*examples(brute_force.labelled_reviews(sample_dir)), c=100)
+    trainer = SentimentTrainer(inputs.vectorizer(spark, sample_dir), LogisticTrainer(c=100))
+    model = trainer.fit(inputs.labelled_reviews(spark, sample_dir))
+    assert model.classifier.converged
+    fitted = dict(model.weights(with_intercept=True))
+    assert fitted == pytest.approx(optimum.coefficients(), abs=0.005)
+
+
+def test_a_candidate_is_tested_on_the_newest_reviews(spark, data_dir):
+    dated = [row for row in brute_force.labelled_reviews(data_dir) if row["posted_at"]]
+    dated.sort(key=lambda row: (row["posted_at"], row["review_id"]))
+    train, test = dated[: len(dated) * 4 // 5], dated[len(dated) * 4 // 5 :]
+    accuracy, *_ = brute_force.quality(brute_force.fit(*examples(train)), *examples(test))
+
+    candidate, incumbent = sorted(training.release_model_if_better(spark, data_dir).collect())
+
+    assert candidate[:3] == ("candidate", len(test), pytest.approx(accuracy))
+    assert incumbent[:2] == ("incumbent", len(test))
+    assert candidate.is_live == (candidate.weighted_f1 > incumbent.weighted_f1) != incumbent.is_live
+
+
 def test_training_on_a_processed_split(spark, data_dir):
     train, test = (brute_force.processed_side(data_dir, name) for name in ("train", "test"))
     scored = training.train_on_processed_split(spark, data_dir)
@@ -84,7 +108,8 @@ def test_the_objective_falls_to_its_minimum_in_few_iterations(spark, data_dir):
     assert optimum.objective - 1e-9 <= objectives[-1] <= optimum.objective * (1 + 1e-6)
 
 
-def test_three_classes_are_fitted_jointly(spark, data_dir):
+def three_class_scores(data_dir):
+    """The later reviews, and their probabilities by the optimum of the earlier ones."""
     stop_words = brute_force.stop_list(data_dir, "vectorizer")
     earlier, later = [], []
     for row in stored_rows(data_dir, "reviews"):
@@ -92,7 +117,26 @@ def test_three_classes_are_fitted_jointly(spark, data_dir):
         if words and row["posted_at"] and row["sentiment"] in (-1, 0, 1):
             row |= {"terms": brute_force.terms(words, stop_words), "label": row["sentiment"]}
             (earlier if row["posted_at"] < datetime(2024, 10, 1) else later).append(row)
-    probabilities = brute_force.fit(*examples(earlier)).probabilities(examples(later)[0])
+    return later, brute_force.fit(*examples(earlier)).probabilities(examples(later)[0])
+
+
+def test_the_report_of_a_three_class_model(spark, data_dir):
+    later, probabilities = three_class_scores(data_dir)
+    labels, predictions = np.array(examples(later)[1]) + 1, probabilities.argmax(axis=0)
+    expected = []
+    for number, name in enumerate(("Negative", "Neutral", "Positive")):
+        is_true, is_predicted = labels == number, predictions == number
+        hits, support, called = np.sum([is_true & is_predicted, is_true, is_predicted], 1).tolist()
+        measures = (hits / max(called, 1), hits / support, 2 * hits / (support + called))
+        expected.append((name, support, *measures, brute_force.auc(is_true, probabilities[number])))
+    means = np.average([row[2:] for row in expected], axis=0, weights=[row[1] for row in expected])
+    expected.append(("weighted avg", len(later), *means.tolist()))
+    report = training.evaluate_multiclass_model(spark, data_dir)
+    assert_same_rows(report.collect(), expected, TOLERANCE)
+
+
+def test_three_classes_are_fitted_jointly(spark, data_dir):
+    later, probabilities = three_class_scores(data_dir)
     expected = [
         (row["review_id"], *p, max(p), p.index(max(p)) - 1)
         for row, p in zip(later, probabilities.T.tolist())
