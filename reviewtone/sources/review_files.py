@@ -28,8 +28,8 @@ class ExportFormat:
     """The layout of the files: their fields, and the positions of the sentiment and the text.
 
     Quoted line breaks force each file to be read by one task. Turn ``multiline`` off for exports
-    that have none, and Spark will split large files. The reader sets aside a few bytes for each of
-    ``max_fields``, and fails on a line that has even more.
+    that have none, and Spark will split large files. The reader fails on a line with more than
+    ``max_fields``. It sets memory aside for them all, and ten times the default makes it slow.
     """
 
     fields: tuple[str, ...] = FIELDS
@@ -38,7 +38,7 @@ class ExportFormat:
     encoding: str = "UTF-8"
     header: bool = False
     multiline: bool = True
-    max_fields: int = 1_000_000
+    max_fields: int = 100_000
 
     def __post_init__(self) -> None:
         for position in (self.sentiment_position, self.text_position):
