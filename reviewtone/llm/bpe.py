@@ -8,6 +8,7 @@ chunk, word and fragment of a slice of texts is handled once, and all fragments
 import json
 import os
 import string
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -24,6 +25,8 @@ from reviewtone.llm.tokens import Tokens, as_binary, as_lists, offsets_of, owner
 
 ID_TYPE = np.dtype("<u4")
 
+_ENCODED = "doc_id bigint, n_tokens bigint, ids binary"
+
 # The word pattern of the supported tokenizers that lower their text and drop its white space.
 _BARE_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
@@ -60,14 +63,7 @@ def encode(docs: DataFrame, tokenizer: "BpeTokenizer") -> DataFrame:
     ``ids`` is a byte string of little-endian 32-bit numbers, as training loaders read them.
     Nothing is added to a text, but special tokens spelled out in it get their own ids.
     """
-
-    def apply(batch: pa.RecordBatch) -> Columns:
-        ids = tokenizer.encode(batch["text"])
-        offsets = ids.offsets.to_numpy()
-        packed = as_binary(offsets, ids.values.to_numpy().astype(ID_TYPE))
-        return {"doc_id": batch["doc_id"], "n_tokens": np.diff(offsets), "ids": packed}
-
-    return map_slices(ids_and_texts(docs), apply, "doc_id bigint, n_tokens bigint, ids binary")
+    return map_slices(ids_and_texts(docs), partial(_encode_slice, tokenizer), _ENCODED)
 
 
 def decode(encoded: DataFrame, tokenizer: "BpeTokenizer") -> DataFrame:
@@ -75,14 +71,18 @@ def decode(encoded: DataFrame, tokenizer: "BpeTokenizer") -> DataFrame:
 
     Null ids give an empty text, and an id that the vocabulary lacks is skipped.
     """
+    rows = encoded.drop("decoded")
+    schema = f"{rows.schema.toDDL()}, decoded string"
+    return map_slices(rows, partial(_decode_slice, tokenizer), schema, by="ids")
+
+
+def round_trip(docs: DataFrame, tokenizer: "BpeTokenizer") -> DataFrame:
+    """``encode`` and then ``decode``, with one Python worker per task instead of two."""
 
     def apply(batch: pa.RecordBatch) -> Columns:
-        offsets, data = runs_of(batch["ids"].fill_null(b""))
-        texts = tokenizer.decode(offsets // ID_TYPE.itemsize, data.view(ID_TYPE))
-        return dict(zip(batch.column_names, batch.columns, strict=True), decoded=texts)
+        return _decode_slice(tokenizer, pa.record_batch(_encode_slice(tokenizer, batch)))
 
-    rows = encoded.drop("decoded")
-    return map_slices(rows, apply, f"{rows.schema.toDDL()}, decoded string", by="ids")
+    return map_slices(ids_and_texts(docs), apply, f"{_ENCODED}, decoded string")
 
 
 def id_list(ids: Column | str) -> Column:
@@ -218,6 +218,19 @@ class BpeTokenizer:
         return as_lists(offsets_of(np.bincount(owners, minlength=len(fragments))), ids)
 
 
+def _encode_slice(tokenizer: BpeTokenizer, batch: pa.RecordBatch) -> Columns:
+    ids = tokenizer.encode(batch["text"])
+    offsets = ids.offsets.to_numpy()
+    packed = as_binary(offsets, ids.values.to_numpy().astype(ID_TYPE))
+    return {"doc_id": batch["doc_id"], "n_tokens": np.diff(offsets), "ids": packed}
+
+
+def _decode_slice(tokenizer: BpeTokenizer, batch: pa.RecordBatch) -> Columns:
+    offsets, data = runs_of(batch["ids"].fill_null(b""))
+    texts = tokenizer.decode(offsets // ID_TYPE.itemsize, data.view(ID_TYPE))
+    return dict(zip(batch.column_names, batch.columns, strict=True), decoded=texts)
+
+
 def _chunks(texts: pa.Array) -> Tokens:
     """Cut before each space or line break that follows a visible character: no word spans that."""
     offsets, data = runs_of(texts)

@@ -22,8 +22,7 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the text decoded from them."""
-    tokenizer = bpe.load_tokenizer(TOKENIZER_FILE)
-    return bpe.decode(bpe.encode(_documents(spark, data_dir), tokenizer), tokenizer).select(
+    return bpe.round_trip(_documents(spark, data_dir), bpe.load_tokenizer(TOKENIZER_FILE)).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
