@@ -98,6 +98,10 @@ class ChatFormatter:
     trained_role: str = "assistant"
     turns_per_segment: int = 1024
 
+    def segment(self) -> Column:
+        """The segment of a message's ``turn``. The first is 0, and that of a null turn null."""
+        return F.call_function("div", F.col("turn").cast("bigint"), F.lit(self.turns_per_segment))
+
     def format(self, messages: DataFrame) -> DataFrame:
         """Format messages with the columns ``conv_id``, ``turn``, ``role`` and ``parts``.
 
@@ -110,11 +114,10 @@ class ChatFormatter:
         ``conv_id`` form one conversation. Other columns are ignored.
         """
         in_segment = Window.partitionBy("conv_id", "segment")
-        turn = F.col("turn").cast("bigint")
         numbered = messages.select(
             "conv_id",
-            F.call_function("div", turn, F.lit(self.turns_per_segment)).alias("segment"),
-            turn.alias("turn"),
+            self.segment().alias("segment"),
+            "turn",
             whole_text("role").alias("role"),
             "parts",
         ).withColumn("message", F.row_number().over(in_segment.orderBy("turn", "role", "parts")))
