@@ -5,6 +5,8 @@ near copies. What is left is encoded and packed. Each stage learns from, and dec
 the one before it kept.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewtone.llm import bpe, packing
@@ -13,7 +15,8 @@ from reviewtone.llm.language import LanguageTrainer
 from reviewtone.llm.queries import END_OF_DOCUMENT_ID, TOKENIZER_FILE
 from reviewtone.llm.toxicity import TOXIC_FROM, fit_toxicity
 from reviewtone.runtime import store, work_area
-from reviewtone.sources.tables import read_table, read_text_table
+from reviewtone.session import build_session
+from reviewtone.sources.tables import read_table, read_text_table, write_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,3 +56,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for name, stage in filters:
             docs = work.store(stage(spark, docs, sf_dir), name)
         return store(last_stage(spark, docs, sf_dir), last_name)
+
+
+def main() -> None:
+    """Run the pipeline on a data folder and write the table ``sequences``."""
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="a folder with documents and labels")
+    parser.add_argument("--output", required=True, help="folder to write the sequences into")
+    arguments = parser.parse_args()
+    pieces = run(build_session(), arguments.data)
+    write_table(packing.assemble_sequences(pieces), arguments.output, "sequences")
+
+
+if __name__ == "__main__":
+    main()
