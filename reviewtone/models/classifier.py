@@ -28,9 +28,6 @@ MAX_CLASSES = 100
 # that hold few rows cost more than they compute.
 _ROWS_PER_TASK = 10_000
 
-# Small fits are cheap, so they are held to the precision of one on ten thousand rows.
-_LOOSEST_SCALE = 1e-4
-
 
 class SingleClassError(ValueError):
     """The training rows do not hold at least two classes."""
@@ -157,7 +154,8 @@ class LogisticTrainer:
             regParam=scale,
             standardization=False,
             maxIter=self.max_iterations,
-            tol=self.tolerance * min(scale, _LOOSEST_SCALE),
+            # This bounds changes of the objective, which go with the square of the distance.
+            tol=self.tolerance**2 * scale,
             weightCol="weight",
         )
         if start is not None:

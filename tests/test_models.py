@@ -128,7 +128,7 @@ def test_a_fit_goes_on_when_the_solver_stops_too_early(corpus, model, monkeypatc
     solve = LogisticTrainer.solve
 
     def hasty_at_first(trainer, weighted, n_rows, start):
-        return solve(trainer if start else replace(trainer, tolerance=500), weighted, n_rows, start)
+        return solve(trainer if start else replace(trainer, tolerance=0.5), weighted, n_rows, start)
 
     monkeypatch.setattr(LogisticTrainer, "solve", hasty_at_first)
     fitted = SentimentTrainer().fit(corpus).classifier
