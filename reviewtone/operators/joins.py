@@ -1,8 +1,11 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import uuid
 from collections.abc import Sequence
+from functools import reduce
+from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewtone.runtime import shuffle_width
@@ -12,6 +15,7 @@ MAX_BROADCAST_KEYS = 1_000_000
 
 _ROW_OVERHEAD_BYTES = 64
 _HOT_KEY_SHARE = 0.0005
+_BLOOM_BITS_PER_KEY = 3
 
 
 def attach_lookup(
@@ -44,8 +48,50 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
 
 
+def join_listed(
+    rows: DataFrame,
+    row_key: Column,
+    listed: DataFrame,
+    key: str,
+    how: Literal["inner", "left", "left_semi", "left_anti"] = "inner",
+    also: Column | None = None,
+) -> DataFrame:
+    """Join wide rows to a stored table of a few numeric columns, and shuffle as few as possible.
+
+    Rows match if ``row_key`` equals the integer column ``key``, which is left out of the result,
+    and ``also`` holds. A short table is broadcast. Of a longer one only a Bloom filter of fixed
+    size is, and just the rows that pass it are shuffled: of those without a match, about 2% at six
+    million keys and a quarter at twenty million. ``rows`` may be scanned twice.
+    """
+    unused_name = f"key_{uuid.uuid4().hex}"
+    listed, listed_key = listed.withColumnRenamed(key, unused_name), F.col(unused_name)
+    matches = row_key == listed_key if also is None else (row_key == listed_key) & also
+    if listed.count() <= MAX_BROADCAST_KEYS:
+        return rows.join(F.broadcast(listed), matches, how).drop(unused_name)
+
+    word, bits = _bloom_place(listed_key)
+    words = listed.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+    word, bits = _bloom_place(row_key)
+    passes = (word == words["word"]) & (bits.bitwiseAND(words["bits"]) == bits)
+    likely, others = (rows.join(F.broadcast(words), passes, kind) for kind in ("semi", "anti"))
+    joined = likely.join(listed, matches, how).drop(unused_name)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(others, allowMissingColumns=True)
+
+
 def side_by_side(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
     """The columns of two summaries that have at most one row per group, even with no ``by``."""
     both = left.unionByName(right, allowMissingColumns=True)
     values = [F.max(name).alias(name) for name in both.columns if name not in by]
     return both.groupBy(*by).agg(*values)
+
+
+def _bloom_place(key: Column) -> tuple[Column, Column]:
+    """A key's 64-bit word in a blocked Bloom filter, and the bits that it sets there."""
+    word, *places = (
+        F.xxhash64(key.cast("bigint"), F.lit(draw)) for draw in range(1 + _BLOOM_BITS_PER_KEY)
+    )
+    one = F.lit(1).cast("bigint")
+    bits = (F.call_function("shiftleft", one, F.pmod(place, 64).cast("int")) for place in places)
+    return F.pmod(word, MAX_BROADCAST_KEYS), reduce(lambda some, bit: some.bitwiseOR(bit), bits)

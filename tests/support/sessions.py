@@ -18,3 +18,14 @@ def rows_scanned(collected) -> int:
     leaves = collected._jdf.queryExecution().executedPlan().collectLeaves()
     scans = (leaves.apply(index) for index in range(leaves.size()))
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def rows_shuffled(collected, column: str) -> int:
+    """How many rows with that column were shuffled, likewise."""
+    total, pending = 0, [collected._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        pending += [node.children().apply(index) for index in range(node.children().size())]
+        if node.nodeName() == "Exchange" and column in list(node.schema().fieldNames()):
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+    return total

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewtone import runtime
-from reviewtone.operators.joins import attach_lookup
+from reviewtone.operators import joins
+from reviewtone.operators.joins import attach_lookup, join_listed
 from reviewtone.operators.ranking import top_per_group
 from reviewtone.queries import (
     cleaning,
@@ -22,6 +23,7 @@ from reviewtone.queries import (
 )
 from reviewtone.sources import tables
 from tests.support.compare import assert_same_rows
+from tests.support.sessions import rows_shuffled, session_setting
 
 
 @pytest.fixture
@@ -156,3 +158,30 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("limit", [2, 1000])
+def test_a_list_of_any_length_joins_like_a_plain_table(spark, monkeypatch, how, limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
+    wide = [(key, "text", 0) for key in [*range(-20, 200), 3, 3, 4, None, None]]
+    rows = runtime.small_table(spark, wide, "id int, word string, bits int")
+    marks = [(key, key % 5) for key in range(-30, 150, 3)] + [(3, 4), (None, 1)]
+    listed = runtime.small_table(spark, marks, "id bigint, mark int")
+    joined = join_listed(rows, rows["id"], listed, "id", how, also=listed["mark"] > 0)
+    expected = rows.join(listed.where("mark > 0"), "id", how)
+    assert joined.columns == expected.columns
+    assert_same_rows(joined.collect(), expected.collect())
+
+
+def test_a_long_list_shuffles_little_more_than_its_own_rows(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 500)
+    rows = spark.range(60_000).select("id", F.sha1(F.col("id").cast("string")).alias("text"))
+    listed = spark.range(0, 60_000, 20)
+    with (
+        session_setting(spark, "spark.sql.adaptive.enabled", "false"),
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+    ):
+        kept = join_listed(rows, rows["id"], listed, "id", "left_anti")
+        assert len(kept.collect()) == 57_000
+    assert 3000 <= rows_shuffled(kept, "text") < 3000 + 0.03 * 57_000
