@@ -26,7 +26,7 @@ from reviewtone.llm.components import smallest_reachable, with_roots
 from reviewtone.llm.prefixes import PrefixScheme
 from reviewtone.llm.tokens import offsets_of, shingles, spaced_words
 from reviewtone.llm.verification import Tile
-from reviewtone.operators.joins import broadcast_if_few
+from reviewtone.operators.joins import join_listed
 from reviewtone.runtime import WorkArea, store, work_area
 
 # Counts only order the shingles, so it does no harm if a few in a thousand share their key.
@@ -102,7 +102,8 @@ class JaccardJoin:
     def keep_one_per_component(self, docs: DataFrame) -> DataFrame:
         """Of each component, the row with the smallest ``doc_id``, null last, with all its columns.
 
-        Of several such rows exactly one stays. Texts are shuffled only if very many rows go.
+        Of several such rows exactly one stays. Texts are shuffled only if very many rows go, and
+        then hardly more than those.
         """
         identity = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
         with work_area(docs.sparkSession, "jaccard") as work:
@@ -115,13 +116,13 @@ class JaccardJoin:
             affected = store(affected, "duplicates")
 
         own_id, own_key = docs["doc_id"].cast("bigint"), F.xxhash64(whole_text(docs["text"]))
-        is_listed = own_id.eqNullSafe(affected["doc_id"]) & (own_key == affected["text_key"])
-        untouched = docs.join(broadcast_if_few(affected), is_listed, "left_anti")
+        same_id = own_id.eqNullSafe(affected["doc_id"])
+        untouched = join_listed(docs, own_key, affected, "text_key", "left_anti", same_id)
         repeated = affected.where("stays")
         if repeated.isEmpty():
             return untouched
         thinned = (
-            docs.join(broadcast_if_few(repeated), is_listed, "left_semi")
+            join_listed(docs, own_key, repeated, "text_key", "left_semi", same_id)
             .select(F.struct("*").alias("row"), own_id.alias("id"), own_key.alias("key"))
             .dropDuplicates(["id", "key"])
         )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reviewtone.llm.batches import Columns, ids_and_texts, map_slices
 from reviewtone.llm.tokens import Tokens, as_lists, mix, owners_of, plain_words, shingles
-from reviewtone.operators.joins import broadcast_if_few
+from reviewtone.operators.joins import join_listed
 from reviewtone.runtime import WorkArea
 
 N_FOLDS = 5
@@ -126,7 +126,8 @@ def weighted_examples(docs: DataFrame, labels: DataFrame, work: WorkArea) -> Dat
     """
     given = labels.select("doc_id", F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
     known = work.store(given.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "labels")
-    labelled = ids_and_texts(docs).join(broadcast_if_few(known), "doc_id")
+    texts = ids_and_texts(docs)
+    labelled = join_listed(texts, texts["doc_id"], known, "doc_id")
     keyed = map_slices(labelled, _with_families, "text string, toxic int, families array<bigint>")
     rows = work.store(keyed.withColumn("row", F.monotonically_increasing_id()), "labelled")
 
@@ -134,7 +135,7 @@ def weighted_examples(docs: DataFrame, labels: DataFrame, work: WorkArea) -> Dat
     sizes = work.store(members.groupBy("family").count().where(F.col("count") > 1), "families")
     weight = F.ceil(1 / _WEIGHT_UNIT / F.max("count")) * _WEIGHT_UNIT
     weights = members.join(sizes, "family").groupBy("row").agg(weight.alias("weight"))
-    return rows.join(broadcast_if_few(work.store(weights, "weights")), "row", "left").select(
+    return join_listed(rows, rows["row"], work.store(weights, "weights"), "row", "left").select(
         "text",
         "toxic",
         F.pmod(F.xxhash64(F.get("families", 0)), F.lit(N_FOLDS)).alias("fold"),

@@ -6,6 +6,7 @@ import random
 import pytest
 
 import corpus_pipeline
+from reviewtone.operators import joins
 from reviewtone.runtime import small_table
 from reviewtone.sources.tables import write_table
 from tests.llm.corpora import edited, with_clashing_columns
@@ -36,7 +37,9 @@ def planted(spark, tmp_path):
     return folder, docs, [set(range(0, 400, 8)), {400, 401, 402}, {403, 404}]
 
 
-def test_the_stages_in_turn(spark, planted):
+@pytest.mark.parametrize("broadcast_limit", [joins.MAX_BROADCAST_KEYS, 1])
+def test_the_stages_in_turn(spark, planted, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", broadcast_limit)
     folder, docs, unwanted = planted
     remaining, columns = set(range(405)), docs.columns
     for (name, stage), removed in zip(corpus_pipeline.STAGES, unwanted):
