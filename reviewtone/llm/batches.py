@@ -6,13 +6,17 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 4 * 1024**2
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Two slices, less some room for the row with which a batch passes its limit.
+BATCH_BYTES = 2 * SLICE_BYTES - 256 * 1024
+
 Columns = dict[str, pa.Array | np.ndarray | list]
 
 
@@ -41,6 +45,15 @@ def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise(cuts))
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Lower the size of the session's Arrow batches, unless the user has chosen one.
+
+    By default a batch may have 64 MB, which the JVM and the Python worker each hold several times.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def map_slices(
     rows: DataFrame,
     function: Callable[[pa.RecordBatch], Columns],
@@ -49,6 +62,7 @@ def map_slices(
     limit: int = SLICE_BYTES,
 ) -> DataFrame:
     """Apply ``function`` to runs of rows that hold about ``limit`` bytes in the column ``by``."""
+    bound_batches(rows.sparkSession)
     layout = arrow_schema(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
