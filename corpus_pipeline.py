@@ -16,7 +16,8 @@ from reviewtone.llm.queries import END_OF_DOCUMENT_ID, TOKENIZER_FILE
 from reviewtone.llm.toxicity import TOXIC_FROM, fit_toxicity
 from reviewtone.runtime import store, work_area
 from reviewtone.session import build_session
-from reviewtone.sources.tables import read_table, read_text_table, write_table
+from reviewtone.sources import storage
+from reviewtone.sources.tables import read_table, read_text_table, table_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,13 +60,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def main() -> None:
-    """Run the pipeline on a data folder and write the table ``sequences``."""
+    """Run the pipeline on a data folder and write the table ``sequences``, which must be new."""
     parser = ArgumentParser(description=__doc__)
     parser.add_argument("--data", required=True, help="a folder with documents and labels")
     parser.add_argument("--output", required=True, help="folder to write the sequences into")
     arguments = parser.parse_args()
-    pieces = run(build_session(), arguments.data)
-    write_table(packing.assemble_sequences(pieces), arguments.output, "sequences")
+    spark, path = build_session(), table_path(arguments.output, "sequences")
+    if storage.exists(spark, path):
+        parser.error(f"{path} exists already")
+    packing.assemble_sequences(run(spark, arguments.data)).write.parquet(path)
 
 
 if __name__ == "__main__":

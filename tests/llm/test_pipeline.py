@@ -60,3 +60,12 @@ def test_an_empty_corpus_leaves_only_its_small_results(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
     left = {name.rpartition("-")[0] for name in set(os.listdir(shared)) - before}
     assert left == {"duplicates", "packing"}
+
+
+def test_the_command_leaves_earlier_sequences_alone(spark, tmp_path, monkeypatch, capsys):
+    earlier = write_table(spark.range(3), str(tmp_path), "sequences")
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    monkeypatch.setattr("sys.argv", ["pack", "--data", str(tmp_path), "--output", str(tmp_path)])
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main()
+    assert "exists already" in capsys.readouterr().err and earlier.count() == 3
