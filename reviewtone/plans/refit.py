@@ -4,14 +4,14 @@ import hashlib
 import logging
 from dataclasses import replace
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewtone.models.classifier import LogisticTrainer, class_sizes
+from reviewtone.models.classifier import LinearClassifier, LogisticTrainer, class_sizes
 from reviewtone.models.sentiment import SentimentModel
 from reviewtone.runtime import checkpoint
 from reviewtone.sources import storage
-from reviewtone.sources.model_files import save_model
+from reviewtone.sources.model_files import load_classifier, save_classifier, save_model
+from reviewtone.sources.tables import table_path
 
 logger = logging.getLogger(__name__)
 
@@ -25,7 +25,7 @@ def refit_model(
 ) -> SentimentModel:
     """Fit new weights on ``text`` and a binary ``label``, and save them with the same vectorizer.
 
-    The solver's position goes to ``progress`` every ``save_every`` iterations, and a later run with
+    The weights reached go to ``progress`` every ``save_every`` iterations, and a later run with
     the same folder starts from there. The optimum is unique, so this changes only the time taken.
     """
     spark = corpus.sparkSession
@@ -36,20 +36,20 @@ def refit_model(
     examples = checkpoint(model.vectorizer.transform(corpus).select("features", "label"))
     sizes = class_sizes(examples)
     legs = trainer.fit_in_legs(examples, model.vectorizer.size, sizes, save_every, start)
-    for position, classifier in legs:
+    for _, classifier in legs:
         if not classifier.converged:
             iterations = done + len(classifier.objective_history) - 1
-            position.write().overwrite().save(f"{progress_folder}/{iterations:08d}")
+            save_classifier(spark, classifier, f"{progress_folder}/{iterations:08d}")
 
     refitted = replace(model, classifier=classifier)
     save_model(spark, refitted, f"{output_folder}/model")
     return refitted
 
 
-def _saved_progress(spark: SparkSession, folder: str) -> tuple[int, LogisticRegressionModel | None]:
-    """The latest position that was saved completely, and the iterations that led to it."""
+def _saved_progress(spark: SparkSession, folder: str) -> tuple[int, LinearClassifier | None]:
+    """The latest weights that were saved completely, and the iterations that led to them."""
     for name in reversed(storage.child_names(spark, folder)):
-        if storage.is_complete(spark, f"{folder}/{name}/data"):
+        if storage.is_complete(spark, table_path(f"{folder}/{name}", "classifier")):
             logger.info("Resuming the fit after iteration %d", int(name))
-            return int(name), LogisticRegressionModel.load(f"{folder}/{name}")
+            return int(name), load_classifier(spark, f"{folder}/{name}")
     return 0, None
