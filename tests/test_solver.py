@@ -50,3 +50,14 @@ def test_a_refit_takes_few_iterations_however_often_it_saves(spark, tmp_path):
 
     in_legs = refit_model(model, corpus, f"{tmp_path}/b", HEAVY, save_every=3).classifier
     assert in_legs.objective_history == pytest.approx(unbroken.objective_history, rel=1e-12)
+
+
+def test_three_classes_take_few_iterations(spark):
+    corpus, documents, labels = phrase_corpus(spark, 3)
+    featured, vectorizer = TfidfVectorizer(Analyzer()).fit_transform(corpus)
+
+    fitted = LogisticTrainer(HEAVY.c, max_iterations=50).fit(featured, vectorizer.size)
+
+    assert fitted.converged
+    assert largest_slope(fitted, documents, labels) < 1e-3 * HEAVY.c
+    np.testing.assert_allclose(fitted.coefficients.sum(axis=0), 0, atol=1e-9)
