@@ -35,7 +35,10 @@ _MAX_COLLECTED_VALUES = 2**21
 
 @dataclass(frozen=True, eq=False)
 class Point:
-    """Weights, the objective there, and its first and second derivative by each of them."""
+    """Weights, the objective there, and its first derivative by each of them.
+
+    ``bends`` has the second derivatives if there are two classes, and is empty otherwise.
+    """
 
     weights: np.ndarray
     value: float
@@ -43,6 +46,20 @@ class Point:
     bends: np.ndarray
 
 
+@dataclass(frozen=True, eq=False)
+class Curvature:
+    """How the objective bends, for each row of weights.
+
+    ``bends`` are the second derivatives by each weight and ``pairs`` those by all pairs of common
+    features. More than two classes share one matrix of pairs, each at its own scale. ``centres``
+    is how far the intercept has to fall to make up for a rise of 1 in each of the other weights.
+    """
+
+    bends: np.ndarray
+    pairs: np.ndarray
+    centres: np.ndarray
+
+
 class Objective:
     """``c * (summed log loss) + |coefficients|^2 / 2`` over blocks of examples.
 
@@ -58,7 +75,7 @@ class Objective:
         self._least_bends = np.append(np.ones(n_features), 1e-9 * c)
         counts = self._sum(partial(kernels.feature_counts, n_features + 1), n_features + 1)
         n_common = min(_COMMON_FEATURES, math.isqrt(_MAX_PAIRS // len(sizes)))
-        self.common = np.sort(np.argsort(counts, kind="stable")[-n_common:])
+        self.common = np.argsort(counts, kind="stable")[-n_common:]
 
     def prior_weights(self) -> np.ndarray:
         """The best weights whose coefficients are all zero."""
@@ -69,18 +86,24 @@ class Objective:
     def at(self, weights: np.ndarray) -> Point:
         """The objective and its derivatives, in one pass."""
         sums = self._c * self._sum(partial(kernels.loss_sums, weights), 1 + 2 * weights.size)
-        slopes, bends = sums[1:].reshape(2, *weights.shape)
+        slopes, bends = np.split(sums[1:].reshape(-1, weights.shape[1]), [len(weights)])
         coefficients = self._penalized * weights
         value = float(sums[0] + (coefficients**2).sum() / 2)
         if not math.isfinite(value):
             raise ValueError("The features must not hold NaN or infinite values")
         return Point(weights, value, slopes + coefficients, bends + self._least_bends)
 
-    def common_curvature(self, weights: np.ndarray) -> np.ndarray:
-        """For each row of weights, the second derivatives by all pairs of ``common``. One pass."""
-        n_values = len(weights) * len(self.common) ** 2
-        lower = self._c * self._sum(partial(kernels.pair_bends, weights, self.common), n_values)
-        return lower + np.tril(lower, -1).mT + np.diag(self._least_bends[self.common])
+    def curvature(self, weights: np.ndarray) -> Curvature:
+        """The curvature at ``weights``, in one pass."""
+        size, n_singles = len(self.common), 2 * weights.size
+        sums = self._sum(partial(kernels.bend_sums, weights, self.common), n_singles + size**2)
+        singles, shared = np.split(self._c * sums, [n_singles])
+        twice, with_intercept = singles.reshape(2, *weights.shape)
+        bends = twice + self._least_bends
+        pairs = np.multiply.outer(bends[:, -1] / bends[:, -1].mean(), shared.reshape(size, size))
+        centres = with_intercept / bends[:, -1:]
+        centres[:, self.common] = 0
+        return Curvature(bends, pairs + np.diag(self._least_bends[self.common]), centres)
 
     def _sum(self, of_blocks: Callable[..., np.ndarray], n_values: int) -> np.ndarray:
         depth = 1 if self._blocks.getNumPartitions() * n_values <= _MAX_COLLECTED_VALUES else 2
@@ -106,7 +129,8 @@ def cached_objective(
         .select(F.unwrap_udt("features").alias("features"), label.cast("int").alias("label"))
         .mapInArrow(pack, "block binary")
         .rdd.map(lambda row: pickle.loads(row.block))
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        # A serialized cache would be decompressed again in every pass.
+        .persist(StorageLevel.MEMORY_AND_DISK_DESER)
     )
     try:
         yield Objective(blocks, n_features, sizes, c)

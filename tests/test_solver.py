@@ -1,6 +1,7 @@
 """Fits take few iterations even when the rows weigh as much as a very large corpus."""
 
 import random
+from itertools import product
 
 import numpy as np
 import pytest
@@ -61,3 +62,18 @@ def test_three_classes_take_few_iterations(spark):
     assert fitted.converged
     assert largest_slope(fitted, documents, labels) < 1e-3 * HEAVY.c
     np.testing.assert_allclose(fitted.coefficients.sum(axis=0), 0, atol=1e-9)
+
+
+def test_a_long_tail_of_rare_words_adds_few_iterations(spark):
+    # Texts made up for the test: nonsense words, most of which are rare.
+    chance, words = random.Random(7), list(map("".join, product("abcdefghijk", repeat=3)))
+    shares = [1 / (20 + rank) for rank in range(len(words))]
+    documents = [chance.choices(words, shares, k=30) for _ in range(20_000)]
+    labels = [words.index(document[0]) % 3 for document in documents]
+    corpus = small_table(spark, zip(map(" ".join, documents), labels), "text string, label int")
+    featured, vectorizer = TfidfVectorizer(Analyzer()).fit_transform(corpus)
+
+    fitted = HEAVY.fit(featured, vectorizer.size)
+
+    assert fitted.converged and len(fitted.objective_history) <= 25
+    assert largest_slope(fitted, documents, labels) < 1e-3 * HEAVY.c
